@@ -54,18 +54,20 @@ def merchant_stats(mtx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-MERCHANT_ORDER = (F.desc("total_spent"), F.asc(NAME))
+def merchant_order() -> list:
+    """Largest rounded total first, ties by merchant name."""
+    return [F.desc("total_spent"), F.asc(NAME)]
 
 
 def ranked_merchant_stats(mtx: DataFrame) -> DataFrame:
     """merchant_stats with a rank over all merchants (distributed ranking)."""
-    return global_rank(merchant_stats(mtx), MERCHANT_ORDER, "rank")
+    return global_rank(merchant_stats(mtx), merchant_order(), "rank")
 
 
 def top_merchants(stats: DataFrame, k: int = 10) -> DataFrame:
     """The k merchants with the largest rounded totals (ties by name)."""
-    top = stats.orderBy(*MERCHANT_ORDER).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*MERCHANT_ORDER)).cast("int"))
+    top = stats.orderBy(*merchant_order()).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*merchant_order())).cast("int"))
 
 
 def merchant_monthly_spending(mtx: DataFrame, top: DataFrame) -> DataFrame:
