@@ -118,14 +118,31 @@ def column_map(cells: Column, key: Column, settings: Settings) -> Column:
 def detect_column_maps(rows: DataFrame, settings: Settings) -> DataFrame:
     """Per non-blank row of a bank with a layout: its column map (rows with
     at least one mapped field) and whether it is a header (date and
-    description both mapped)."""
-    m = (
+    description both mapped).
+
+    Cells are exploded, normalised and looked up in a literal alias map in
+    generated code; the two aggregations group by (document_id, row_no) and
+    so reuse the document partitioning of the rows without a new shuffle.
+    """
+    lookup, _fields = _alias_lookup(settings)
+    cells = (
         with_bank(rows, settings)
         .where("has_layout")
-        .withColumn("column_map", column_map(F.col("cells"), F.col("bank_key"), settings))
-        .where(F.cardinality("column_map") > 0)
+        .select(*KEY, "bank_key", F.posexplode("cells").alias("pos", "cell"))
+        .where(F.col("cell").isNotNull() & (F.col("cell") != ""))
     )
-    return m.withColumn(
+    hits = cells.select(
+        *KEY,
+        "pos",
+        F.explode(F.element_at(lookup, F.concat("bank_key", F.lit(_SEP), normalize_header(F.col("cell"))))).alias(
+            "field"
+        ),
+    )
+    rightmost = hits.groupBy(*KEY, "field").agg(F.max("pos").alias("pos"))
+    maps = rightmost.groupBy(*KEY).agg(
+        F.map_from_entries(F.collect_list(F.struct("field", "pos"))).alias("column_map")
+    )
+    return maps.withColumn(
         "is_header",
         F.map_contains_key("column_map", "date") & F.map_contains_key("column_map", "description"),
     )

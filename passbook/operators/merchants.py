@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passbook.functions.stats import exact_median, global_rank, round_half_even
+from passbook.session import checkpoint_root
 
 NAME = "merchant_name"
 MONTH = "month_year"
@@ -70,30 +71,56 @@ def top_merchants(stats: DataFrame, k: int = 10) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*merchant_order())).cast("int"))
 
 
-def merchant_monthly_spending(mtx: DataFrame, top: DataFrame) -> DataFrame:
-    """Monthly debit per top merchant, zero-filled over every month in which
-    any merchant has a record, with each merchant's most and least active
-    month (earliest on ties)."""
-    months = mtx.agg(F.collect_set(MONTH).alias("_months")).withColumn("_k", F.lit(0))
-    names = top.agg(F.collect_list(NAME).alias("_names")).withColumn("_k", F.lit(0))
-    grid = (
-        names.join(months, "_k")
-        .select(F.explode("_names").alias(NAME), "_months")
-        .select(NAME, F.explode("_months").alias(MONTH))
+def top_names(stats: DataFrame, k: int = 10) -> list[str]:
+    """The names of the top k merchants: a top-k of at most k rows."""
+    return [r[NAME] for r in top_merchants(stats, k).select(NAME).collect()]
+
+
+def profile_cells(mtx: DataFrame, names: list[str]) -> DataFrame:
+    """One pass over the merchant records: per (top merchant, month,
+    category, method) the debit sum, count, first and last date and first
+    appearance; rows of other merchants collapse to a null merchant per
+    month, which keeps the set of months with any merchant record.  The
+    result is small (k merchants x months x categories x methods) and is
+    checkpointed so every profile section reads it instead of the ledger."""
+    top = F.when(F.col(NAME).isin(names), F.col(NAME)) if names else F.lit(None).cast("string")
+    keep = F.col(NAME).isin(names) if names else F.lit(False)
+    cells = mtx.groupBy(
+        top.alias(NAME),
+        MONTH,
+        F.when(keep, F.col("transaction_category")).alias("transaction_category"),
+        F.when(keep, F.col("payment_method")).alias("payment_method"),
+    ).agg(
+        F.sum("debit").alias("_debit"),
+        F.count(F.lit(1)).alias("_n"),
+        F.min("date").alias("_first"),
+        F.max("date").alias("_last"),
+        F.min(F.struct("document_id", "row_no", "record_id")).alias("_seen"),
     )
-    sums = (
-        mtx.join(F.broadcast(top.select(NAME)), NAME, "left_semi")
-        .groupBy(NAME, MONTH)
-        .agg(F.sum("debit").alias("_amount"))
-    )
-    filled = grid.join(sums, [NAME, MONTH], "left").withColumn(
+    checkpoint_root(mtx.sparkSession)
+    return cells.checkpoint(eager=True)
+
+
+def monthly_from_cells(cells: DataFrame) -> DataFrame:
+    """Monthly debit per top merchant over every month with any merchant
+    record, zero-filled, with most and least active months (earliest on
+    ties)."""
+    months = cells.agg(F.collect_set(MONTH).alias("_months")).withColumn("_k", F.lit(0))
+    per = cells.where(F.col(NAME).isNotNull()).groupBy(NAME, MONTH).agg(F.sum("_debit").alias("_amount"))
+    names = per.select(NAME).distinct().withColumn("_k", F.lit(0))
+    grid = names.join(months, "_k").select(NAME, F.explode("_months").alias(MONTH))
+    filled = grid.join(per, [NAME, MONTH], "left").withColumn(
         "amount", F.coalesce("_amount", F.lit(0).cast("decimal(28,2)"))
     )
-    per = filled.groupBy(NAME).agg(
+    extremes = filled.groupBy(NAME).agg(
         F.min(F.struct((-F.col("amount")).alias("a"), F.col(MONTH).alias("m")))["m"].alias("most_active_month"),
         F.min(F.struct(F.col("amount").alias("a"), F.col(MONTH).alias("m")))["m"].alias("least_active_month"),
     )
-    return filled.join(per, NAME).select(NAME, MONTH, "amount", "most_active_month", "least_active_month")
+    return filled.join(extremes, NAME).select(NAME, MONTH, "amount", "most_active_month", "least_active_month")
+
+
+def merchant_monthly_spending(mtx: DataFrame, stats: DataFrame, k: int = 10) -> DataFrame:
+    return monthly_from_cells(profile_cells(mtx, top_names(stats, k)))
 
 
 def frequency_label(days):
@@ -104,16 +131,16 @@ def frequency_label(days):
     )
 
 
-def merchant_visit_cadence(mtx: DataFrame, top: DataFrame) -> DataFrame:
+def cadence_from_cells(cells: DataFrame) -> DataFrame:
     """First and last date and the mean gap between consecutive records.
     The gaps telescope, so the mean is (last - first) / (count - 1)."""
     agg = (
-        mtx.join(F.broadcast(top.select(NAME)), NAME, "left_semi")
+        cells.where(F.col(NAME).isNotNull())
         .groupBy(NAME)
         .agg(
-            F.min("date").alias("first_transaction"),
-            F.max("date").alias("last_transaction"),
-            F.count(F.lit(1)).alias("_n"),
+            F.min("_first").alias("first_transaction"),
+            F.max("_last").alias("last_transaction"),
+            F.sum("_n").alias("_n"),
         )
     )
     days = F.when(
@@ -129,12 +156,14 @@ def merchant_visit_cadence(mtx: DataFrame, top: DataFrame) -> DataFrame:
     )
 
 
-def first_seen_values(mtx: DataFrame, column: str, out: str) -> DataFrame:
+def merchant_visit_cadence(mtx: DataFrame, stats: DataFrame, k: int = 10) -> DataFrame:
+    return cadence_from_cells(profile_cells(mtx, top_names(stats, k)))
+
+
+def first_seen_from_cells(cells: DataFrame, column: str, out: str) -> DataFrame:
     """Distinct values of ``column`` per merchant in order of first
     appearance by (document_id, row_no, record_id)."""
-    first = mtx.groupBy(NAME, column).agg(
-        F.min(F.struct("document_id", "row_no", "record_id")).alias("_first")
-    )
+    first = cells.where(F.col(NAME).isNotNull()).groupBy(NAME, column).agg(F.min("_seen").alias("_first"))
     return first.groupBy(NAME).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_first", column))), lambda x: x[column]).alias(out)
     )
@@ -142,7 +171,9 @@ def first_seen_values(mtx: DataFrame, column: str, out: str) -> DataFrame:
 
 def merchant_profiles(mtx: DataFrame, stats: DataFrame, k: int = 10) -> DataFrame:
     top = top_merchants(stats, k)
-    monthly = merchant_monthly_spending(mtx, top)
+    names = [r[NAME] for r in top.select(NAME).collect()]
+    cells = profile_cells(mtx, names)
+    monthly = monthly_from_cells(cells)
     spending = monthly.groupBy(NAME).agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col(MONTH), F.col("amount").cast("double"))))).alias(
             "monthly_spending"
@@ -150,15 +181,12 @@ def merchant_profiles(mtx: DataFrame, stats: DataFrame, k: int = 10) -> DataFram
         F.first("most_active_month").alias("most_active_month"),
         F.first("least_active_month").alias("least_active_month"),
     )
-    cadence = merchant_visit_cadence(mtx, top)
-    top_mtx = mtx.join(F.broadcast(top.select(NAME)), NAME, "left_semi")
-    cats = first_seen_values(top_mtx, "transaction_category", "categories_used")
-    methods = first_seen_values(top_mtx, "payment_method", "payment_methods_used")
     return (
-        top.join(spending, NAME, "left")
-        .join(cadence, NAME, "left")
-        .join(cats, NAME, "left")
-        .join(methods, NAME, "left")
+        top.where(F.col(NAME).isin(names) if names else F.lit(False))
+        .join(spending, NAME, "left")
+        .join(cadence_from_cells(cells), NAME, "left")
+        .join(first_seen_from_cells(cells, "transaction_category", "categories_used"), NAME, "left")
+        .join(first_seen_from_cells(cells, "payment_method", "payment_methods_used"), NAME, "left")
         .select(
             NAME,
             "total_spent",

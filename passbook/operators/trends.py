@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passbook.functions.stats import round_half_even
+from passbook.session import checkpoint_root
 
 PERSONAL = "PERSONAL"
 CAT = "transaction_category"
@@ -32,10 +33,17 @@ def _cells(txns: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def wide_grid(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def wide_grid(txns: DataFrame, by: Sequence[str] = (), materialize: bool = False) -> DataFrame:
     """One row per (group, month, category) of the full grid with both
-    side amounts (0 for empty cells) and positive-row counts."""
+    side amounts (0 for empty cells) and positive-row counts.
+
+    With ``materialize`` the per-cell sums (a small table: groups x months
+    x categories) are checkpointed to the shared checkpoint folder, so jobs
+    that derive several trend tables scan and enrich the ledger once."""
     cells = _cells(txns, by)
+    if materialize:
+        checkpoint_root(txns.sparkSession)
+        cells = cells.checkpoint(eager=True)
     axes = cells.groupBy(*by).agg(F.collect_set(MONTH).alias("_months"), F.collect_set(CAT).alias("_cats"))
     grid = axes.select(*by, F.explode("_months").alias(MONTH), "_cats").select(
         *by, MONTH, F.explode("_cats").alias(CAT)
@@ -133,37 +141,45 @@ def series_records(grid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def kept_records(wide: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Trend measures of both sides with ``_keep``: the group has a positive
+    row of that side outside PERSONAL and the category's total is not 0."""
+    recs = series_records(long_grid(wide, by), by)
+    group = Window.partitionBy(*by, "side")
+    gate = F.max(F.when(F.col(CAT) != PERSONAL, F.col("_positive_rows")).otherwise(F.lit(0))).over(group)
+    return recs.withColumn("_keep", (gate > 0) & (F.col("_total") != 0))
+
+
+TREND_COLUMNS = (
+    "monthly_amounts",
+    "average_monthly",
+    "peak_month",
+    "peak_amount",
+    "lowest_month",
+    "lowest_amount",
+    "trend_direction",
+    "volatility",
+    "growth_rate",
+    "recent_3_month_avg",
+)
+
+
+def side_trends(recs: DataFrame, side: str, by: Sequence[str] = ()) -> DataFrame:
+    """The expense (debit) or income (credit) trend records from kept_records."""
+    total_name = "total_spent" if side == "debit" else "total_received"
+    kind = "expense" if side == "debit" else "income"
+    return recs.where((F.col("side") == side) & F.col("_keep")).select(
+        *by, CAT, *TREND_COLUMNS, F.col("total").alias(total_name), F.lit(kind).alias("transaction_type")
+    )
+
+
 def trend_records(txns: DataFrame, side: str, by: Sequence[str] = ()) -> DataFrame:
     """The expense (debit) or income (credit) trend per category.
 
     Empty for a group without a positive row of that side outside PERSONAL.
     Otherwise every category of the grid whose total is not 0, PERSONAL
     included."""
-    recs = series_records(long_grid(wide_grid(txns, by), by), by).where(F.col("side") == side)
-    group = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
-    gate = F.max(F.when(F.col(CAT) != PERSONAL, F.col("_positive_rows")).otherwise(F.lit(0))).over(group)
-    total_name = "total_spent" if side == "debit" else "total_received"
-    kind = "expense" if side == "debit" else "income"
-    return (
-        recs.withColumn("_gate", gate)
-        .where((F.col("_gate") > 0) & (F.col("_total") != 0))
-        .select(
-            *by,
-            CAT,
-            "monthly_amounts",
-            "average_monthly",
-            "peak_month",
-            "peak_amount",
-            "lowest_month",
-            "lowest_amount",
-            "trend_direction",
-            "volatility",
-            "growth_rate",
-            "recent_3_month_avg",
-            F.col("total").alias(total_name),
-            F.lit(kind).alias("transaction_type"),
-        )
-    )
+    return side_trends(kept_records(wide_grid(txns, by), by), side, by)
 
 
 def expense_trends(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -174,23 +190,18 @@ def income_trends(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return trend_records(txns, "credit", by)
 
 
-def _trend_flags(txns: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per (group, category): membership and summary of both trends."""
-    e = expense_trends(txns, by).select(
-        *by, CAT, F.col("total_spent"), F.col("trend_direction").alias("expense_trend_direction")
-    )
-    i = income_trends(txns, by).select(
-        *by, CAT, F.col("total_received"), F.col("trend_direction").alias("income_trend_direction")
-    )
-    return e.join(i, [*by, CAT], "full_outer").select(
-        *by,
-        CAT,
-        F.col("total_spent").isNotNull().alias("_in_expense"),
-        F.col("total_received").isNotNull().alias("_in_income"),
-        F.coalesce("total_spent", F.lit(0.0)).alias("total_spent"),
-        F.coalesce("total_received", F.lit(0.0)).alias("total_received"),
-        F.coalesce("expense_trend_direction", F.lit("N/A")).alias("expense_trend_direction"),
-        F.coalesce("income_trend_direction", F.lit("N/A")).alias("income_trend_direction"),
+def trend_flags(recs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per (group, category): membership, totals and directions of both
+    trends, from one aggregate over the kept records."""
+    kept = recs.where("_keep")
+    is_e, is_i = F.col("side") == "debit", F.col("side") == "credit"
+    return kept.groupBy(*by, CAT).agg(
+        F.max(is_e).alias("_in_expense"),
+        F.max(is_i).alias("_in_income"),
+        F.coalesce(F.max(F.when(is_e, F.col("total"))), F.lit(0.0)).alias("total_spent"),
+        F.coalesce(F.max(F.when(is_i, F.col("total"))), F.lit(0.0)).alias("total_received"),
+        F.coalesce(F.max(F.when(is_e, F.col("trend_direction"))), F.lit("N/A")).alias("expense_trend_direction"),
+        F.coalesce(F.max(F.when(is_i, F.col("trend_direction"))), F.lit("N/A")).alias("income_trend_direction"),
     )
 
 
@@ -205,8 +216,8 @@ def net_type(total: Column) -> Column:
 def net_trends(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per category in either trend: monthly income minus expense (a side
     outside its trend counts 0), total, mean, volatility and type."""
-    flags = _trend_flags(txns, by)
-    wide = wide_grid(txns, by)
+    wide = wide_grid(txns, by, materialize=True)
+    flags = trend_flags(kept_records(wide, by), by)
     zero = F.lit(0).cast("decimal(28,2)")
     monthly = wide.join(flags, [*by, CAT]).select(
         *by,
@@ -239,8 +250,9 @@ def net_trends(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def category_summary(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per category in either trend: both totals, net, counts of positive
     debit and credit rows outside PERSONAL, directions and main activity."""
-    flags = _trend_flags(txns, by)
-    counts = wide_grid(txns, by).groupBy(*by, CAT).agg(
+    wide = wide_grid(txns, by, materialize=True)
+    flags = trend_flags(kept_records(wide, by), by)
+    counts = wide.groupBy(*by, CAT).agg(
         F.sum("_n_debit").alias("_nd"), F.sum("_n_credit").alias("_nc")
     )
     personal = F.col(CAT) == PERSONAL
@@ -282,7 +294,7 @@ def category_summary(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def financial_overview(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Income, expense, net, savings rate, ratio and health from the trends."""
-    flags = _trend_flags(txns, by)
+    flags = trend_flags(kept_records(wide_grid(txns, by), by), by)
     keys = list(by)
     grouped = flags.groupBy(*keys) if keys else flags.groupBy()
     agg = grouped.agg(
@@ -311,12 +323,13 @@ def financial_overview(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def top_categories(txns: DataFrame, k: int = 3, by: Sequence[str] = ()) -> DataFrame:
     """The k largest income and expense categories per group (ties by name)."""
-    e = expense_trends(txns, by).select(*by, F.lit("expense").alias("side"), CAT, F.col("total_spent").alias("total"))
-    i = income_trends(txns, by).select(*by, F.lit("income").alias("side"), CAT, F.col("total_received").alias("total"))
+    recs = kept_records(wide_grid(txns, by), by).where("_keep")
+    sides = recs.select(
+        *by, F.when(F.col("side") == "debit", "expense").otherwise("income").alias("side"), CAT, "total"
+    )
     w = Window.partitionBy(*by, "side").orderBy(F.desc("total"), CAT)
     return (
-        e.unionByName(i)
-        .withColumn("rank", F.row_number().over(w))
+        sides.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .select(*by, "side", "rank", CAT, "total")
     )

@@ -10,11 +10,11 @@ from passbook.config import Settings
 from passbook.functions.text import normalize_header
 from passbook.operators import ingest as I
 from passbook.sources.statements import unnest_statement_tables as unnest
-from passbook.sources.tables import read_table
+from passbook.sources.tables import read_table, spread
 
 
 def _rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "statement_rows")
+    return spread(read_table(spark, base_dir, "statement_rows"))
 
 
 def _settings(spark: SparkSession, base_dir: str) -> Settings:

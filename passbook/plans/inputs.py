@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from passbook.config import Settings
+from passbook.session import checkpoint_root
 from passbook.operators.enrich import enrich_transactions
-from passbook.sources.tables import read_table
+from passbook.sources.tables import read_table, spread
 
 
 def posted(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -20,4 +21,15 @@ def settings(spark: SparkSession, base_dir: str, with_layouts: bool = False) ->
 
 def enriched(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every stored record (repeated loads included) with its enrichment."""
-    return enrich_transactions(posted(spark, base_dir), settings(spark, base_dir))
+    return enrich_transactions(spread(posted(spark, base_dir)), settings(spark, base_dir))
+
+
+def materialize(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Write the projected rows once to the shared checkpoint folder.
+
+    Jobs that read the same derived rows in several passes (statistics,
+    then a top-k, then per-merchant sections) read this written copy
+    instead of scanning and enriching the ledger again in every pass; it
+    also cuts the lineage, so a lost executor does not restart the chain."""
+    checkpoint_root(df.sparkSession)
+    return df.select(*columns).checkpoint(eager=True)

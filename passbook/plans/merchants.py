@@ -5,13 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from passbook.operators import merchants as M
-from passbook.plans.inputs import enriched
+from passbook.plans.inputs import enriched, materialize
+
+
+MERCHANT_COLUMNS = [
+    "record_id",
+    "account_id",
+    "document_id",
+    "row_no",
+    "merchant_name",
+    "date",
+    "month_year",
+    "debit",
+    "credit",
+    "transaction_category",
+    "payment_method",
+]
 
 
 def _mtx(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.merchant_transactions(enriched(spark, base_dir))
 
 
+def _mtx_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merchant records written once for jobs that read them in several passes."""
+    return materialize(_mtx(spark, base_dir), MERCHANT_COLUMNS)
+
+
 def merchant_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merchant records with the merchant's name."""
     return _mtx(spark, base_dir).select(
@@ -28,36 +48,36 @@ def merchant_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merchant_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Debit statistics and rank per merchant."""
-    return M.ranked_merchant_stats(_mtx(spark, base_dir))
+    return M.ranked_merchant_stats(_mtx_once(spark, base_dir))
 
 
 def top_merchants(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten merchants with the largest total debit."""
-    stats = M.merchant_stats(_mtx(spark, base_dir))
+    stats = M.merchant_stats(_mtx_once(spark, base_dir))
     return M.top_merchants(stats, 10).select("rank", "merchant_name", "total_spent")
 
 
 def merchant_monthly_spending(spark: SparkSession, base_dir: str) -> DataFrame:
     """Zero-filled monthly debit per top merchant."""
-    mtx = _mtx(spark, base_dir)
-    return M.merchant_monthly_spending(mtx, M.top_merchants(M.merchant_stats(mtx), 10))
+    mtx = _mtx_once(spark, base_dir)
+    return M.merchant_monthly_spending(mtx, M.merchant_stats(mtx), 10)
 
 
 def merchant_visit_cadence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visit dates, mean gap and frequency label per top merchant."""
-    mtx = _mtx(spark, base_dir)
-    return M.merchant_visit_cadence(mtx, M.top_merchants(M.merchant_stats(mtx), 10))
+    mtx = _mtx_once(spark, base_dir)
+    return M.merchant_visit_cadence(mtx, M.merchant_stats(mtx), 10)
 
 
 def merchant_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """The full profile of each top merchant."""
-    mtx = _mtx(spark, base_dir)
+    mtx = _mtx_once(spark, base_dir)
     return M.merchant_profiles(mtx, M.merchant_stats(mtx), 10)
 
 
 def merchant_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     """How concentrated merchant spending is."""
-    return M.merchant_concentration(M.merchant_stats(_mtx(spark, base_dir)))
+    return M.merchant_concentration(M.merchant_stats(_mtx_once(spark, base_dir)))
 
 
 def top_merchants_per_account(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -126,7 +126,16 @@ def test_cadence_labels(spark):
     base = dt.date(2025, 1, 1)
     rows = [("m14", base), ("m14", base + dt.timedelta(days=14)), ("m30", base), ("m30", base + dt.timedelta(days=30)),
             ("m13", base), ("m13", base + dt.timedelta(days=13))]
-    mtx = spark.createDataFrame(rows, "merchant_name string, date date")
-    top = mtx.select("merchant_name").distinct()
-    got = {r.merchant_name: r.visit_frequency for r in M.merchant_visit_cadence(mtx, top).collect()}
+    mtx = spark.createDataFrame(rows, "merchant_name string, date date").select(
+        "*",
+        F.lit("2025-01").alias("month_year"),
+        F.lit("OTHER").alias("transaction_category"),
+        F.lit("UPI").alias("payment_method"),
+        F.lit(1).cast("decimal(18,2)").alias("debit"),
+        F.lit("d").alias("document_id"),
+        F.lit(1).alias("row_no"),
+        F.lit(1).alias("record_id"),
+    )
+    cells = M.profile_cells(mtx, ["m13", "m14", "m30"])
+    got = {r.merchant_name: r.visit_frequency for r in M.cadence_from_cells(cells).collect()}
     assert got == {"m13": "regular", "m14": "occasional", "m30": "rare"}
