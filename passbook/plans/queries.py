@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from passbook.operators import enrich as E
 from passbook.operators import query as Q
-from passbook.plans.enrichment import upi_details
+from passbook.plans.enrichment import upi_details, with_enriched
 from passbook.plans.inputs import enriched, posted
 
 
@@ -93,3 +93,23 @@ def lookup_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.lookup_same_line(p)
 
 
+
+
+FIND_TRANSACTIONS_SQL = with_enriched(
+    "SELECT record_id, date, description, debit, credit, transaction_category FROM enriched "
+    "WHERE date BETWEEN DATE '2025-01-01' AND DATE '2025-06-30' AND transaction_category = 'GROCERY' AND debit > 500"
+)
+FIND_IGNORE_CASE_SQL = with_enriched(
+    "SELECT record_id, upi_name AS recipient_name FROM enriched WHERE is_upi AND lower(upi_name) = lower('café lumière')"
+)
+AGGREGATE_TRANSACTIONS_SQL = with_enriched(
+    "SELECT month_year, transaction_category, CAST(sum(debit) AS DECIMAL(28,2)) AS debit_sum, "
+    "CAST(sum(credit) AS DECIMAL(28,2)) AS credit_sum, CAST(sum(debit) + sum(credit) AS DECIMAL(28,2)) AS total_sum, "
+    "CAST(sum(debit) AS DOUBLE) / count(*) AS debit_avg, CAST(sum(credit) AS DOUBLE) / count(*) AS credit_avg, "
+    "count(*) AS transaction_count FROM enriched GROUP BY 1, 2"
+)
+CATEGORY_SPEND_IN_MONTH_SQL = with_enriched(
+    "SELECT '2025-03' AS month_year, 'GROCERY' AS transaction_category, "
+    "CAST(coalesce(sum(debit), 0) AS DECIMAL(28,2)) AS total_spent, count(*) AS transaction_count "
+    "FROM enriched WHERE month_year = '2025-03' AND transaction_category = 'GROCERY'"
+)

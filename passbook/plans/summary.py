@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passbook.operators import summary as S
+from passbook.plans.enrichment import with_enriched
 from passbook.plans.inputs import enriched, posted
 
 
@@ -222,3 +223,16 @@ def category_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_expenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten largest debits outside PERSONAL."""
     return S.top_expenses(enriched(spark, base_dir), 10)
+
+
+CATEGORY_BREAKDOWN_SQL = with_enriched(
+    "SELECT transaction_category, CAST(sum(debit) AS DECIMAL(28,2)) AS total_debit, count(*) AS transaction_count, "
+    "CAST(sum(debit) AS DOUBLE) / count(*) AS mean_debit, "
+    "CAST(row_number() OVER (ORDER BY sum(debit) DESC, transaction_category) AS INTEGER) AS rank "
+    "FROM enriched GROUP BY 1"
+)
+TOP_EXPENSES_SQL = with_enriched(
+    "SELECT CAST(row_number() OVER (ORDER BY debit DESC, document_id, row_no, record_id) AS INTEGER) AS position, "
+    "record_id, date, description, debit, transaction_category FROM enriched "
+    "WHERE transaction_category <> 'PERSONAL' ORDER BY debit DESC, document_id, row_no, record_id LIMIT 10"
+)
