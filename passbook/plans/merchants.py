@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from passbook.operators import merchants as M
+from passbook.plans.enrichment import with_enriched
 from passbook.plans.inputs import enriched, materialize
 
 
@@ -93,3 +94,62 @@ def approx_merchant_medians(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_distinct_merchants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate number of distinct merchants per account."""
     return M.approx_distinct_merchants(_mtx(spark, base_dir))
+
+
+# --- DuckDB statements over the same tables -----------------------------------
+
+_MERCHANT_ROWS = (
+    "merchant_rows AS (SELECT *, upi_name AS merchant_name FROM enriched WHERE lower(send_to) = 'merchant')"
+)
+_STATS = (
+    "stats AS (SELECT merchant_name, round_even(CAST(sum(debit) AS DOUBLE), 2) AS total_spent, "
+    "round_even(CAST(sum(debit) AS DOUBLE) / count(*), 2) AS average_transaction, count(*) AS transaction_count, "
+    "round_even(CAST(max(debit) AS DOUBLE), 2) AS largest_transaction, "
+    "round_even(CAST(min(debit) AS DOUBLE), 2) AS smallest_transaction, "
+    "round_even(stddev_samp(CAST(debit AS DOUBLE)), 2) AS transaction_volatility, "
+    "round_even(median(CAST(debit AS DOUBLE)), 2) AS median_transaction FROM merchant_rows GROUP BY 1), "
+    "ranked AS (SELECT *, CAST(row_number() OVER (ORDER BY total_spent DESC, merchant_name) AS INTEGER) AS rank FROM stats)"
+)
+
+
+def _merchant_sql(select: str) -> str:
+    return with_enriched(f", {_MERCHANT_ROWS}, {_STATS} {select}")
+
+
+MERCHANT_TRANSACTIONS_SQL = with_enriched(
+    f", {_MERCHANT_ROWS} SELECT record_id, merchant_name, date, month_year, debit, credit, transaction_category, "
+    "payment_method FROM merchant_rows"
+)
+MERCHANT_STATS_SQL = _merchant_sql("SELECT * FROM ranked")
+TOP_MERCHANTS_SQL = _merchant_sql("SELECT rank, merchant_name, total_spent FROM ranked WHERE rank <= 10")
+MERCHANT_VISIT_CADENCE_SQL = _merchant_sql(
+    "SELECT merchant_name, first_transaction, last_transaction, d AS avg_days_between_visits, "
+    "CASE WHEN d < 14 THEN 'regular' WHEN d < 30 THEN 'occasional' ELSE 'rare' END AS visit_frequency FROM ("
+    "SELECT m.merchant_name, min(date) AS first_transaction, max(date) AS last_transaction, "
+    "CASE WHEN count(*) > 1 THEN CAST(date_diff('day', min(date), max(date)) AS DOUBLE) / (count(*) - 1) ELSE 0.0 END AS d "
+    "FROM merchant_rows m JOIN ranked r ON m.merchant_name = r.merchant_name AND r.rank <= 10 GROUP BY 1)"
+)
+MERCHANT_MONTHLY_SPENDING_SQL = _merchant_sql(
+    ", months AS (SELECT DISTINCT month_year FROM merchant_rows), "
+    "grid AS (SELECT r.merchant_name, mo.month_year, CAST(coalesce((SELECT sum(debit) FROM merchant_rows x "
+    "WHERE x.merchant_name = r.merchant_name AND x.month_year = mo.month_year), 0) AS DECIMAL(28,2)) AS amount "
+    "FROM ranked r, months mo WHERE r.rank <= 10) "
+    "SELECT merchant_name, month_year, amount, "
+    "first_value(month_year) OVER (PARTITION BY merchant_name ORDER BY amount DESC, month_year "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS most_active_month, "
+    "first_value(month_year) OVER (PARTITION BY merchant_name ORDER BY amount, month_year "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS least_active_month FROM grid"
+)
+MERCHANT_CONCENTRATION_SQL = _merchant_sql(
+    "SELECT count(*) AS total_unique_merchants, "
+    "CASE WHEN sum(total_spent) <> 0 THEN 100 * sum(total_spent) FILTER (WHERE rank <= 5) / sum(total_spent) END AS top_5_share, "
+    "CASE WHEN sum(total_spent) <> 0 THEN 100 * sum(total_spent) FILTER (WHERE rank <= 10) / sum(total_spent) END AS top_10_share, "
+    "CASE WHEN sum(total_spent) <> 0 THEN 1 - max(total_spent) / sum(total_spent) END AS merchant_diversity_score "
+    "FROM ranked"
+)
+TOP_MERCHANTS_PER_ACCOUNT_SQL = with_enriched(
+    f", {_MERCHANT_ROWS} SELECT account_id, rank, merchant_name, total_spent, transaction_count FROM ("
+    "SELECT account_id, merchant_name, CAST(sum(debit) AS DECIMAL(28,2)) AS total_spent, count(*) AS transaction_count, "
+    "CAST(row_number() OVER (PARTITION BY account_id ORDER BY sum(debit) DESC, merchant_name) AS INTEGER) AS rank "
+    "FROM merchant_rows GROUP BY 1, 2) WHERE rank <= 3"
+)
