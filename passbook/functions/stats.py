@@ -35,47 +35,61 @@ def exact_median(
     out: str = "median",
     accuracy: int = 20_000,
     margin: float = 8.0,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Exact median of ``value`` per group of ``keys`` (all rows when empty).
 
     The median of an even count is the mean of the two middle values, as a
     double.  Nulls are ignored; a group without values is absent.
 
-    1. Per group: the count ``n`` and two approximate quantiles just below
+    1. Values are counted per (group, value) map-side first, so a hot group
+       shrinks to its distinct values before anything moves.
+    2. Per group: the count ``n`` and two approximate quantiles just below
        and above one half (relative rank error ``1/accuracy``, widened by
        ``margin``), so the exact middle ranks lie between them.
-    2. Rows are classed below / inside / above the bracket and counted per
-       distinct value inside it: a group shrinks to two counts plus the
-       distinct values of a narrow band.
-    3. A running count over that band finds the values at the middle ranks.
+    3. Distinct values are classed below / inside / above that bracket:
+       a group becomes two counts plus the distinct values of a narrow band.
+    4. A running count over that band finds the values at the middle ranks.
+
+    ``few_groups`` declares that the number of groups is small and bounded
+    (a global median, or one per side): the per-group bounds are then
+    broadcast.  Otherwise they are joined by key, and adaptive execution
+    splits a hot group's partition.
     """
     eps = margin / accuracy
     qs = [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)]
     src, gk = _group_keys(df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull()), keys)
 
+    hist = src.groupBy(*gk, "_v").agg(F.count(F.lit(1)).alias("_c"))
     bounds = src.groupBy(*gk).agg(
         F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", qs, accuracy).alias("_q")
     )
     bounds = bounds.select(
         *gk,
-        "_n",
         F.col("_q")[0].alias("_lo"),
         F.col("_q")[1].alias("_hi"),
         F.floor((F.col("_n") + 1) / 2).alias("_k1"),
         (F.floor(F.col("_n") / 2) + 1).alias("_k2"),
     )
     v = F.col("_v")
+    if keys:
+        joined = hist.join(F.broadcast(bounds) if few_groups else bounds, gk)
+    else:
+        # One group: its bracket is a single row, read as a scalar subquery.
+        b = bounds.select(F.struct("_lo", "_hi", "_k1", "_k2").alias("b")).scalar()
+        joined = hist.select("*", *[b[c].alias(c) for c in ("_lo", "_hi", "_k1", "_k2")])
+    inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
     band = (
-        src.join(bounds, gk)
-        .select(
+        joined.select(
             *gk,
             "_k1",
             "_k2",
+            "_c",
             F.when(v < F.col("_lo"), 0).when(v > F.col("_hi"), 2).otherwise(1).alias("_cls"),
-            F.when((v >= F.col("_lo")) & (v <= F.col("_hi")), v).alias("_bv"),
+            F.when(inside, v).alias("_bv"),
         )
         .groupBy(*gk, "_k1", "_k2", "_cls", "_bv")
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .agg(F.sum("_c").alias("_c"))
     )
     w = Window.partitionBy(*gk).orderBy("_cls", "_bv").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = band.withColumn("_cum", F.sum("_c").over(w)).withColumn("_prev", F.col("_cum") - F.col("_c"))

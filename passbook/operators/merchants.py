@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passbook.functions.stats import exact_median, global_rank, round_half_even
+from passbook.operators.combine import side_by_side
 from passbook.session import checkpoint_root
 
 NAME = "merchant_name"
@@ -105,10 +106,9 @@ def monthly_from_cells(cells: DataFrame) -> DataFrame:
     """Monthly debit per top merchant over every month with any merchant
     record, zero-filled, with most and least active months (earliest on
     ties)."""
-    months = cells.agg(F.collect_set(MONTH).alias("_months")).withColumn("_k", F.lit(0))
+    axes = cells.agg(F.collect_set(NAME).alias("_names"), F.collect_set(MONTH).alias("_months"))
     per = cells.where(F.col(NAME).isNotNull()).groupBy(NAME, MONTH).agg(F.sum("_debit").alias("_amount"))
-    names = per.select(NAME).distinct().withColumn("_k", F.lit(0))
-    grid = names.join(months, "_k").select(NAME, F.explode("_months").alias(MONTH))
+    grid = axes.select(F.explode("_names").alias(NAME), "_months").select(NAME, F.explode("_months").alias(MONTH))
     filled = grid.join(per, [NAME, MONTH], "left").withColumn(
         "amount", F.coalesce("_amount", F.lit(0).cast("decimal(28,2)"))
     )
@@ -214,15 +214,15 @@ def merchant_concentration(stats: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_unique_merchants"),
         F.sum("total_spent").alias("_sum"),
         F.max("total_spent").alias("_max"),
-    ).withColumn("_k", F.lit(0))
+    )
     top = top_merchants(stats, 10)
     heads = top.agg(
         F.sum(F.when(F.col("rank") <= 5, F.col("total_spent"))).alias("_top5"),
         F.sum("total_spent").alias("_top10"),
-    ).withColumn("_k", F.lit(0))
+    )
     s = F.col("_sum")
     ok = s.isNotNull() & (s != 0)
-    return overall.join(heads, "_k").select(
+    return side_by_side([overall, heads]).select(
         "total_unique_merchants",
         F.when(ok, F.col("_top5") / s * 100).alias("top_5_share"),
         F.when(ok, F.col("_top10") / s * 100).alias("top_10_share"),

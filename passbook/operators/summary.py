@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passbook.functions.stats import exact_median
+from passbook.operators.combine import side_by_side
 
 SIDES = ("debit", "credit")
 
@@ -79,10 +80,8 @@ def side_medians(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             )
         ).alias("s"),
     ).select(*by, "s.side", "s.v")
-    med = exact_median(stacked, [*by, "side"], "v", out="m")
-    keyed = med if by else med.withColumn("_all", F.lit(0))
-    keys = list(by) or ["_all"]
-    out = keyed.groupBy(*keys).agg(
+    med = exact_median(stacked, [*by, "side"], "v", out="m", few_groups=not by)
+    out = med.groupBy(*by).agg(
         F.max(F.when(F.col("side") == "debit", F.col("m"))).alias("debit_median"),
         F.max(F.when(F.col("side") == "credit", F.col("m"))).alias("credit_median"),
     )
@@ -101,7 +100,7 @@ def overview_stats(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     med = side_medians(txns, by)
     if by:
         return base.join(med, list(by), "left")
-    return base.withColumn("_all", F.lit(0)).join(med, "_all", "left").drop("_all")
+    return side_by_side([base, med])
 
 
 def category_breakdown(txns: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from passbook.config import Settings
 from passbook.functions.text import normalize_header
 from passbook.operators import ingest as I
+from passbook.operators.combine import side_by_side
 from passbook.sources.statements import unnest_statement_tables as unnest
 from passbook.sources.tables import read_table, spread
 
@@ -93,15 +94,14 @@ def ingest_statements(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files seen, processed and failed, transactions and rejected rows."""
     blank_free, parsed, cfg = _parsed(spark, base_dir)
-    k = F.lit(0).alias("_k")
-    total = _rows(spark, base_dir).agg(F.count_distinct("document_id").alias("total_files")).select("*", k)
-    processed = parsed.agg(F.count_distinct("document_id").alias("processed_files")).select("*", k)
+    total = _rows(spark, base_dir).agg(F.count_distinct("document_id").alias("total_files"))
+    processed = parsed.agg(F.count_distinct("document_id").alias("processed_files"))
     txns = parsed.agg(
         F.count_if(F.col("reason").isNull()).alias("total_transactions"),
         F.count_if(F.col("reason").isNotNull()).alias("_bad"),
-    ).select("*", k)
-    unparsed = I.unparsed_documents(blank_free, cfg).agg(F.count(F.lit(1)).alias("_unparsed")).select("*", k)
-    j = total.join(processed, "_k").join(txns, "_k").join(unparsed, "_k")
+    )
+    unparsed = I.unparsed_documents(blank_free, cfg).agg(F.count(F.lit(1)).alias("_unparsed"))
+    j = side_by_side([total, processed, txns, unparsed])
     return j.select(
         "total_files",
         "processed_files",

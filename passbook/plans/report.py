@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passbook.operators import merchants as M
+from passbook.operators.combine import side_by_side
 from passbook.operators import query as Q
 from passbook.operators import summary as S
 from passbook.operators import trends as T
@@ -24,11 +25,10 @@ from passbook.session import checkpoint_root
 DEFAULT_START = "2025-01-01"
 DEFAULT_END = "2025-06-30"
 
-K = "_k"
 
 
 def _one(df: DataFrame, name: str, value: Column) -> DataFrame:
-    return df.agg(value.alias(name)).withColumn(K, F.lit(0))
+    return df.agg(value.alias(name))
 
 
 def _keyed_map(df: DataFrame, key: Column, cols: list[str]) -> Column:
@@ -87,10 +87,7 @@ def report_sections(txns: DataFrame) -> list[DataFrame]:
 
 def spending_report_of(txns: DataFrame, analysis_id: str) -> DataFrame:
     """One row: the analysis id, the period and the nested JSON report."""
-    sections = report_sections(txns)
-    joined = sections[0]
-    for s in sections[1:]:
-        joined = joined.join(s, K)
+    joined = side_by_side(report_sections(txns))
     c = F.col
     report = F.struct(
         F.lit(analysis_id).alias("analysis_id"),
