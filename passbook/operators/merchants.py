@@ -107,7 +107,7 @@ def monthly_from_cells(cells: DataFrame) -> DataFrame:
     record, zero-filled, with most and least active months (earliest on
     ties)."""
     axes = cells.agg(F.collect_set(NAME).alias("_names"), F.collect_set(MONTH).alias("_months"))
-    per = cells.where(F.col(NAME).isNotNull()).groupBy(NAME, MONTH).agg(F.sum("_debit").alias("_amount"))
+    per = cells.where(F.col(NAME).isNotNull()).groupBy(NAME, MONTH).agg(F.sum("_debit").cast("decimal(28,2)").alias("_amount"))
     grid = axes.select(F.explode("_names").alias(NAME), "_months").select(NAME, F.explode("_months").alias(MONTH))
     filled = grid.join(per, [NAME, MONTH], "left").withColumn(
         "amount", F.coalesce("_amount", F.lit(0).cast("decimal(28,2)"))
