@@ -10,6 +10,7 @@ from passbook.config import Settings
 from passbook.functions.text import normalize_header
 from passbook.operators import ingest as I
 from passbook.operators.combine import side_by_side
+from passbook.plans.enrichment import KEYWORD_RULES_SQL
 from passbook.sources.statements import unnest_statement_tables as unnest
 from passbook.sources.tables import read_table, spread
 
@@ -109,3 +110,21 @@ def ingest_stats(spark: SparkSession, base_dir: str) -> DataFrame:
         "total_transactions",
         (F.col("_bad") + F.col("_unparsed")).alias("rejected_rows"),
     )
+
+
+DROP_BLANK_ROWS_SQL = """
+SELECT DISTINCT document_id, row_no, page_no, table_no, cells FROM statement_rows
+WHERE list_bool_or(list_transform(cells, lambda c: c IS NOT NULL AND NOT regexp_full_match(c, '[\\s\\p{Z}]*')))
+"""
+
+IDENTIFY_BANKS_SQL = f"""
+WITH keyword_list AS ({KEYWORD_RULES_SQL}),
+docs AS (SELECT DISTINCT document_id, upper(split_part(document_id, '_', 1)) AS prefix FROM statement_rows),
+named AS (
+  SELECT d.document_id, coalesce((SELECT k.keyword || ' BANK' FROM keyword_list k
+    WHERE k.setting = 'MY_BANKS' AND contains(d.prefix, k.keyword) ORDER BY k.position DESC LIMIT 1), 'UnknownBank') AS bank_name
+  FROM docs d)
+SELECT document_id, bank_name, upper(split_part(bank_name, ' ', 1)) AS bank_key,
+  upper(split_part(bank_name, ' ', 1)) IN (SELECT bank_key FROM bank_layouts WHERE section = 'header') AS has_layout
+FROM named
+"""

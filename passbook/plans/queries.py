@@ -113,3 +113,12 @@ CATEGORY_SPEND_IN_MONTH_SQL = with_enriched(
     "CAST(coalesce(sum(debit), 0) AS DECIMAL(28,2)) AS total_spent, count(*) AS transaction_count "
     "FROM enriched WHERE month_year = '2025-03' AND transaction_category = 'GROCERY'"
 )
+
+LOOKUP_TRANSACTIONS_SQL = """
+SELECT t.record_id, t.document_id, t.row_no,
+  coalesce(list(struct_pack(record_id := o.record_id, loaded_at := o.loaded_at) ORDER BY o.loaded_at, o.record_id)
+    FILTER (WHERE o.record_id IS NOT NULL), []) AS other_loads
+FROM posted_txns t LEFT JOIN posted_txns o
+  ON o.document_id = t.document_id AND o.row_no = t.row_no AND o.record_id <> t.record_id
+GROUP BY t.record_id, t.document_id, t.row_no
+"""
