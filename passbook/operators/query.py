@@ -88,3 +88,18 @@ def lookup_same_line(txns: DataFrame) -> DataFrame:
             lambda x: F.struct(x["record_id"].alias("record_id"), x["loaded_at"].alias("loaded_at")),
         ).alias("other_loads"),
     )
+
+
+def lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str, alias: str) -> DataFrame:
+    """Attach to each left row every right row with an equal key, as an
+    array named ``alias`` (empty, not null, when there is none).
+
+    The right side is folded to one row per key before the join, so the
+    join moves one row per key; the array itself holds all matches."""
+    fields = [c for c in right.columns]
+    matches = right.groupBy(F.col(right_key).alias("_lookup_key")).agg(
+        F.collect_list(F.struct(*fields)).alias("_matches")
+    )
+    empty = F.array().cast(matches.schema["_matches"].dataType)
+    joined = left.join(matches, left[left_key] == matches["_lookup_key"], "left")
+    return joined.withColumn(alias, F.coalesce(F.col("_matches"), empty)).drop("_lookup_key", "_matches")

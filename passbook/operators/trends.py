@@ -217,7 +217,11 @@ def net_trends(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per category in either trend: monthly income minus expense (a side
     outside its trend counts 0), total, mean, volatility and type."""
     wide = wide_grid(txns, by, materialize=True)
-    flags = trend_flags(kept_records(wide, by), by)
+    return net_trends_from(wide, kept_records(wide, by), by)
+
+
+def net_trends_from(wide: DataFrame, recs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    flags = trend_flags(recs, by)
     zero = F.lit(0).cast("decimal(28,2)")
     monthly = wide.join(flags, [*by, CAT]).select(
         *by,
@@ -251,7 +255,11 @@ def category_summary(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per category in either trend: both totals, net, counts of positive
     debit and credit rows outside PERSONAL, directions and main activity."""
     wide = wide_grid(txns, by, materialize=True)
-    flags = trend_flags(kept_records(wide, by), by)
+    return category_summary_from(wide, kept_records(wide, by), by)
+
+
+def category_summary_from(wide: DataFrame, recs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    flags = trend_flags(recs, by)
     counts = wide.groupBy(*by, CAT).agg(
         F.sum("_n_debit").alias("_nd"), F.sum("_n_credit").alias("_nc")
     )
@@ -294,7 +302,11 @@ def category_summary(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def financial_overview(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Income, expense, net, savings rate, ratio and health from the trends."""
-    flags = trend_flags(kept_records(wide_grid(txns, by), by), by)
+    return financial_overview_from(kept_records(wide_grid(txns, by), by), by)
+
+
+def financial_overview_from(recs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    flags = trend_flags(recs, by)
     keys = list(by)
     grouped = flags.groupBy(*keys) if keys else flags.groupBy()
     agg = grouped.agg(
@@ -323,7 +335,11 @@ def financial_overview(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def top_categories(txns: DataFrame, k: int = 3, by: Sequence[str] = ()) -> DataFrame:
     """The k largest income and expense categories per group (ties by name)."""
-    recs = kept_records(wide_grid(txns, by), by).where("_keep")
+    return top_categories_from(kept_records(wide_grid(txns, by), by), k, by)
+
+
+def top_categories_from(recs: DataFrame, k: int = 3, by: Sequence[str] = ()) -> DataFrame:
+    recs = recs.where("_keep")
     sides = recs.select(
         *by, F.when(F.col("side") == "debit", "expense").otherwise("income").alias("side"), CAT, "total"
     )

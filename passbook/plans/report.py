@@ -58,6 +58,8 @@ def report_sections(txns: DataFrame) -> list[DataFrame]:
     )
     cats = S.category_breakdown(txns)
     top = S.top_expenses(txns, 10)
+    wide = T.wide_grid(txns, materialize=True)
+    recs = T.kept_records(wide)
     mtx = M.merchant_transactions(txns)
     stats = M.merchant_stats(mtx)
     conc = M.merchant_concentration(stats)
@@ -74,12 +76,12 @@ def report_sections(txns: DataFrame) -> list[DataFrame]:
         _record_map(q_tot, "period", "quarterly_totals"),
         _record_map(cats.drop("rank"), "transaction_category", "categories"),
         _one(top, "top_expenses", F.array_sort(F.collect_list(F.struct("position", "date", "description", "debit", "transaction_category")))),
-        _record_map(T.expense_trends(txns), "transaction_category", "expense_trends"),
-        _record_map(T.income_trends(txns), "transaction_category", "income_trends"),
-        _record_map(T.net_trends(txns), "transaction_category", "net_trends"),
-        _record_map(T.category_summary(txns), "transaction_category", "category_summary"),
-        _one(T.financial_overview(txns), "financial_overview", F.first(F.struct("*"))),
-        _one(T.top_categories(txns, 3), "top_categories", F.array_sort(F.collect_list(F.struct("side", "rank", "transaction_category", "total")))),
+        _record_map(T.side_trends(recs, "debit"), "transaction_category", "expense_trends"),
+        _record_map(T.side_trends(recs, "credit"), "transaction_category", "income_trends"),
+        _record_map(T.net_trends_from(wide, recs), "transaction_category", "net_trends"),
+        _record_map(T.category_summary_from(wide, recs), "transaction_category", "category_summary"),
+        _one(T.financial_overview_from(recs), "financial_overview", F.first(F.struct("*"))),
+        _one(T.top_categories_from(recs, 3), "top_categories", F.array_sort(F.collect_list(F.struct("side", "rank", "transaction_category", "total")))),
         _record_map(profiles, "merchant_name", "top_merchants"),
         _one(conc, "merchant_concentration", F.first(F.struct("*"))),
     ]

@@ -1,0 +1,10 @@
+"""Export the spending report."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def write_report(report: DataFrame, path: str) -> None:
+    """Write the report rows (analysis id, period, JSON text) as JSON lines."""
+    report.coalesce(1).write.mode("overwrite").json(path)
