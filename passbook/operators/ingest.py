@@ -5,9 +5,11 @@ header row by the bank's aliases, attach its column map to every later row,
 then parse date, narration and amounts.  Rows that fail are quarantined
 with a reason instead of failing the document.
 
-Scale: rows are hash-partitioned by ``document_id`` once; de-duplication,
-header detection (a narrow per-row expression against a literal alias map),
-the header aggregate and the header join all reuse that partitioning.
+Scale: copies are removed by (document_id, row_no), which spreads even a
+very large document over many tasks; header detection explodes cells and
+looks them up in a literal alias map in generated code; only header rows
+are grouped by document; the header join is a key join whose hot documents
+adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -28,9 +30,11 @@ KEY = ["document_id", "row_no"]
 
 def drop_blank_rows(rows: DataFrame) -> DataFrame:
     """Rows with at least one cell holding text, each (document_id, row_no)
-    once.  The result is partitioned by document_id."""
+    once (copies are identical, so which one survives does not matter)."""
     kept = rows.where(F.exists("cells", lambda c: c.isNotNull() & ~is_blank(c)))
-    return kept.repartition("document_id").dropDuplicates(KEY)
+    # Hash by the line key first: copies meet in one task, a large document
+    # spreads over all of them, and the de-duplication needs no other shuffle.
+    return kept.repartition(*KEY).dropDuplicates(KEY)
 
 
 # --- bank identification -----------------------------------------------------
@@ -121,8 +125,8 @@ def detect_column_maps(rows: DataFrame, settings: Settings) -> DataFrame:
     description both mapped).
 
     Cells are exploded, normalised and looked up in a literal alias map in
-    generated code; the two aggregations group by (document_id, row_no) and
-    so reuse the document partitioning of the rows without a new shuffle.
+    generated code; the aggregations group by (document_id, row_no), the
+    partitioning the de-duplication already produced.
     """
     lookup, _fields = _alias_lookup(settings)
     cells = (
