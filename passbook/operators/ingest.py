@@ -76,47 +76,19 @@ def identify_banks(rows: DataFrame, settings: Settings) -> DataFrame:
 _SEP = "\u0001"
 
 
-def _alias_lookup(settings: Settings) -> tuple[Column, tuple[str, ...]]:
-    """A literal map (bank key + alias) -> fields, and the field names."""
+def _alias_lookup(settings: Settings) -> Column:
+    """A literal map from (bank key, alias) to the fields the alias names."""
     fields_by_key: dict[str, list[str]] = {}
     for bank, field, _alias, alias_lower in settings.layouts:
         fields_by_key.setdefault(f"{bank}{_SEP}{alias_lower}", [])
         if field not in fields_by_key[f"{bank}{_SEP}{alias_lower}"]:
             fields_by_key[f"{bank}{_SEP}{alias_lower}"].append(field)
-    fields = tuple(sorted({row[1] for row in settings.layouts}))
     if not fields_by_key:
-        return F.create_map().cast("map<string,array<string>>"), fields
+        return F.create_map().cast("map<string,array<string>>")
     entries = []
     for k, fs in sorted(fields_by_key.items()):
         entries += [F.lit(k), F.array(*[F.lit(f) for f in fs])]
-    return F.create_map(*entries), fields
-
-
-def column_map(cells: Column, key: Column, settings: Settings) -> Column:
-    """Field -> index of the rightmost cell whose normalised text equals an
-    alias of that field for the row's bank; null cells and '' are skipped."""
-    lookup, fields = _alias_lookup(settings)
-    hits = F.transform(
-        cells,
-        lambda c, i: F.when(
-            c.isNotNull() & (c != ""),
-            F.struct(
-                i.alias("i"),
-                F.coalesce(
-                    F.element_at(lookup, F.concat(key, F.lit(_SEP), normalize_header(c))),
-                    F.array().cast("array<string>"),
-                ).alias("f"),
-            ),
-        ),
-    )
-    idx = [
-        F.array_max(F.transform(F.filter(hits, lambda h: F.array_contains(h["f"], F.lit(f))), lambda h: h["i"]))
-        for f in fields
-    ]
-    if not fields:
-        return F.create_map().cast("map<string,int>")
-    full = F.map_from_arrays(F.array(*[F.lit(f) for f in fields]), F.array(*idx))
-    return F.map_filter(full, lambda k, v: v.isNotNull())
+    return F.create_map(*entries)
 
 
 def detect_column_maps(rows: DataFrame, settings: Settings) -> DataFrame:
@@ -128,7 +100,7 @@ def detect_column_maps(rows: DataFrame, settings: Settings) -> DataFrame:
     generated code; the aggregations group by (document_id, row_no), the
     partitioning the de-duplication already produced.
     """
-    lookup, _fields = _alias_lookup(settings)
+    lookup = _alias_lookup(settings)
     cells = (
         with_bank(rows, settings)
         .where("has_layout")

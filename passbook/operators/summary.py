@@ -103,15 +103,16 @@ def overview_stats(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return side_by_side([base, med])
 
 
-def category_breakdown(txns: DataFrame) -> DataFrame:
+def category_breakdown(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per category: debit total, record count, mean debit and rank by total
-    (ties by name).  The category set is the fixed label list, so the
-    ranking window is small."""
-    agg = txns.groupBy("transaction_category").agg(
+    (ties by name).  The category set is the fixed label list, so each
+    ranking window holds at most that many rows."""
+    agg = txns.groupBy(*by, "transaction_category").agg(
         F.sum("debit").alias("total_debit"), F.count(F.lit(1)).alias("transaction_count")
     )
-    w = Window.orderBy(F.desc("total_debit"), "transaction_category")
+    w = Window.partitionBy(*by).orderBy(F.desc("total_debit"), "transaction_category")
     return agg.select(
+        *by,
         "transaction_category",
         "total_debit",
         "transaction_count",
@@ -127,9 +128,16 @@ def top_rows(df: DataFrame, order: Sequence[Column], k: int, cols: Sequence[str]
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), *cols)
 
 
-def top_expenses(txns: DataFrame, k: int = 10) -> DataFrame:
-    """The k largest debits outside PERSONAL; zero debits can fill the list."""
+def top_expenses(txns: DataFrame, k: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """The k largest debits outside PERSONAL; zero debits can fill the list.
+    With ``by``, the k largest of each group: the ranking window keeps k rows
+    per group and partition before the shuffle."""
     order = [F.desc("debit"), F.asc("document_id"), F.asc("row_no"), F.asc("record_id")]
+    cols = ["record_id", "date", "description", "debit", "transaction_category"]
+    if by:
+        w = Window.partitionBy(*by).orderBy(*order)
+        ranked = txns.where(F.col("transaction_category") != "PERSONAL").withColumn("position", F.row_number().over(w))
+        return ranked.where(F.col("position") <= k).select(*by, "position", *cols)
     return top_rows(
         txns.where(F.col("transaction_category") != "PERSONAL"),
         order,

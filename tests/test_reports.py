@@ -139,3 +139,21 @@ def test_cadence_labels(spark):
     cells = M.profile_cells(mtx, ["m13", "m14", "m30"])
     got = {r.merchant_name: r.visit_frequency for r in M.cadence_from_cells(cells).collect()}
     assert got == {"m13": "regular", "m14": "occasional", "m30": "rare"}
+
+
+def test_breakdown_and_top_expenses_per_group(txns):
+    one = {r.transaction_category: tuple(r) for r in S.category_breakdown(txns).collect()}
+    per = {r.transaction_category: tuple(r)[1:] for r in S.category_breakdown(txns, by=["account_id"]).collect()}
+    assert per == one
+    top = [(r.position, r.record_id) for r in S.top_expenses(txns, 3, by=["account_id"]).orderBy("position").collect()]
+    assert top == [(r.position, r.record_id) for r in S.top_expenses(txns, 3).orderBy("position").collect()]
+
+
+def test_command_line_lists_jobs(capsys):
+    from passbook.__main__ import jobs, main
+
+    main(["list"])
+    listed = capsys.readouterr().out.split()
+    assert "expense_trends" in listed and "spending_report" in listed
+    assert "save_statement_mails" not in listed
+    assert set(listed) == set(jobs())
