@@ -236,3 +236,15 @@ TOP_EXPENSES_SQL = with_enriched(
     "record_id, date, description, debit, transaction_category FROM enriched "
     "WHERE transaction_category <> 'PERSONAL' ORDER BY debit DESC, document_id, row_no, record_id LIMIT 10"
 )
+
+
+def account_top_expenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each account holder's ten largest debits outside PERSONAL."""
+    return S.top_expenses(enriched(spark, base_dir), 10, by=["account_id"])
+
+
+ACCOUNT_TOP_EXPENSES_SQL = with_enriched(
+    "SELECT account_id, position, record_id, date, description, debit, transaction_category FROM ("
+    "SELECT *, CAST(row_number() OVER (PARTITION BY account_id ORDER BY debit DESC, document_id, row_no, record_id) "
+    "AS INTEGER) AS position FROM enriched WHERE transaction_category <> 'PERSONAL') WHERE position <= 10"
+)

@@ -195,3 +195,39 @@ TOP_CATEGORIES_SQL = _trends_sql(
     "END AS side, transaction_category, total, CAST(row_number() OVER (PARTITION BY side ORDER BY total DESC, "
     "transaction_category) AS INTEGER) AS rank FROM kept) WHERE rank <= 3"
 )
+
+
+def account_financial_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Income, expense, savings rate and health of every account holder."""
+    return T.financial_overview(enriched(spark, base_dir), by=["account_id"])
+
+
+def account_category_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category totals, counts, directions and main activity per account holder."""
+    return T.category_summary(enriched(spark, base_dir), by=["account_id"])
+
+
+ACCOUNT_FINANCIAL_OVERVIEW_SQL = _trends_sql(
+    "SELECT account_id, inc AS total_income, exp AS total_expense, inc - exp AS net_balance, "
+    "ni AS income_categories_count, ne AS expense_categories_count, "
+    "CASE WHEN inc > 0 THEN (inc - exp) / inc * 100 ELSE 0.0 END AS savings_rate, "
+    "CASE WHEN exp > 0 THEN inc / exp ELSE 0.0 END AS income_vs_expense_ratio, "
+    "CASE WHEN inc > exp THEN 'positive' WHEN inc < exp THEN 'negative' ELSE 'balanced' END AS overall_financial_health "
+    "FROM (SELECT account_id, coalesce(sum(total_received), 0.0) AS inc, coalesce(sum(total_spent), 0.0) AS exp, "
+    "count(*) FILTER (WHERE in_income) AS ni, count(*) FILTER (WHERE in_expense) AS ne FROM flags GROUP BY account_id)",
+    ("account_id",),
+)
+ACCOUNT_CATEGORY_SUMMARY_SQL = _trends_sql(
+    "SELECT account_id, transaction_category, total_spent AS total_expense_amount, total_received AS total_income_amount, "
+    "total_received - total_spent AS net_amount, CASE WHEN total_received - total_spent > 0 THEN 'income_generating' "
+    "WHEN total_received - total_spent < 0 THEN 'expense_category' ELSE 'balanced' END AS category_type, "
+    "e AS expense_transaction_count, i AS income_transaction_count, e + i AS total_transaction_count, "
+    "e > 0 AS has_expense, i > 0 AS has_income, expense_trend_direction, income_trend_direction, "
+    "CASE WHEN i > e THEN 'income' WHEN e > 0 THEN 'expense' ELSE 'inactive' END AS primary_activity "
+    "FROM (SELECT f.*, CASE WHEN f.transaction_category = 'PERSONAL' THEN 0 ELSE "
+    "(SELECT sum(nd) FROM grid g WHERE g.account_id = f.account_id AND g.transaction_category = f.transaction_category) END AS e, "
+    "CASE WHEN f.transaction_category = 'PERSONAL' THEN 0 ELSE "
+    "(SELECT sum(nc) FROM grid g WHERE g.account_id = f.account_id AND g.transaction_category = f.transaction_category) END AS i "
+    "FROM flags f)",
+    ("account_id",),
+)
