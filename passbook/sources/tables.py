@@ -38,7 +38,11 @@ def spread(df: DataFrame) -> DataFrame:
     table in one file with one row group) would otherwise run every
     narrow step in a handful of tasks.  Large inputs already have many
     splits and pass through unchanged, without a shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the input as it is
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
