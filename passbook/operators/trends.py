@@ -231,6 +231,8 @@ def net_trends_from(wide: DataFrame, recs: DataFrame, by: Sequence[str] = ()) ->
             F.when(F.col("_in_income"), F.col("credit_amount")).otherwise(zero)
             - F.when(F.col("_in_expense"), F.col("debit_amount")).otherwise(zero)
         ).alias("_net"),
+        "total_received",
+        "total_spent",
     )
     agg = monthly.groupBy(*by, CAT).agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col(MONTH), F.col("_net").cast("double"))))).alias(
@@ -239,15 +241,19 @@ def net_trends_from(wide: DataFrame, recs: DataFrame, by: Sequence[str] = ()) ->
         F.sum("_net").alias("_total"),
         F.count(F.lit(1)).alias("_months"),
         F.stddev_samp(F.col("_net").cast("double")).alias("_std"),
+        F.first("total_received").alias("_received"),
+        F.first("total_spent").alias("_spent"),
     )
+    # The total is the trends' income total minus their expense total.
+    total = F.col("_received") - F.col("_spent")
     return agg.select(
         *by,
         CAT,
         "monthly_net",
-        F.col("_total").cast("double").alias("total_net"),
+        total.alias("total_net"),
         (F.col("_total").cast("double") / F.col("_months")).alias("average_monthly_net"),
         F.when(F.col("_months") > 1, F.col("_std")).otherwise(F.lit(0.0)).alias("net_volatility"),
-        net_type(F.col("_total")).alias("net_category_type"),
+        net_type(total).alias("net_category_type"),
     )
 
 

@@ -93,10 +93,12 @@ def ingest_statements(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Files seen, processed and failed, transactions and rejected rows."""
+    """Files seen, processed (a layout and a header row) and failed,
+    transactions and rejected rows."""
     blank_free, parsed, cfg = _parsed(spark, base_dir)
     total = _rows(spark, base_dir).agg(F.count_distinct("document_id").alias("total_files"))
-    processed = parsed.agg(F.count_distinct("document_id").alias("processed_files"))
+    found = I.headers(I.detect_column_maps(blank_free, cfg))
+    processed = found.agg(F.count(F.lit(1)).alias("processed_files"))
     txns = parsed.agg(
         F.count_if(F.col("reason").isNull()).alias("total_transactions"),
         F.count_if(F.col("reason").isNotNull()).alias("_bad"),

@@ -163,12 +163,12 @@ ACCOUNT_EXPENSE_TRENDS_SQL = _trends_sql(
 NET_TRENDS_SQL = _trends_sql(
     "SELECT transaction_category, "
     "map_from_entries(list(struct_pack(k := month_year, v := CAST(net AS DOUBLE)) ORDER BY month_year)) AS monthly_net, "
-    "CAST(sum(net) AS DOUBLE) AS total_net, CAST(sum(net) AS DOUBLE) / count(*) AS average_monthly_net, "
+    "any_value(tr) - any_value(ts) AS total_net, CAST(sum(net) AS DOUBLE) / count(*) AS average_monthly_net, "
     "CASE WHEN count(*) > 1 THEN stddev_samp(CAST(net AS DOUBLE)) ELSE 0.0 END AS net_volatility, "
-    "CASE WHEN sum(net) > 0 THEN 'income_generating' WHEN sum(net) < 0 THEN 'expense_category' ELSE 'balanced' END "
-    "AS net_category_type FROM (SELECT g.transaction_category, g.month_year, "
-    "CASE WHEN f.in_income THEN g.credit_amount ELSE 0 END - CASE WHEN f.in_expense THEN g.debit_amount ELSE 0 END AS net "
-    "FROM grid g JOIN flags f USING (transaction_category)) GROUP BY 1"
+    "CASE WHEN any_value(tr) - any_value(ts) > 0 THEN 'income_generating' WHEN any_value(tr) - any_value(ts) < 0 "
+    "THEN 'expense_category' ELSE 'balanced' END AS net_category_type FROM (SELECT g.transaction_category, g.month_year, "
+    "CASE WHEN f.in_income THEN g.credit_amount ELSE 0 END - CASE WHEN f.in_expense THEN g.debit_amount ELSE 0 END AS net, "
+    "f.total_received AS tr, f.total_spent AS ts FROM grid g JOIN flags f USING (transaction_category)) GROUP BY 1"
 )
 CATEGORY_SUMMARY_SQL = _trends_sql(
     "SELECT transaction_category, total_spent AS total_expense_amount, total_received AS total_income_amount, "

@@ -137,3 +137,17 @@ def test_unnest_walks_in_reading_order(spark):
         (1, 1, 0, ["b", None]),
         (2, 3, 0, ["c"]),
     ]
+
+
+def test_header_without_rows_counts_as_processed(spark, test_settings):
+    # Made-up documents: one with rows, one ending at its header, one of an unknown bank.
+    rows = [("axis_a", 0, 0, 0, HEADER), ("axis_a", 0, 0, 1, ["07/04/2025", "SALARY", "", "5", "5"]),
+            ("axis_b", 0, 0, 0, ["title"]), ("axis_b", 0, 0, 1, HEADER),
+            ("other_c", 0, 0, 0, HEADER)]
+    raw = spark.createDataFrame(rows, "document_id string, page_no int, table_no int, row_no bigint, cells array<string>")
+    blank_free = I.drop_blank_rows(raw)
+    found = {r.document_id for r in I.headers(I.detect_column_maps(blank_free, test_settings)).collect()}
+    assert found == {"axis_a", "axis_b"}
+    txns, rejected = _run(spark, test_settings, raw)
+    assert [r.document_id for r in txns.collect()] == ["axis_a"]
+    assert {(r.document_id, r.reason) for r in rejected.collect()} == {("other_c", "no_layout")}
