@@ -130,3 +130,143 @@ SELECT document_id, bank_name, upper(split_part(bank_name, ' ', 1)) AS bank_key,
   upper(split_part(bank_name, ' ', 1)) IN (SELECT bank_key FROM bank_layouts WHERE section = 'header') AS has_layout
 FROM named
 """
+
+
+_WS = r"[\s\p{Z}\x{85}\x{1c}-\x{1f}]"
+
+
+def _strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _normalize_sql(x: str) -> str:
+    s = _strip_sql(f"lower({x})")
+    s = f"regexp_replace({s}, '\\(cid:[0-9]+\\)', ' ', 'g')"
+    s = f"regexp_replace({s}, '{_WS}+', ' ', 'g')"
+    s = f"regexp_replace({s}, '[^a-z0-9 ]', '', 'g')"
+    return f"CASE WHEN {x} IS NULL OR {x} = '' THEN '' ELSE {_strip_sql(s)} END"
+
+
+def _amount_sql(cell: str) -> str:
+    text = f"replace({_strip_sql(cell)}, ',', '')"
+    return (
+        f"CASE WHEN {cell} IS NULL OR {cell} = '' THEN CAST(0 AS DECIMAL(18,2)) "
+        f"WHEN regexp_full_match({text}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+        f"THEN TRY_CAST(round(CAST({text} AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) END"
+    )
+
+
+def _date_sql(cell: str) -> str:
+    """First DATE_FORMAT (in list order) that matches the stripped cell and
+    gives a real date; %d and %m take one or two digits, %Y four."""
+    fmt_re = (
+        "'^' || replace(replace(replace(k.keyword, '%d', '([0-9]{1,2})'), '%m', '([0-9]{1,2})'), '%Y', '([0-9]{4})') || '$'"
+    )
+    grp = "list_position(list_sort([strpos(k.keyword, '%d'), strpos(k.keyword, '%m'), strpos(k.keyword, '%Y')]), strpos(k.keyword, '{d}'))"
+    s = _strip_sql(cell)
+    groups = f"[regexp_extract({s}, {fmt_re}, 1), regexp_extract({s}, {fmt_re}, 2), regexp_extract({s}, {fmt_re}, 3)]"
+
+    def part(d: str) -> str:
+        return f"{groups}[{grp.format(d=d)}]"
+
+    iso = f"{part('%Y')} || '-' || {part('%m')} || '-' || {part('%d')}"
+    return (
+        f"(SELECT CAST(try_strptime({iso}, '%Y-%m-%d') AS DATE) FROM keyword_list k "
+        f"WHERE k.setting = 'DATE_FORMAT' AND regexp_full_match({s}, {fmt_re}) "
+        f"AND try_strptime({iso}, '%Y-%m-%d') IS NOT NULL ORDER BY k.position LIMIT 1)"
+    )
+
+
+def _cell_sql(field: str) -> str:
+    return f"cells[column_map['{field}'] + 1]"
+
+
+def _has_sql(field: str) -> str:
+    return f"(column_map['{field}'] < len(cells))"
+
+
+#: The ingest as CTEs: blank-free rows, banks, column maps, headers, aligned
+#: and parsed rows with their reject reason.
+INGEST_CTES = f"""
+keyword_list AS ({KEYWORD_RULES_SQL}),
+blank_free AS ({DROP_BLANK_ROWS_SQL}),
+banks AS (
+  SELECT document_id, bank_name, upper(split_part(bank_name, ' ', 1)) AS bank_key,
+    upper(split_part(bank_name, ' ', 1)) IN (SELECT bank_key FROM bank_layouts WHERE section = 'header') AS has_layout
+  FROM (SELECT d.document_id, coalesce((SELECT k.keyword || ' BANK' FROM keyword_list k
+      WHERE k.setting = 'MY_BANKS' AND contains(upper(split_part(d.document_id, '_', 1)), k.keyword)
+      ORDER BY k.position DESC LIMIT 1), 'UnknownBank') AS bank_name
+    FROM (SELECT DISTINCT document_id FROM blank_free) d)),
+layouts AS (SELECT DISTINCT bank_key, field, lower(alias) AS alias_lower FROM bank_layouts WHERE section = 'header'),
+cell_hits AS (
+  SELECT b.document_id, b.row_no, l.field, max(c.pos) AS pos
+  FROM (SELECT document_id, row_no, unnest(cells) AS cell, unnest(range(len(cells))) AS pos FROM blank_free) c
+  JOIN blank_free b USING (document_id, row_no)
+  JOIN banks k ON k.document_id = b.document_id AND k.has_layout
+  JOIN layouts l ON l.bank_key = k.bank_key AND l.alias_lower = {_normalize_sql('c.cell')}
+  WHERE c.cell IS NOT NULL AND c.cell <> ''
+  GROUP BY ALL),
+maps AS (
+  SELECT document_id, row_no, map_from_entries(list(struct_pack(k := field, v := CAST(pos AS INTEGER)))) AS column_map,
+    bool_or(field = 'date') AND bool_or(field = 'description') AS is_header
+  FROM cell_hits GROUP BY ALL),
+headers AS (SELECT document_id, min(row_no) AS header_row_no, arg_min(column_map, row_no) AS column_map FROM maps WHERE is_header GROUP BY 1),
+aligned AS (
+  SELECT b.document_id, b.row_no, h.header_row_no, h.column_map, b.cells
+  FROM blank_free b JOIN headers h ON b.document_id = h.document_id AND b.row_no > h.header_row_no),
+parsed AS (
+  SELECT a.*, {_cell_sql('date')} AS date_cell, {_date_sql(_cell_sql('date'))} AS date,
+    CASE WHEN len(cells) <= 2 THEN '' ELSE replace({_strip_sql(_cell_sql('description'))}, chr(10), ' ') END AS description,
+    CASE WHEN column_map['debit'] IS NOT NULL AND {_has_sql('debit')} THEN {_amount_sql(_cell_sql('debit'))} END AS debit,
+    CASE WHEN column_map['credit'] IS NOT NULL AND {_has_sql('credit')} THEN {_amount_sql(_cell_sql('credit'))} END AS credit,
+    CASE WHEN column_map['balance'] IS NOT NULL AND {_has_sql('balance')} THEN {_amount_sql(_cell_sql('balance'))} END AS balance
+  FROM aligned a),
+judged AS (
+  SELECT *, CASE
+    WHEN NOT {_has_sql('date')} THEN 'short_row'
+    WHEN date IS NULL THEN 'bad_date'
+    WHEN len(cells) > 2 AND NOT {_has_sql('description')} THEN 'short_row'
+    WHEN description IS NULL THEN 'bad_description'
+    WHEN column_map['debit'] IS NULL THEN 'missing_amount_column' WHEN NOT {_has_sql('debit')} THEN 'short_row'
+    WHEN debit IS NULL THEN 'bad_amount'
+    WHEN column_map['credit'] IS NULL THEN 'missing_amount_column' WHEN NOT {_has_sql('credit')} THEN 'short_row'
+    WHEN credit IS NULL THEN 'bad_amount'
+    WHEN column_map['balance'] IS NULL THEN 'missing_amount_column' WHEN NOT {_has_sql('balance')} THEN 'short_row'
+    WHEN balance IS NULL THEN 'bad_amount'
+    WHEN NOT (description <> '' AND (contains(upper(description), '/UPI') OR starts_with(upper(description), 'UPI/')))
+      AND NOT ((contains(upper(description), 'NEFT') OR contains(upper(description), 'IMPS') OR contains(upper(description), 'RTGS'))
+        AND contains(upper(description), '/'))
+      AND contains(upper(description), 'ATM-')
+      AND len(string_split(upper(description), '/')) <
+        CASE WHEN contains(string_split(upper(description), '/')[1], 'AXIS') THEN 5 ELSE 3 END THEN 'short_atm'
+    END AS reason
+  FROM parsed)"""
+
+
+def _ingest_sql(select: str) -> str:
+    return f"WITH {INGEST_CTES} {select}"
+
+
+DETECT_COLUMN_MAPS_SQL = _ingest_sql("SELECT document_id, row_no, column_map, is_header FROM maps")
+ALIGN_STATEMENT_ROWS_SQL = _ingest_sql("SELECT document_id, row_no, header_row_no, column_map, cells FROM aligned")
+PARSE_DATES_SQL = _ingest_sql("SELECT document_id, row_no, date_cell, date FROM parsed")
+CLEAN_DESCRIPTIONS_SQL = _ingest_sql("SELECT document_id, row_no, description FROM parsed")
+PARSE_AMOUNTS_SQL = _ingest_sql(
+    "SELECT document_id, row_no, debit, credit, balance, CASE WHEN debit IS NULL THEN 'debit' "
+    "WHEN credit IS NULL THEN 'credit' WHEN balance IS NULL THEN 'balance' END AS amount_error FROM parsed"
+)
+REJECTED_ROWS_SQL = _ingest_sql(
+    "SELECT document_id, row_no, cells, reason FROM judged WHERE reason IS NOT NULL "
+    "UNION ALL SELECT b.document_id, b.row_no, b.cells, CASE WHEN k.has_layout THEN 'no_header' ELSE 'no_layout' END "
+    "FROM blank_free b JOIN banks k USING (document_id) "
+    "WHERE NOT k.has_layout OR b.document_id NOT IN (SELECT document_id FROM headers)"
+)
+INGEST_STATS_SQL = _ingest_sql(
+    "SELECT t.n AS total_files, p.n AS processed_files, t.n - p.n AS failed_files, x.good AS total_transactions, "
+    "x.bad + u.n AS rejected_rows FROM (SELECT count(DISTINCT document_id) AS n FROM statement_rows) t, "
+    "(SELECT count(*) AS n FROM headers) p, "
+    "(SELECT count(*) FILTER (WHERE reason IS NULL) AS good, count(*) FILTER (WHERE reason IS NOT NULL) AS bad FROM judged) x, "
+    "(SELECT count(*) AS n FROM blank_free b JOIN banks k USING (document_id) "
+    "WHERE NOT k.has_layout OR b.document_id NOT IN (SELECT document_id FROM headers)) u"
+)
+NORMALIZE_HEADERS_SQL = f"SELECT DISTINCT cell, {_normalize_sql('cell')} AS normalized FROM (SELECT unnest(cells) AS cell FROM statement_rows)"
