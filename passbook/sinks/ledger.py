@@ -36,8 +36,9 @@ def merge_into_ledger(spark: SparkSession, incoming: DataFrame, table: str, buck
         upsert(new.limit(0), new).write.partitionBy(BUCKET).parquet(table)
         return
     checkpoint_root(spark)
-    touched = new.select(BUCKET).distinct()
-    stored = spark.read.parquet(table).join(touched, BUCKET, "left_semi")
+    # At most ``buckets`` values: read back only those partitions of the table.
+    touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
+    stored = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
     merged = upsert(stored.select(*new.columns), new).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
