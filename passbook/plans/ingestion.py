@@ -270,3 +270,12 @@ INGEST_STATS_SQL = _ingest_sql(
     "WHERE NOT k.has_layout OR b.document_id NOT IN (SELECT document_id FROM headers)) u"
 )
 NORMALIZE_HEADERS_SQL = f"SELECT DISTINCT cell, {_normalize_sql('cell')} AS normalized FROM (SELECT unnest(cells) AS cell FROM statement_rows)"
+
+
+def ingested_category_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category totals, counts, directions and main activity of the
+    transactions parsed from the extracted statement rows: ingest and
+    report in one plan."""
+    from passbook.operators.trends import category_summary
+
+    return category_summary(ingest_statements(spark, base_dir))
