@@ -27,6 +27,7 @@ def test_list_statement_files_matches_scan(spark):
 
 
 def test_read_layouts_json(spark):
+    # A layout document made up for the test.
     doc = {
         "AXIS": {"header": {"date": ["Date", "Txn Date"], "debit": ["Withdrawals"]}, "date_formats": ["%d/%m/%Y"]},
         "kotak": {"header": {"description": ["Narration"]}},
@@ -49,6 +50,7 @@ def test_write_transactions_appends_to_dev_table(spark):
     assert effective_table_name("transactions", "prod") == "transactions"
     assert effective_table_name("transactions", None) == "transactions"
     root = tempfile.mkdtemp(prefix="passbook-txns-")
+    # Ledger lines made up for the test.
     df = spark.createDataFrame([("d", 1, "2025-04"), ("d", 2, "2025-05")], "document_id string, row_no int, month_year string")
     path = write_transactions(df, root, "transactions", " DEV")
     write_transactions(df, root, "transactions", "dev")

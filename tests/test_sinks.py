@@ -15,6 +15,7 @@ def test_write_files_never_overwrites(spark):
     os.makedirs(f"{root}/mbx")
     with open(f"{root}/mbx/old.pdf", "wb") as f:
         f.write(b"kept")
+    # File names and contents made up for the test.
     df = spark.createDataFrame(
         [("mbx", "old.pdf", b"new"), ("mbx", "fresh.pdf", b"%PDF made-up"), ("other", "x.pdf", b"x")],
         "mailbox string, file_name string, content binary",

@@ -37,12 +37,14 @@ def test_title_case_rule(spark, values):
 
 
 def test_title_case_examples(spark):
+    # Names made up for the test.
     assert _apply(spark, title_case, ["D'SOUZA", "CAFÉ LUMIÈRE", "o'brien-smith", "", "3RD"]) == [
         "D'Souza", "Café Lumière", "O'Brien-Smith", "", "3Rd"
     ]
 
 
 def test_normalize_header(spark):
+    # Header cells made up for the test.
     values = ["Txn(cid:9)Date", "Transaction\nDetails", "Balance*", "  Withdrawal (Dr) ", None, "", "Café  Amt."]
     assert _apply(spark, normalize_header, values) == [
         "txn date", "transaction details", "balance", "withdrawal dr", "", "", "caf amt"
