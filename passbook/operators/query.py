@@ -41,6 +41,20 @@ def find_transactions(
     return out
 
 
+def within_dates(txns: DataFrame, start: str | dt.date | None, end: str | dt.date | None) -> DataFrame:
+    """Rows dated ``start`` to ``end`` inclusive.  When the table carries a
+    ``month_year`` column (a ledger stored partitioned by month) the same
+    bound is added on it, so whole month folders are skipped at planning
+    time; the date bound itself reaches the Parquet scan."""
+    out = find_transactions(txns, start=start, end=end)
+    if "month_year" in txns.columns:
+        if start is not None:
+            out = out.where(F.col("month_year") >= F.lit(_as_date(start).strftime("%Y-%m")))
+        if end is not None:
+            out = out.where(F.col("month_year") <= F.lit(_as_date(end).strftime("%Y-%m")))
+    return out
+
+
 def equals_ignore_case(c: Column, value: str) -> Column:
     """Text equality without regard to letter case; accents and every other
     character must match as written (no Unicode normalisation)."""

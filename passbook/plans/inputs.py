@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from passbook.config import Settings
 from passbook.session import checkpoint_root
 from passbook.operators.enrich import enrich_transactions
+from passbook.operators.query import within_dates
 from passbook.sources.tables import read_table, spread
 
 
@@ -19,9 +20,14 @@ def settings(spark: SparkSession, base_dir: str, with_layouts: bool = False) ->
     return Settings.load(spark, base_dir, with_layouts=with_layouts)
 
 
-def enriched(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every stored record (repeated loads included) with its enrichment."""
-    return enrich_transactions(spread(posted(spark, base_dir)), settings(spark, base_dir))
+def enriched(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+    """Every stored record (repeated loads included) with its enrichment;
+    with ``start``/``end``, only records dated in that inclusive range,
+    selected before enrichment so the bounds reach the scan."""
+    raw = posted(spark, base_dir)
+    if start is not None or end is not None:
+        raw = within_dates(raw, start, end)
+    return enrich_transactions(spread(raw), settings(spark, base_dir))
 
 
 def materialize(df: DataFrame, columns: list[str]) -> DataFrame:

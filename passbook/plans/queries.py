@@ -15,9 +15,7 @@ from passbook.plans.inputs import enriched, posted
 def find_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """GROCERY records of January to June 2025 with a debit over 500."""
     found = Q.find_transactions(
-        enriched(spark, base_dir),
-        start="2025-01-01",
-        end="2025-06-30",
+        enriched(spark, base_dir, "2025-01-01", "2025-06-30"),
         equals={"transaction_category": "GROCERY"},
         where=F.col("debit") > 500,
     )
@@ -42,9 +40,7 @@ def category_spend_in_month(
     first = dt.date.fromisoformat(month + "-01")
     nxt = dt.date(first.year + (first.month == 12), first.month % 12 + 1, 1)
     rows = Q.find_transactions(
-        enriched(spark, base_dir),
-        start=first,
-        end=nxt - dt.timedelta(days=1),
+        enriched(spark, base_dir, first, nxt - dt.timedelta(days=1)),
         equals={"transaction_category": category},
     )
     agg = rows.agg(F.sum("debit").alias("_sum"), F.count(F.lit(1)).alias("transaction_count"))

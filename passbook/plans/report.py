@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from passbook.operators import merchants as M
 from passbook.operators.combine import side_by_side
-from passbook.operators import query as Q
 from passbook.operators import summary as S
 from passbook.operators import trends as T
 from passbook.plans.inputs import enriched
@@ -137,6 +136,6 @@ def spending_report(
     ]
     # Every section reads the same filtered, enriched rows: write them once
     # to the shared checkpoint folder instead of re-deriving them per section.
-    txns = Q.find_transactions(enriched(spark, base_dir), start=start, end=end).select(*needed).checkpoint(eager=True)
+    txns = enriched(spark, base_dir, start, end).select(*needed).checkpoint(eager=True)
     aid = analysis_id or dt.datetime.now().strftime("%Y%m%d_%H%M%S")
     return spending_report_of(txns, aid)

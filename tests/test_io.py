@@ -82,3 +82,20 @@ def test_save_statement_mails_and_renames(spark, sf0001):
     plan = spark.read.parquet(f"{renamed}/_rename_audit")
     assert len(written) == plan.where("kept").count()
     assert all(r.written for r in written)
+
+
+def test_date_bounds_prune_month_partitions(spark):
+    from passbook.operators.query import within_dates
+
+    root = tempfile.mkdtemp(prefix="passbook-months-")
+    # Ledger lines made up for the test, three months.
+    df = spark.createDataFrame(
+        [("d", 1, "2025-01-15", "2025-01"), ("d", 2, "2025-02-10", "2025-02"), ("d", 3, "2025-03-01", "2025-03")],
+        "document_id string, row_no int, date string, month_year string",
+    ).withColumn("date", F.col("date").cast("date"))
+    path = write_transactions(df, root, "transactions")
+    bounded = within_dates(spark.read.parquet(path), "2025-02-01", "2025-02-28")
+    assert [r.row_no for r in bounded.collect()] == [2]
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = bounded._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month_year" in plan and "(month_year" in plan.split("PartitionFilters: [")[1].split("]")[0]
