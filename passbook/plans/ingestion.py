@@ -279,3 +279,16 @@ def ingested_category_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     from passbook.operators.trends import category_summary
 
     return category_summary(ingest_statements(spark, base_dir))
+
+UNNEST_STATEMENT_TABLES_SQL = """
+SELECT document_id, CAST(row_number() OVER (PARTITION BY document_id ORDER BY p, t, r) - 1 AS BIGINT) AS row_no,
+  CAST(p - 1 AS INTEGER) AS page_no, CAST(t - 1 AS INTEGER) AS table_no, cells
+FROM (
+  SELECT document_id, p, t, generate_subscripts(tbl, 1) AS r, unnest(tbl) AS cells
+  FROM (
+    SELECT document_id, p, generate_subscripts(page, 1) AS t, unnest(page) AS tbl
+    FROM (SELECT document_id, generate_subscripts(pages, 1) AS p, unnest(pages) AS page FROM statement_docs)
+    WHERE page IS NOT NULL)
+  WHERE tbl IS NOT NULL)
+WHERE cells IS NOT NULL
+"""
