@@ -267,3 +267,48 @@ CHEQUE_DETAILS_SQL = with_enriched(
     "WHERE NOT is_upi AND NOT ((contains(u, 'NEFT') OR contains(u, 'IMPS') OR contains(u, 'RTGS')) AND contains(u, '/')) "
     "AND NOT contains(u, 'ATM-') AND (contains(u, 'CHQ') OR contains(u, 'CHEQUE')))"
 )
+
+
+def _sql_details(**values: str) -> str:
+    from passbook.schema import DETAIL_FIELDS
+
+    return "struct_pack(" + ", ".join(f"{f} := {values.get(f, 'CAST(NULL AS VARCHAR)')}" for f in DETAIL_FIELDS) + ")"
+
+
+_TRANSFER = "(NOT is_upi AND (contains(u, 'NEFT') OR contains(u, 'IMPS') OR contains(u, 'RTGS')) AND contains(u, '/'))"
+_AXIS = "contains(p0, 'AXIS')"
+_ATM_VALID = f"(CASE WHEN {_AXIS} THEN len(p) >= 5 ELSE len(p) >= 3 END)"
+_CHQ_BANK = (
+    "coalesce(nullif(regexp_extract(u, 'CHQ\\s*\\d+\\s*([A-Z]+)', 1), ''), "
+    "nullif(regexp_extract(u, 'CHEQUE\\s*\\d+\\s*([A-Z]+)', 1), ''))"
+)
+
+ENRICH_TRANSACTIONS_SQL = with_enriched(
+    "SELECT record_id, account_id, document_id, row_no, bank_name, date, description, debit, credit, balance, loaded_at, "
+    "month_year, quarter, day_of_week, is_weekend, payment_method, transaction_category, is_debit, is_credit, "
+    "amount_range, is_recurring, CASE "
+    f"WHEN is_upi THEN {_sql_details(source='p0', sendTo='send_to', transaction_id='p2', recipient_name='upi_name', bank_name='upi_bank')} "
+    f"WHEN {_TRANSFER} THEN "
+    + _sql_details(
+        source="p0",
+        banking_type="CASE p1 WHEN 'MB' THEN 'Mobile Banking' WHEN 'IB' THEN 'Internet Banking' ELSE 'Other Transfer' END",
+        transaction_id="p2",
+        recipient_name=_sql_title(_sql_strip("p3")),
+        bank_name=_sql_title(_sql_strip("p4")),
+    )
+    + f" WHEN contains(u, 'ATM-') THEN CASE WHEN {_ATM_VALID} THEN "
+    + _sql_details(
+        source="'ATM'",
+        ATM_Name=f"CASE WHEN {_AXIS} THEN '' ELSE {_sql_strip('p1')} END",
+        Terminal_id=f"CASE WHEN {_AXIS} THEN {_sql_strip('p1')} ELSE '' END",
+        Reference_id=f"CASE WHEN {_AXIS} THEN {_sql_strip('p2')} ELSE '' END",
+        Location=f"CASE WHEN {_AXIS} THEN {_sql_strip('p4')} ELSE {_sql_strip('p2')} END",
+    )
+    + " END WHEN contains(u, 'CHQ') OR contains(u, 'CHEQUE') THEN "
+    + _sql_details(
+        source="'CHEQUE'",
+        bank=f"CASE WHEN {_CHQ_BANK} IS NULL THEN NULL ELSE upper(substring({_CHQ_BANK}, 1, 1)) || lower(substring({_CHQ_BANK}, 2)) END",
+        cheque_number="nullif(regexp_extract(u, 'CHQ\\s*(\\d+)', 1), '')",
+    )
+    + " END AS recipient_bank_details FROM enriched"
+)

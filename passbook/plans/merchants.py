@@ -153,3 +153,30 @@ TOP_MERCHANTS_PER_ACCOUNT_SQL = with_enriched(
     "CAST(row_number() OVER (PARTITION BY account_id ORDER BY sum(debit) DESC, merchant_name) AS INTEGER) AS rank "
     "FROM merchant_rows GROUP BY 1, 2) WHERE rank <= 3"
 )
+
+MERCHANT_PROFILES_SQL = _merchant_sql(
+    ", top AS (SELECT * FROM ranked WHERE rank <= 10), "
+    "months AS (SELECT DISTINCT month_year FROM merchant_rows), "
+    "grid AS (SELECT t.merchant_name, mo.month_year, coalesce((SELECT sum(debit) FROM merchant_rows x "
+    "WHERE x.merchant_name = t.merchant_name AND x.month_year = mo.month_year), 0) AS amount FROM top t, months mo), "
+    "spending AS (SELECT merchant_name, "
+    "map_from_entries(list(struct_pack(k := month_year, v := CAST(amount AS DOUBLE)) ORDER BY month_year)) AS monthly_spending, "
+    "first(month_year ORDER BY amount DESC, month_year) AS most_active_month, "
+    "first(month_year ORDER BY amount, month_year) AS least_active_month FROM grid GROUP BY 1), "
+    "cadence AS (SELECT merchant_name, min(date) AS first_transaction, max(date) AS last_transaction, "
+    "CASE WHEN count(*) > 1 THEN CAST(date_diff('day', min(date), max(date)) AS DOUBLE) / (count(*) - 1) ELSE 0.0 END AS d "
+    "FROM merchant_rows GROUP BY 1), "
+    "cats AS (SELECT merchant_name, list(transaction_category ORDER BY fk) AS categories_used FROM ("
+    "SELECT merchant_name, transaction_category, min((document_id, row_no, record_id)) AS fk FROM merchant_rows GROUP BY 1, 2) "
+    "GROUP BY 1), "
+    "methods AS (SELECT merchant_name, list(payment_method ORDER BY fk) AS payment_methods_used FROM ("
+    "SELECT merchant_name, payment_method, min((document_id, row_no, record_id)) AS fk FROM merchant_rows GROUP BY 1, 2) "
+    "GROUP BY 1) "
+    "SELECT t.merchant_name, t.total_spent, t.transaction_count, t.average_transaction, t.median_transaction, "
+    "1.0 / (t.transaction_volatility + 1) AS spending_consistency, s.monthly_spending, s.most_active_month, "
+    "s.least_active_month, c.d AS avg_days_between_visits, "
+    "CASE WHEN c.d < 14 THEN 'regular' WHEN c.d < 30 THEN 'occasional' ELSE 'rare' END AS visit_frequency, "
+    "c.first_transaction, c.last_transaction, k.categories_used, m.payment_methods_used "
+    "FROM top t JOIN spending s USING (merchant_name) JOIN cadence c USING (merchant_name) "
+    "JOIN cats k USING (merchant_name) JOIN methods m USING (merchant_name)"
+)
