@@ -195,11 +195,15 @@ def _sql_band() -> str:
     return f"CASE {whens} ELSE '{E.LARGEST_BAND}' END"
 
 
-#: The stored ledger with enrichment columns, and the UPI payee type and name.
-ENRICHED_SQL = f"""
+def enriched_sql(source: str) -> str:
+    """Rows of ``source`` with enrichment columns, and the UPI payee type and name."""
+    return _ENRICHED_TEMPLATE.replace("__SOURCE__", source)
+
+
+_ENRICHED_TEMPLATE = f"""
 WITH keyword_list AS ({KEYWORD_RULES_SQL}),
 narrated AS (
-  SELECT t.*, upper(description) AS u, string_split(upper(description), '/') AS p FROM posted_txns t
+  SELECT t.*, upper(description) AS u, string_split(upper(description), '/') AS p FROM __SOURCE__ t
 ),
 pieces AS (
   SELECT n.*, coalesce(p[1], '') AS p0, coalesce(p[2], '') AS p1, coalesce(p[3], '') AS p2,
@@ -226,6 +230,9 @@ SELECT *,
 FROM pieces
 """
 
+#: The stored ledger with enrichment columns, and the UPI payee type and name.
+ENRICHED_SQL = enriched_sql("posted_txns")
+
 
 def with_enriched(select: str) -> str:
     """A statement over the enriched ledger, available as ``enriched``."""
@@ -283,10 +290,9 @@ _CHQ_BANK = (
     "nullif(regexp_extract(u, 'CHEQUE\\s*\\d+\\s*([A-Z]+)', 1), ''))"
 )
 
-ENRICH_TRANSACTIONS_SQL = with_enriched(
-    "SELECT record_id, account_id, document_id, row_no, bank_name, date, description, debit, credit, balance, loaded_at, "
-    "month_year, quarter, day_of_week, is_weekend, payment_method, transaction_category, is_debit, is_credit, "
-    "amount_range, is_recurring, CASE "
+#: The counterparty details of an enriched row, the first shape that applies.
+DETAILS_SQL = (
+    "CASE "
     f"WHEN is_upi THEN {_sql_details(source='p0', sendTo='send_to', transaction_id='p2', recipient_name='upi_name', bank_name='upi_bank')} "
     f"WHEN {_TRANSFER} THEN "
     + _sql_details(
@@ -310,5 +316,11 @@ ENRICH_TRANSACTIONS_SQL = with_enriched(
         bank=f"CASE WHEN {_CHQ_BANK} IS NULL THEN NULL ELSE upper(substring({_CHQ_BANK}, 1, 1)) || lower(substring({_CHQ_BANK}, 2)) END",
         cheque_number="nullif(regexp_extract(u, 'CHQ\\s*(\\d+)', 1), '')",
     )
-    + " END AS recipient_bank_details FROM enriched"
+    + " END"
+)
+
+ENRICH_TRANSACTIONS_SQL = with_enriched(
+    "SELECT record_id, account_id, document_id, row_no, bank_name, date, description, debit, credit, balance, loaded_at, "
+    "month_year, quarter, day_of_week, is_weekend, payment_method, transaction_category, is_debit, is_credit, "
+    f"amount_range, is_recurring, {DETAILS_SQL} AS recipient_bank_details FROM enriched"
 )

@@ -10,7 +10,7 @@ from passbook.config import Settings
 from passbook.functions.text import normalize_header
 from passbook.operators import ingest as I
 from passbook.operators.combine import side_by_side
-from passbook.plans.enrichment import KEYWORD_RULES_SQL
+from passbook.plans.enrichment import DETAILS_SQL, KEYWORD_RULES_SQL, enriched_sql
 from passbook.sources.statements import unnest_statement_tables as unnest
 from passbook.sources.tables import read_table
 
@@ -292,3 +292,17 @@ FROM (
   WHERE tbl IS NOT NULL)
 WHERE cells IS NOT NULL
 """
+
+
+#: The parsed transactions of the ingest, enriched, as the CTE ``enriched``.
+_INGESTED = (
+    ", txn_rows AS (SELECT k.bank_name, j.document_id, j.row_no, j.date, j.description, j.debit, j.credit, j.balance "
+    "FROM judged j JOIN banks k USING (document_id) WHERE j.reason IS NULL), "
+    f"enriched AS ({enriched_sql('txn_rows')})"
+)
+
+INGEST_STATEMENTS_SQL = _ingest_sql(
+    _INGESTED + " SELECT bank_name, document_id, row_no, date, month_year, quarter, day_of_week, is_weekend, description, "
+    "debit, credit, balance, payment_method, transaction_category, is_debit, is_credit, amount_range, is_recurring, "
+    f"{DETAILS_SQL} AS recipient_bank_details FROM enriched"
+)

@@ -231,3 +231,12 @@ ACCOUNT_CATEGORY_SUMMARY_SQL = _trends_sql(
     "FROM flags f)",
     ("account_id",),
 )
+
+
+def _ingested_trends_sql(select: str) -> str:
+    from passbook.plans.ingestion import _INGESTED, INGEST_CTES
+
+    return f"WITH {INGEST_CTES}{_INGESTED}{_trend_ctes()} {select}"
+
+
+INGESTED_CATEGORY_SUMMARY_SQL = _ingested_trends_sql(CATEGORY_SUMMARY_SQL.split(_trend_ctes(), 1)[1])
