@@ -66,61 +66,78 @@ def ranked_merchant_stats(mtx: DataFrame) -> DataFrame:
     return global_rank(merchant_stats(mtx), merchant_order(), "rank")
 
 
-def top_merchants(stats: DataFrame, k: int = 10) -> DataFrame:
-    """The k merchants with the largest rounded totals (ties by name)."""
-    top = stats.orderBy(*merchant_order()).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*merchant_order())).cast("int"))
-
-
-def top_names(stats: DataFrame, k: int = 10) -> list[str]:
-    """The names of the top k merchants: a top-k of at most k rows."""
-    return [r[NAME] for r in top_merchants(stats, k).select(NAME).collect()]
-
-
-def profile_cells(mtx: DataFrame, names: list[str]) -> DataFrame:
-    """One pass over the merchant records: per (top merchant, month,
+def top_merchants(stats: DataFrame, k: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """The k merchants with the largest rounded totals (ties by name), per
+    group of ``by``.  Globally a distributed top-k; per group a ranking
+    window that keeps k rows per group and partition before the shuffle."""
+    if not by:
+        top = stats.orderBy(*merchant_order()).limit(k)
+        return top.withColumn("rank", F.row_number().over(Window.orderBy(*merchant_order())).cast("int"))
+    w = Window.partitionBy(*by).orderBy(*merchant_order())
+    return stats.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+
+
+def profile_cells(mtx: DataFrame, top: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One pass over the merchant records: per (group, top merchant, month,
     category, method) the debit sum, count, first and last date and first
     appearance; rows of other merchants collapse to a null merchant per
     month, which keeps the set of months with any merchant record.  The
-    result is small (k merchants x months x categories x methods) and is
-    checkpointed so every profile section reads it instead of the ledger."""
-    top = F.when(F.col(NAME).isin(names), F.col(NAME)) if names else F.lit(None).cast("string")
-    keep = F.col(NAME).isin(names) if names else F.lit(False)
-    cells = mtx.groupBy(
-        top.alias(NAME),
-        MONTH,
-        F.when(keep, F.col("transaction_category")).alias("transaction_category"),
-        F.when(keep, F.col("payment_method")).alias("payment_method"),
-    ).agg(
-        F.sum("debit").alias("_debit"),
-        F.count(F.lit(1)).alias("_n"),
-        F.min("date").alias("_first"),
-        F.max("date").alias("_last"),
-        F.min(F.struct("document_id", "row_no", "record_id")).alias("_seen"),
+    result is small (top merchants x months x categories x methods) and is
+    checkpointed so every profile section reads it instead of the ledger.
+    The top list is joined by key; globally it has at most k rows and is
+    broadcast."""
+    marks = top.select(*by, NAME, F.lit(True).alias("_top"))
+    if not by:
+        marks = F.broadcast(marks)
+    keep = F.coalesce(F.col("_top"), F.lit(False))
+    cells = (
+        mtx.join(marks, [*by, NAME], "left")
+        .groupBy(
+            *by,
+            F.when(keep, F.col(NAME)).alias(NAME),
+            MONTH,
+            F.when(keep, F.col("transaction_category")).alias("transaction_category"),
+            F.when(keep, F.col("payment_method")).alias("payment_method"),
+        )
+        .agg(
+            F.sum("debit").alias("_debit"),
+            F.count(F.lit(1)).alias("_n"),
+            F.min("date").alias("_first"),
+            F.max("date").alias("_last"),
+            F.min(F.struct("document_id", "row_no", "record_id")).alias("_seen"),
+        )
     )
     checkpoint_root(mtx.sparkSession)
     return cells.checkpoint(eager=True)
 
 
-def monthly_from_cells(cells: DataFrame) -> DataFrame:
-    """Monthly debit per top merchant over every month with any merchant
-    record, zero-filled, with most and least active months (earliest on
-    ties)."""
-    axes = cells.agg(F.collect_set(NAME).alias("_names"), F.collect_set(MONTH).alias("_months"))
-    per = cells.where(F.col(NAME).isNotNull()).groupBy(NAME, MONTH).agg(F.sum("_debit").cast("decimal(28,2)").alias("_amount"))
-    grid = axes.select(F.explode("_names").alias(NAME), "_months").select(NAME, F.explode("_months").alias(MONTH))
-    filled = grid.join(per, [NAME, MONTH], "left").withColumn(
+def monthly_from_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Monthly debit per top merchant over every month of its group with any
+    merchant record, zero-filled, with most and least active months
+    (earliest on ties)."""
+    axes = cells.groupBy(*by).agg(F.collect_set(NAME).alias("_names"), F.collect_set(MONTH).alias("_months"))
+    per = (
+        cells.where(F.col(NAME).isNotNull())
+        .groupBy(*by, NAME, MONTH)
+        .agg(F.sum("_debit").cast("decimal(28,2)").alias("_amount"))
+    )
+    grid = axes.select(*by, F.explode("_names").alias(NAME), "_months").select(
+        *by, NAME, F.explode("_months").alias(MONTH)
+    )
+    filled = grid.join(per, [*by, NAME, MONTH], "left").withColumn(
         "amount", F.coalesce("_amount", F.lit(0).cast("decimal(28,2)"))
     )
-    extremes = filled.groupBy(NAME).agg(
+    extremes = filled.groupBy(*by, NAME).agg(
         F.min(F.struct((-F.col("amount")).alias("a"), F.col(MONTH).alias("m")))["m"].alias("most_active_month"),
         F.min(F.struct(F.col("amount").alias("a"), F.col(MONTH).alias("m")))["m"].alias("least_active_month"),
     )
-    return filled.join(extremes, NAME).select(NAME, MONTH, "amount", "most_active_month", "least_active_month")
+    return filled.join(extremes, [*by, NAME]).select(
+        *by, NAME, MONTH, "amount", "most_active_month", "least_active_month"
+    )
 
 
-def merchant_monthly_spending(mtx: DataFrame, stats: DataFrame, k: int = 10) -> DataFrame:
-    return monthly_from_cells(profile_cells(mtx, top_names(stats, k)))
+def merchant_monthly_spending(mtx: DataFrame, stats: DataFrame, k: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    return monthly_from_cells(profile_cells(mtx, top_merchants(stats, k, by), by), by)
 
 
 def frequency_label(days):
@@ -131,12 +148,12 @@ def frequency_label(days):
     )
 
 
-def cadence_from_cells(cells: DataFrame) -> DataFrame:
+def cadence_from_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """First and last date and the mean gap between consecutive records.
     The gaps telescope, so the mean is (last - first) / (count - 1)."""
     agg = (
         cells.where(F.col(NAME).isNotNull())
-        .groupBy(NAME)
+        .groupBy(*by, NAME)
         .agg(
             F.min("_first").alias("first_transaction"),
             F.max("_last").alias("last_transaction"),
@@ -148,6 +165,7 @@ def cadence_from_cells(cells: DataFrame) -> DataFrame:
         F.datediff("last_transaction", "first_transaction").cast("double") / (F.col("_n") - 1),
     ).otherwise(F.lit(0.0))
     return agg.select(
+        *by,
         NAME,
         "first_transaction",
         "last_transaction",
@@ -156,25 +174,27 @@ def cadence_from_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-def merchant_visit_cadence(mtx: DataFrame, stats: DataFrame, k: int = 10) -> DataFrame:
-    return cadence_from_cells(profile_cells(mtx, top_names(stats, k)))
+def merchant_visit_cadence(mtx: DataFrame, stats: DataFrame, k: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    return cadence_from_cells(profile_cells(mtx, top_merchants(stats, k, by), by), by)
 
 
-def first_seen_from_cells(cells: DataFrame, column: str, out: str) -> DataFrame:
+def first_seen_from_cells(cells: DataFrame, column: str, out: str, by: Sequence[str] = ()) -> DataFrame:
     """Distinct values of ``column`` per merchant in order of first
     appearance by (document_id, row_no, record_id)."""
-    first = cells.where(F.col(NAME).isNotNull()).groupBy(NAME, column).agg(F.min("_seen").alias("_first"))
-    return first.groupBy(NAME).agg(
+    first = cells.where(F.col(NAME).isNotNull()).groupBy(*by, NAME, column).agg(F.min("_seen").alias("_first"))
+    return first.groupBy(*by, NAME).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_first", column))), lambda x: x[column]).alias(out)
     )
 
 
-def merchant_profiles(mtx: DataFrame, stats: DataFrame, k: int = 10) -> DataFrame:
-    top = top_merchants(stats, k)
-    names = [r[NAME] for r in top.select(NAME).collect()]
-    cells = profile_cells(mtx, names)
-    monthly = monthly_from_cells(cells)
-    spending = monthly.groupBy(NAME).agg(
+def merchant_profiles(mtx: DataFrame, stats: DataFrame, k: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """The profile of each top merchant (per group of ``by``): totals,
+    median, consistency, monthly spending, visit cadence and the categories
+    and methods used."""
+    top = top_merchants(stats, k, by)
+    cells = profile_cells(mtx, top, by)
+    keys = [*by, NAME]
+    spending = monthly_from_cells(cells, by).groupBy(*keys).agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col(MONTH), F.col("amount").cast("double"))))).alias(
             "monthly_spending"
         ),
@@ -182,13 +202,12 @@ def merchant_profiles(mtx: DataFrame, stats: DataFrame, k: int = 10) -> DataFram
         F.first("least_active_month").alias("least_active_month"),
     )
     return (
-        top.where(F.col(NAME).isin(names) if names else F.lit(False))
-        .join(spending, NAME, "left")
-        .join(cadence_from_cells(cells), NAME, "left")
-        .join(first_seen_from_cells(cells, "transaction_category", "categories_used"), NAME, "left")
-        .join(first_seen_from_cells(cells, "payment_method", "payment_methods_used"), NAME, "left")
+        top.join(spending, keys, "left")
+        .join(cadence_from_cells(cells, by), keys, "left")
+        .join(first_seen_from_cells(cells, "transaction_category", "categories_used", by), keys, "left")
+        .join(first_seen_from_cells(cells, "payment_method", "payment_methods_used", by), keys, "left")
         .select(
-            NAME,
+            *keys,
             "total_spent",
             "transaction_count",
             "average_transaction",

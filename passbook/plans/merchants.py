@@ -81,6 +81,12 @@ def merchant_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.merchant_concentration(M.merchant_stats(_mtx_once(spark, base_dir)))
 
 
+def account_merchant_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The profiles of each account holder's ten largest merchants."""
+    mtx = _mtx_once(spark, base_dir)
+    return M.merchant_profiles(mtx, M.merchant_stats(mtx, by=["account_id"]), 10, by=["account_id"])
+
+
 def top_merchants_per_account(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each account's three largest merchants."""
     return M.top_merchants_per_account(_mtx(spark, base_dir), 3)
@@ -154,29 +160,49 @@ TOP_MERCHANTS_PER_ACCOUNT_SQL = with_enriched(
     "FROM merchant_rows GROUP BY 1, 2) WHERE rank <= 3"
 )
 
-MERCHANT_PROFILES_SQL = _merchant_sql(
-    ", top AS (SELECT * FROM ranked WHERE rank <= 10), "
-    "months AS (SELECT DISTINCT month_year FROM merchant_rows), "
-    "grid AS (SELECT t.merchant_name, mo.month_year, coalesce((SELECT sum(debit) FROM merchant_rows x "
-    "WHERE x.merchant_name = t.merchant_name AND x.month_year = mo.month_year), 0) AS amount FROM top t, months mo), "
-    "spending AS (SELECT merchant_name, "
-    "map_from_entries(list(struct_pack(k := month_year, v := CAST(amount AS DOUBLE)) ORDER BY month_year)) AS monthly_spending, "
-    "first(month_year ORDER BY amount DESC, month_year) AS most_active_month, "
-    "first(month_year ORDER BY amount, month_year) AS least_active_month FROM grid GROUP BY 1), "
-    "cadence AS (SELECT merchant_name, min(date) AS first_transaction, max(date) AS last_transaction, "
-    "CASE WHEN count(*) > 1 THEN CAST(date_diff('day', min(date), max(date)) AS DOUBLE) / (count(*) - 1) ELSE 0.0 END AS d "
-    "FROM merchant_rows GROUP BY 1), "
-    "cats AS (SELECT merchant_name, list(transaction_category ORDER BY fk) AS categories_used FROM ("
-    "SELECT merchant_name, transaction_category, min((document_id, row_no, record_id)) AS fk FROM merchant_rows GROUP BY 1, 2) "
-    "GROUP BY 1), "
-    "methods AS (SELECT merchant_name, list(payment_method ORDER BY fk) AS payment_methods_used FROM ("
-    "SELECT merchant_name, payment_method, min((document_id, row_no, record_id)) AS fk FROM merchant_rows GROUP BY 1, 2) "
-    "GROUP BY 1) "
-    "SELECT t.merchant_name, t.total_spent, t.transaction_count, t.average_transaction, t.median_transaction, "
-    "1.0 / (t.transaction_volatility + 1) AS spending_consistency, s.monthly_spending, s.most_active_month, "
-    "s.least_active_month, c.d AS avg_days_between_visits, "
-    "CASE WHEN c.d < 14 THEN 'regular' WHEN c.d < 30 THEN 'occasional' ELSE 'rare' END AS visit_frequency, "
-    "c.first_transaction, c.last_transaction, k.categories_used, m.payment_methods_used "
-    "FROM top t JOIN spending s USING (merchant_name) JOIN cadence c USING (merchant_name) "
-    "JOIN cats k USING (merchant_name) JOIN methods m USING (merchant_name)"
-)
+def _profiles_sql(by: tuple[str, ...] = ()) -> str:
+    """Merchant profiles of the top ten merchants, per group of ``by``."""
+    g = "".join(f"{k}, " for k in by)
+    part = f"PARTITION BY {', '.join(by)} " if by else ""
+
+    def eq(a: str, b: str) -> str:
+        return "".join(f"{a}.{k} = {b}.{k} AND " for k in by)
+
+    using = ", ".join([*by, "merchant_name"])
+    return with_enriched(
+        f", {_MERCHANT_ROWS}, "
+        f"stats AS (SELECT {g}merchant_name, round_even(CAST(sum(debit) AS DOUBLE), 2) AS total_spent, "
+        "round_even(CAST(sum(debit) AS DOUBLE) / count(*), 2) AS average_transaction, count(*) AS transaction_count, "
+        "round_even(stddev_samp(CAST(debit AS DOUBLE)), 2) AS transaction_volatility, "
+        "round_even(median(CAST(debit AS DOUBLE)), 2) AS median_transaction FROM merchant_rows GROUP BY ALL), "
+        f"top AS (SELECT * FROM (SELECT *, row_number() OVER ({part}ORDER BY total_spent DESC, merchant_name) AS rank "
+        "FROM stats) WHERE rank <= 10), "
+        f"months AS (SELECT DISTINCT {g}month_year FROM merchant_rows), "
+        f"grid AS (SELECT {''.join(f't.{k}, ' for k in by)}t.merchant_name, mo.month_year, coalesce((SELECT sum(debit) "
+        f"FROM merchant_rows x WHERE {eq('x', 't')}x.merchant_name = t.merchant_name AND x.month_year = mo.month_year), 0) "
+        f"AS amount FROM top t JOIN months mo ON {eq('mo', 't')}TRUE), "
+        f"spending AS (SELECT {g}merchant_name, "
+        "map_from_entries(list(struct_pack(k := month_year, v := CAST(amount AS DOUBLE)) ORDER BY month_year)) AS monthly_spending, "
+        "first(month_year ORDER BY amount DESC, month_year) AS most_active_month, "
+        "first(month_year ORDER BY amount, month_year) AS least_active_month FROM grid GROUP BY ALL), "
+        f"cadence AS (SELECT {g}merchant_name, min(date) AS first_transaction, max(date) AS last_transaction, "
+        "CASE WHEN count(*) > 1 THEN CAST(date_diff('day', min(date), max(date)) AS DOUBLE) / (count(*) - 1) ELSE 0.0 END AS d "
+        "FROM merchant_rows GROUP BY ALL), "
+        f"cats AS (SELECT {g}merchant_name, list(transaction_category ORDER BY fk) AS categories_used FROM ("
+        f"SELECT {g}merchant_name, transaction_category, min((document_id, row_no, record_id)) AS fk FROM merchant_rows "
+        "GROUP BY ALL) GROUP BY ALL), "
+        f"methods AS (SELECT {g}merchant_name, list(payment_method ORDER BY fk) AS payment_methods_used FROM ("
+        f"SELECT {g}merchant_name, payment_method, min((document_id, row_no, record_id)) AS fk FROM merchant_rows "
+        "GROUP BY ALL) GROUP BY ALL) "
+        f"SELECT {''.join(f't.{k}, ' for k in by)}t.merchant_name, t.total_spent, t.transaction_count, t.average_transaction, "
+        "t.median_transaction, 1.0 / (t.transaction_volatility + 1) AS spending_consistency, s.monthly_spending, "
+        "s.most_active_month, s.least_active_month, c.d AS avg_days_between_visits, "
+        "CASE WHEN c.d < 14 THEN 'regular' WHEN c.d < 30 THEN 'occasional' ELSE 'rare' END AS visit_frequency, "
+        "c.first_transaction, c.last_transaction, k.categories_used, m.payment_methods_used "
+        f"FROM top t JOIN spending s USING ({using}) JOIN cadence c USING ({using}) "
+        f"JOIN cats k USING ({using}) JOIN methods m USING ({using})"
+    )
+
+
+MERCHANT_PROFILES_SQL = _profiles_sql()
+ACCOUNT_MERCHANT_PROFILES_SQL = _profiles_sql(("account_id",))

@@ -136,7 +136,7 @@ def test_cadence_labels(spark):
         F.lit(1).alias("row_no"),
         F.lit(1).alias("record_id"),
     )
-    cells = M.profile_cells(mtx, ["m13", "m14", "m30"])
+    cells = M.profile_cells(mtx, mtx.select("merchant_name").distinct())
     got = {r.merchant_name: r.visit_frequency for r in M.cadence_from_cells(cells).collect()}
     assert got == {"m13": "regular", "m14": "occasional", "m30": "rare"}
 
