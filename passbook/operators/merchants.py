@@ -226,22 +226,23 @@ def merchant_profiles(mtx: DataFrame, stats: DataFrame, k: int = 10, by: Sequenc
     )
 
 
-def merchant_concentration(stats: DataFrame) -> DataFrame:
+def merchant_concentration(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Distinct merchants, top-5 and top-10 shares of merchant spend and a
     diversity score 1 - largest / total; null shares when the total is 0."""
-    overall = stats.agg(
+    overall = stats.groupBy(*by).agg(
         F.count(F.lit(1)).alias("total_unique_merchants"),
         F.sum("total_spent").alias("_sum"),
         F.max("total_spent").alias("_max"),
     )
-    top = top_merchants(stats, 10)
-    heads = top.agg(
+    top = top_merchants(stats, 10, by)
+    heads = top.groupBy(*by).agg(
         F.sum(F.when(F.col("rank") <= 5, F.col("total_spent"))).alias("_top5"),
         F.sum("total_spent").alias("_top10"),
     )
     s = F.col("_sum")
     ok = s.isNotNull() & (s != 0)
-    return side_by_side([overall, heads]).select(
+    return side_by_side([overall, heads], by).select(
+        *by,
         "total_unique_merchants",
         F.when(ok, F.col("_top5") / s * 100).alias("top_5_share"),
         F.when(ok, F.col("_top10") / s * 100).alias("top_10_share"),

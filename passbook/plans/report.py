@@ -2,13 +2,16 @@
 summary, temporal, category-trend and merchant sections.
 
 Every section is a small aggregate (per year, month, weekday, category or
-top merchant), folded into one row with ``collect_list`` and joined on a
-constant key; the transactions themselves never leave the executors.
+top merchant), folded into one row per report with ``collect_list``; the
+sections are stacked and folded by report key (``operators.combine``), so
+the transactions never leave the executors and no join is needed.  With
+``by`` keys (for example ``account_id``) one report is made per group.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +29,13 @@ DEFAULT_END = "2025-06-30"
 
 
 
-def _one(df: DataFrame, name: str, value: Column) -> DataFrame:
-    return df.agg(value.alias(name))
+def _one(df: DataFrame, name: str, value: Column, by: Sequence[str] = ()) -> DataFrame:
+    return df.groupBy(*by).agg(value.alias(name))
+
+
+def _row(df: DataFrame, by: Sequence[str] = ()) -> Column:
+    """The group's single row as a struct of its non-key columns."""
+    return F.first(F.struct(*[c for c in df.columns if c not in by]))
 
 
 def _keyed_map(df: DataFrame, key: Column, cols: list[str]) -> Column:
@@ -38,57 +46,64 @@ def _keyed_map(df: DataFrame, key: Column, cols: list[str]) -> Column:
     return F.map_from_entries(by_key)
 
 
-def _record_map(df: DataFrame, key: str, name: str) -> DataFrame:
-    cols = [c for c in df.columns if c != key]
-    return _one(df, name, _keyed_map(df, F.col(key), cols))
+def _record_map(df: DataFrame, key: str, name: str, by: Sequence[str] = ()) -> DataFrame:
+    cols = [c for c in df.columns if c != key and c not in by]
+    return _one(df, name, _keyed_map(df, F.col(key), cols), by)
 
 
-def report_sections(txns: DataFrame) -> list[DataFrame]:
+def report_sections(txns: DataFrame, by: Sequence[str] = ()) -> list[DataFrame]:
+    """Every section of the report, one row per group of ``by``."""
     side3 = ["debit_sum", "debit_mean", "debit_max", "credit_sum", "credit_mean", "credit_max", "transaction_count"]
     cnt3 = ["debit_sum", "debit_mean", "debit_count", "credit_sum", "credit_mean", "credit_count", "transaction_count"]
-    yearly = S.summarize(txns, [F.year("date").alias("year")], ("sum", "mean", "max"))
-    monthly = S.summarize(txns, ["month_year"], ("sum", "mean", "max"))
-    weekday = S.summarize(txns, ["day_of_week"], ("sum", "mean", "count"))
-    weekend = S.summarize(txns, ["is_weekend"], ("sum", "mean", "count"))
-    y_tot = S.totals(txns, [F.year("date").alias("year")])
-    m_tot = S.totals(txns, [F.date_format("date", "yyyy-MM").alias("month")])
-    q_tot = S.totals(
-        txns, [F.concat(F.year("date").cast("string"), F.lit("Q"), F.quarter("date").cast("string")).alias("period")]
-    )
-    cats = S.category_breakdown(txns)
-    top = S.top_expenses(txns, 10)
-    wide = T.wide_grid(txns, materialize=True)
-    recs = T.kept_records(wide)
+    year = F.year("date").alias("year")
+    yearly = S.summarize(txns, [*by, year], ("sum", "mean", "max"))
+    monthly = S.summarize(txns, [*by, "month_year"], ("sum", "mean", "max"))
+    weekday = S.summarize(txns, [*by, "day_of_week"], ("sum", "mean", "count"))
+    weekend = S.summarize(txns, [*by, "is_weekend"], ("sum", "mean", "count"))
+    y_tot = S.totals(txns, [*by, year])
+    m_tot = S.totals(txns, [*by, F.date_format("date", "yyyy-MM").alias("month")])
+    quarter = F.concat(F.year("date").cast("string"), F.lit("Q"), F.quarter("date").cast("string")).alias("period")
+    q_tot = S.totals(txns, [*by, quarter])
+    cats = S.category_breakdown(txns, by)
+    top = S.top_expenses(txns, 10, by)
+    wide = T.wide_grid(txns, by, materialize=True)
+    recs = T.kept_records(wide, by)
     mtx = M.merchant_transactions(txns)
-    stats = M.merchant_stats(mtx)
-    conc = M.merchant_concentration(stats)
-    profiles = M.merchant_profiles(mtx, stats, 10)
+    stats = M.merchant_stats(mtx, by)
+    conc = M.merchant_concentration(stats, by)
+    profiles = M.merchant_profiles(mtx, stats, 10, by)
+    period = S.time_period(txns, by)
+    overview = S.overview_stats(txns, by)
+    health = T.financial_overview_from(recs, by)
+    expense_line = F.struct("position", "date", "description", "debit", "transaction_category")
+    category_line = F.struct("side", "rank", "transaction_category", "total")
     return [
-        _one(S.time_period(txns), "time_period", F.first(F.struct(F.col("start_date").alias("start"), F.col("end_date").alias("end")))),
-        _one(S.overview_stats(txns), "overview_stats", F.first(F.struct("*"))),
-        _one(yearly, "yearly_summary", _keyed_map(yearly, F.col("year"), side3)),
-        _one(monthly, "monthly_summary", _keyed_map(monthly, F.col("month_year"), side3)),
-        _one(weekday, "weekday_analysis", _keyed_map(weekday, F.col("day_of_week"), cnt3)),
-        _one(weekend, "weekend_vs_weekday", _keyed_map(weekend, F.col("is_weekend"), cnt3)),
-        _record_map(y_tot, "year", "yearly_totals"),
-        _record_map(m_tot, "month", "monthly_totals"),
-        _record_map(q_tot, "period", "quarterly_totals"),
-        _record_map(cats.drop("rank"), "transaction_category", "categories"),
-        _one(top, "top_expenses", F.array_sort(F.collect_list(F.struct("position", "date", "description", "debit", "transaction_category")))),
-        _record_map(T.side_trends(recs, "debit"), "transaction_category", "expense_trends"),
-        _record_map(T.side_trends(recs, "credit"), "transaction_category", "income_trends"),
-        _record_map(T.net_trends_from(wide, recs), "transaction_category", "net_trends"),
-        _record_map(T.category_summary_from(wide, recs), "transaction_category", "category_summary"),
-        _one(T.financial_overview_from(recs), "financial_overview", F.first(F.struct("*"))),
-        _one(T.top_categories_from(recs, 3), "top_categories", F.array_sort(F.collect_list(F.struct("side", "rank", "transaction_category", "total")))),
-        _record_map(profiles, "merchant_name", "top_merchants"),
-        _one(conc, "merchant_concentration", F.first(F.struct("*"))),
+        _one(period, "time_period", F.first(F.struct(F.col("start_date").alias("start"), F.col("end_date").alias("end"))), by),
+        _one(overview, "overview_stats", _row(overview, by), by),
+        _one(yearly, "yearly_summary", _keyed_map(yearly, F.col("year"), side3), by),
+        _one(monthly, "monthly_summary", _keyed_map(monthly, F.col("month_year"), side3), by),
+        _one(weekday, "weekday_analysis", _keyed_map(weekday, F.col("day_of_week"), cnt3), by),
+        _one(weekend, "weekend_vs_weekday", _keyed_map(weekend, F.col("is_weekend"), cnt3), by),
+        _record_map(y_tot, "year", "yearly_totals", by),
+        _record_map(m_tot, "month", "monthly_totals", by),
+        _record_map(q_tot, "period", "quarterly_totals", by),
+        _record_map(cats.drop("rank"), "transaction_category", "categories", by),
+        _one(top, "top_expenses", F.array_sort(F.collect_list(expense_line)), by),
+        _record_map(T.side_trends(recs, "debit", by), "transaction_category", "expense_trends", by),
+        _record_map(T.side_trends(recs, "credit", by), "transaction_category", "income_trends", by),
+        _record_map(T.net_trends_from(wide, recs, by), "transaction_category", "net_trends", by),
+        _record_map(T.category_summary_from(wide, recs, by), "transaction_category", "category_summary", by),
+        _one(health, "financial_overview", _row(health, by), by),
+        _one(T.top_categories_from(recs, 3, by), "top_categories", F.array_sort(F.collect_list(category_line)), by),
+        _record_map(profiles, "merchant_name", "top_merchants", by),
+        _one(conc, "merchant_concentration", _row(conc, by), by),
     ]
 
 
-def spending_report_of(txns: DataFrame, analysis_id: str) -> DataFrame:
-    """One row: the analysis id, the period and the nested JSON report."""
-    joined = side_by_side(report_sections(txns))
+def spending_report_of(txns: DataFrame, analysis_id: str, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group of ``by`` (one in all when empty): the analysis id,
+    the period and the nested JSON report."""
+    joined = side_by_side(report_sections(txns, by), by)
     c = F.col
     report = F.struct(
         F.lit(analysis_id).alias("analysis_id"),
@@ -113,6 +128,7 @@ def spending_report_of(txns: DataFrame, analysis_id: str) -> DataFrame:
         ).alias("categorical_analysis"),
     )
     return joined.select(
+        *by,
         F.lit(analysis_id).alias("analysis_id"),
         c("time_period.start").alias("start_date"),
         c("time_period.end").alias("end_date"),
@@ -126,8 +142,10 @@ def spending_report(
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
     analysis_id: str | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """The spending report over stored transactions dated ``start`` to ``end``."""
+    """The spending report over stored transactions dated ``start`` to ``end``
+    (one report per group of ``by``, one in all when empty)."""
     checkpoint_root(spark)
     needed = [
         "record_id", "account_id", "document_id", "row_no", "date", "description", "debit", "credit",
@@ -138,4 +156,9 @@ def spending_report(
     # to the shared checkpoint folder instead of re-deriving them per section.
     txns = enriched(spark, base_dir, start, end).select(*needed).checkpoint(eager=True)
     aid = analysis_id or dt.datetime.now().strftime("%Y%m%d_%H%M%S")
-    return spending_report_of(txns, aid)
+    return spending_report_of(txns, aid, by)
+
+
+def account_spending_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The spending report of every account holder, January to June 2025."""
+    return spending_report(spark, base_dir, by=["account_id"])

@@ -157,3 +157,16 @@ def test_command_line_lists_jobs(capsys):
     assert "expense_trends" in listed and "spending_report" in listed
     assert "save_statement_mails" not in listed
     assert set(listed) == set(jobs())
+
+
+def test_report_per_account_equals_report_of_one_account(txns):
+    import json
+
+    from passbook.plans.report import spending_report_of
+
+    one = json.loads(spending_report_of(txns, "fixed").first().report)
+    rows = spending_report_of(txns, "fixed", by=["account_id"]).collect()
+    assert [r.account_id for r in rows] == [7]
+    assert json.loads(rows[0].report) == one
+    assert one["categorical_analysis"]["category_trends"]["financial_overview"]["overall_financial_health"] == "positive"
+    assert set(one["categorical_analysis"]["merchant_trends"]["top_merchants"]) == {"Freshmart", "Citycab"}
