@@ -21,6 +21,8 @@ import passbook.plans
 def jobs() -> dict:
     found = {}
     for mod in pkgutil.iter_modules(passbook.plans.__path__):
+        if mod.name == "inputs":
+            continue
         m = importlib.import_module(f"passbook.plans.{mod.name}")
         for name, fn in vars(m).items():
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == m.__name__:
