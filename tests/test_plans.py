@@ -1,7 +1,5 @@
 """Plan shape: no Python in the hot path, filters reach the scan, no cross joins."""
 
-import os
-
 from passbook.plans import enrichment, ingestion, queries, summary, trends
 
 
