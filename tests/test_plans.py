@@ -40,3 +40,18 @@ def test_ingest_has_no_python_and_no_cross_join(spark, sf001):
 def test_repartition_does_not_change_results(spark, sf001):
     df = summary.monthly_totals(spark, sf001)
     assert sorted(df.collect()) == sorted(df.repartition(3).collect())
+
+
+def test_row_level_windows_are_partitioned(spark, sf001):
+    from passbook.plans import ledger, merchants
+
+    for job in (ledger.upsert_transactions, queries.lookup_transactions, merchants.top_merchants_per_account,
+                summary.account_top_expenses):
+        plan = _plan(job(spark, sf001))
+        assert "Window" in plan and "Exchange SinglePartition" not in plan, job.__name__
+    assert "WindowGroupLimit" in _plan(ledger.upsert_transactions(spark, sf001))
+
+
+def test_enrichment_needs_no_shuffle_beyond_spreading(spark, sf001):
+    plan = _plan(enrichment.enrich_transactions(spark, sf001))
+    assert "Window" not in plan and "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
