@@ -99,3 +99,12 @@ def test_date_bounds_prune_month_partitions(spark):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     plan = bounded._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month_year" in plan and "(month_year" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_command_line_runs_a_job(spark, sf0001):
+    from passbook.__main__ import main
+
+    out = os.path.join(tempfile.mkdtemp(prefix="passbook-cli-"), "result")
+    main(["time_period", "--tables", sf0001, "--out", out, "--format", "json"])
+    rows = spark.read.json(out).collect()
+    assert len(rows) == 1 and rows[0].start_date <= rows[0].end_date
