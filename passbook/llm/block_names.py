@@ -94,6 +94,17 @@ def exact_duplicates(docs: DataFrame, **options: object) -> DataFrame:
     )
 
 
+def one_of_each(docs: DataFrame, **options: object) -> DataFrame:
+    """``docs`` with exactly one row of each group of equal texts, that with the largest id."""
+    key = ["_id", "_digest"]
+    found = stored(exact_duplicates(docs, **options).select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"), F.col("text_sha256").alias("_digest"), "kept"))
+    rows = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "_digest": F.sha2(F.coalesce("text", F.lit("")), 256)})
+    left = rows.join(stored(found.groupBy(*key).agg(F.max("kept").alias("kept")).where(~F.col("kept")).select(*key)), key, "left_anti")
+    if found.groupBy(*key).count().where("count > 1").take(1):  # rows that repeat an id and its text
+        left = left.dropDuplicates(key)
+    return left.select(docs.columns)
+
+
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact copies among all ``documents``: which row of each group of equal texts stays."""
     return exact_duplicates(read_table(spark, base_dir, "documents"))

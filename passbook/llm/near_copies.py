@@ -279,6 +279,12 @@ def near_copies(docs: DataFrame) -> DataFrame:
     return every.join(of_kind, "mark", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of near copies, that with the smallest id."""
+    found = near_copies(docs).where("component_id IS NOT NULL AND doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(stored(found), "doc_id", "left_anti").select(docs.columns)
+
+
 def _sampled(n: np.ndarray) -> np.ndarray:
     """How many first shingles step 1 looks at."""
     return np.minimum(n, 2 * n // 5 + 2)

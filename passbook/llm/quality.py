@@ -78,30 +78,27 @@ def count_texts(column: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, ``source`` and the counts of every whole text."""
+def measure(docs: DataFrame, carry: bool = False) -> DataFrame:
+    """``doc_id``, ``lang``, ``source`` and the counts of every whole text; with ``carry`` also the ``row`` they come from."""
+    extra = ["row"] if carry else []
 
     def run(batch: pa.RecordBatch):
-        yield spans.batch(
-            doc_id=batch.column("doc_id"), lang=batch.column("lang"), source=batch.column("source"), **count_texts(batch.column("text"))
-        )
+        own = {c: batch.column(c) for c in ["doc_id", "lang", "source", *extra]}
+        yield spans.batch(**own, **count_texts(batch.column("text")))
 
     keys = docs.select(
-        F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("source").cast("string"), F.col("text").cast("string")
+        F.col("doc_id").cast("long"),
+        F.col("lang").cast("string"),
+        F.col("source").cast("string"),
+        *[F.struct("*").alias("row") for _ in extra],
+        F.col("text").cast("string"),
     )
-    return spans.map_texts(keys, run, "doc_id long, lang string, source string, " + ", ".join(f"{c} long" for c in COUNTS))
-
+    row = "".join(f"row {docs.schema.simpleString()}, " for _ in extra)
+    return spans.map_texts(keys, run, f"doc_id long, lang string, source string, {row}" + ", ".join(f"{c} long" for c in COUNTS))
 
-def judge(docs: DataFrame, reach: float = REACH) -> DataFrame:
-    """One row per row of ``docs``: the counts, ``base_failed`` and ``kept``.
 
-    A text fails the base rule with under 50 words, or when over half of its
-    words lie in repeated runs of three.  Of the rest, the group's threshold
-    for a measure is its upper quartile plus ``reach`` quartile distances, and
-    never below the floor (for short words mirrored).  Null languages and
-    sources form groups of their own; null and empty texts fail the base rule.
-    """
-    counted = stored(measure(docs))
+def _rated(counted: DataFrame) -> DataFrame:
+    """The four rates that thresholds apply to, and ``base_failed``."""
     words = F.greatest("n_words", F.lit(1))
     rates = {
         "long_words": F.col("word_chars") / words,
@@ -110,29 +107,63 @@ def judge(docs: DataFrame, reach: float = REACH) -> DataFrame:
         "repeats": F.col("n_repeat_words") / words,
     }
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    rows = counted.withColumns(rates).withColumn("base_failed", failed)
-    quartiles = rows.where(~F.col("base_failed")).groupBy("lang", "source").agg(
-        *[F.percentile_approx(c, [0.25, 0.75], ACCURACY).alias(f"q_{c}") for c in rates]
+    return counted.withColumns(rates).withColumn("base_failed", failed)
+
+
+RATES = ["long_words", "symbols", "dup_lines", "repeats"]
+
+
+def thresholds(counted: DataFrame, reach: float = REACH) -> DataFrame:
+    """Per language and source the most (and for word length the least) that each rate may be.
+
+    The upper quartile plus ``reach`` quartile distances, but never below the
+    measure's floor.  The quartiles come from sketches that Spark merges, so a
+    source that holds most rows is no burden.
+    """
+    quartiles = _rated(counted).where(~F.col("base_failed")).groupBy("lang", "source").agg(
+        *[F.percentile_approx(c, [0.25, 0.75], ACCURACY).alias(f"q_{c}") for c in RATES]
     )
 
-    def limit(name: str) -> Column:
+    def most(name: str) -> Column:
         q = F.col(f"q_{name}")
         return F.greatest(F.lit(FLOORS[name]), q[1] + reach * (q[1] - q[0]))
 
     q = F.col("q_long_words")
-    limits = quartiles.select(
-        F.col("lang").alias("of_lang"),
-        F.col("source").alias("of_source"),
-        F.least(F.lit(FLOORS["short_words"]), q[0] - reach * (q[1] - q[0])).alias("least_long_words"),
-        *[limit(c).alias(f"most_{c}") for c in rates],
+    # Written first, so Spark knows how small the table is and joins accordingly.
+    return stored(
+        quartiles.select(
+            F.col("lang").alias("of_lang"),
+            F.col("source").alias("of_source"),
+            F.least(F.lit(FLOORS["short_words"]), q[0] - reach * (q[1] - q[0])).alias("least_long_words"),
+            *[most(c).alias(f"most_{c}") for c in RATES],
+        )
     )
+
+
+def _judged(counted: DataFrame, limits: DataFrame) -> DataFrame:
     within = F.col("long_words") >= F.col("least_long_words")
-    for c in rates:
+    for c in RATES:
         within &= F.col(c) <= F.col(f"most_{c}")
     own = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
-    return rows.join(stored(limits), own, "left").select(
-        "doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & F.coalesce(within, F.lit(True))).alias("kept")
-    )
+    kept = ~F.col("base_failed") & F.coalesce(within, F.lit(True))
+    return _rated(counted).join(limits, own, "left").withColumn("kept", kept)
+
+
+def judge(docs: DataFrame, reach: float = REACH) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, the counts, ``base_failed`` and ``kept``.
+
+    A text fails the base rule with under 50 words, or when over half of its
+    words lie in repeated runs of three; the others are held to their group's
+    ``thresholds``.  Null languages and sources form groups of their own; null
+    and empty texts fail the base rule.
+    """
+    counted = stored(measure(docs))
+    return _judged(counted, thresholds(counted, reach)).select("doc_id", *COUNTS, "base_failed", "kept")
+
+
+def good_documents(docs: DataFrame, reach: float = REACH) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, unchanged."""
+    return _judged(measure(docs, carry=True), thresholds(measure(docs), reach)).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -38,18 +38,24 @@ def map_texts(
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-            ends = np.cumsum(size.astype(np.int64))
-            start = 0
-            while start < len(ends):
-                before = ends[start - 1] if start else 0
-                stop = max(start + 1, int(np.searchsorted(ends, before + _CHUNK, "right")))
-                yield from fn(batch.slice(start, stop - start))
-                start = stop
+            for rows in pieces(batch, text):
+                yield from fn(rows)
 
     return df.mapInArrow(each, schema)
 
 
+def pieces(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
+    """Whole rows that hold about two megabytes of text, at least one each."""
+    size = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(size.astype(np.int64))
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + _CHUNK, "right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts and the n + 1 offsets between them; null is empty."""
     filled = pc.fill_null(column.cast(pa.large_binary()), b"")
