@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from passbook.llm import spans
 from passbook.llm.storage import stored
 from passbook.llm.token_counts import VOCABULARY
-from passbook.llm.vocabulary import Units, load, vocabulary_path
+from passbook.llm.vocabulary import ByteVocabulary, vocabulary_path
 from passbook.sources.tables import read_table
 
 #: Pieces that one task packs; rows are never shared between groups.
@@ -32,27 +32,17 @@ def pieces(docs: DataFrame, path: str, row_tokens: int = 1024, end_id: int = 2)
 
     Null text counts as empty and gives one piece that holds ``end_id``.
     """
-    state: dict[str, Units] = {}
-    end = np.array([end_id], "<u4").tobytes()
-
-    def ids_of(ids: list[int]) -> bytes:
-        return np.array(ids, "<u4").tobytes()
+    vocabulary: list[ByteVocabulary] = []
 
     def run(batch: pa.RecordBatch):
-        if not state:
-            state["units"] = Units(load(path), ids_of)
-        units = state["units"]
-        texts = [t or "" for t in batch.column("text").to_pylist()]
-        split = [units.split(t) for t in texts]
-        known = units.learn(set().union(*(u for u in split if u)))
+        if not vocabulary:
+            vocabulary.append(ByteVocabulary(path))
         out: list[tuple] = []
-        for doc_id, text, own in zip(batch.column("doc_id").to_pylist(), texts, split, strict=True):
-            ids = (units.whole(text) if own is None else b"".join(map(known.__getitem__, own))) + end
-            total = len(ids) // 4
-            stop = total % row_tokens or row_tokens
-            start = piece = 0
-            while start < total:
-                out.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start : 4 * stop])))
+        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            ids = np.append(vocabulary[0].ids(text or ""), end_id).astype("<u4")
+            start, stop, piece = 0, len(ids) % row_tokens or row_tokens, 0
+            while start < len(ids):
+                out.append((doc_id, piece, start, stop - start, zlib.crc32(ids[start:stop])))
                 start, stop, piece = stop, stop + row_tokens, piece + 1
         columns = zip(*out, strict=True)
         kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())

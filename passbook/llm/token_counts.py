@@ -1,12 +1,14 @@
 """Token counts of whole texts, without their ids.
 
-Each text becomes a table of its distinct pre-tokens and how often each
-occurs.  The pieces of a pre-token are counted once per task and joined to
-those frequencies; their products add up to the text's token count.
+Each text becomes a table of its distinct pre-tokens (what stands between
+single spaces, where no token crosses) and how often each occurs.  The pieces
+of a pre-token are counted once per task and joined to those frequencies;
+their products add up to the text's token count.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -15,11 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passbook.llm import spans
-from passbook.llm.vocabulary import Units, load, vocabulary_path
+from passbook.llm.vocabulary import ByteVocabulary, vocabulary_path
 from passbook.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
 
+#: Pre-tokens that a task remembers before it starts afresh; this costs time only.
+LIMIT = 1_000_000
+#: Two white-space characters of which one is a space: such runs form tokens of
+#: their own, so the text isn't taken apart there.
+_WIDE = re.compile(r"\s | \s")
+
 
 def count_tokens(docs: DataFrame, path: str, limit: int = 512) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit`` (more than ``limit``
@@ -28,19 +36,24 @@ def count_tokens(docs: DataFrame, path: str, limit: int = 512) -> DataFrame:
     Special strings inside a text count as the library treats them.  Null text
     counts as empty; null ids and repeated rows are passed through.
     """
-    state: dict[str, Units] = {}
+    vocabulary: list[ByteVocabulary] = []
+    pieces: dict[str, int] = {}
+
+    def count(text: str) -> int:
+        if _WIDE.search(text):
+            return len(vocabulary[0].ids(text))
+        first, *rest = text.split(" ")
+        table = Counter(rest)
+        for new in table.keys() - pieces.keys():
+            pieces[new] = len(vocabulary[0].ids(" " + new))
+        return len(vocabulary[0].ids(first)) + sum([pieces[t] * n for t, n in table.items()])
 
     def run(batch: pa.RecordBatch):
-        if not state:
-            state["units"] = Units(load(path), len)
-        units = state["units"]
-        texts = [t or "" for t in batch.column("text").to_pylist()]
-        tables = [None if (u := units.split(t)) is None else Counter(u) for t in texts]
-        pieces = units.learn(set().union(*(t for t in tables if t)))
-        counts = [
-            units.whole(text) if table is None else sum(pieces[unit] * n for unit, n in table.items())
-            for text, table in zip(texts, tables, strict=True)
-        ]
+        if not vocabulary:
+            vocabulary.append(ByteVocabulary(path))
+        if len(pieces) > LIMIT:
+            pieces.clear()
+        counts = [count(t or "") for t in batch.column("text").to_pylist()]
         sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0)
         yield spans.batch(
             doc_id=batch.column("doc_id"),

@@ -1,24 +1,18 @@
-"""Tokenizer files and the units in which texts are looked up.
-
-Texts are split at single spaces, where no token of these vocabularies
-crosses.  A unit's tokens are worked out once and remembered, so a task's cost
-follows its distinct units.  The memory is emptied when it holds ``LIMIT``
-units; that costs time only.
-"""
+"""Byte-level vocabulary files."""
 
 from __future__ import annotations
 
+import json
 import os
-import re
-from collections.abc import Callable
+from functools import lru_cache
 
+import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
-LIMIT = 600_000
-
-#: A space beside other white space: there a run of white space forms tokens
-#: of its own, and the whole text goes to the tokenizer.
-_WIDE = re.compile(r"\s | \s")
+#: How byte-level vocabularies split text before merging: contractions, then
+#: letters, numbers or marks with the space before them, then white space.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -26,39 +20,34 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def load(path: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-class Units:
-    """What ``describe`` says of each unit's ids, for texts of a byte-level vocabulary."""
-
-    def __init__(self, tokenizer: Tokenizer, describe: Callable[[list[int]], object]):
-        self.tokenizer, self.describe = tokenizer, describe
-        self.known: dict[str, object] = {}
-
-    def split(self, text: str) -> list[str] | None:
-        """The units of a text, or None where it must be tokenized whole."""
-        if _WIDE.search(text):
-            return None
-        head, *rest = text.split(" ")
-        return ["\n" + head, *rest] if head else rest
-
-    def whole(self, text: str) -> object:
-        return self.describe(self.tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def learn(self, units: set[str]) -> dict[str, object]:
-        """A look-up that holds all of ``units``."""
-        if len(self.known) > LIMIT:
-            self.known = {}
-        new = [u for u in units if u not in self.known]
-        # A text's first unit is marked by a newline in front and has no space before it.
-        texts = [u[1:] if u[:1] == "\n" else " " + u for u in new]
-        for i in range(0, len(new), 10_000):
-            done = self.tokenizer.encode_batch_fast(texts[i : i + 10_000], add_special_tokens=False)
-            self.known.update((u, self.describe(e.ids)) for u, e in zip(new[i : i + 10_000], done, strict=True))
-        return self.known
+@lru_cache(maxsize=1)
+def byte_letters() -> list[str]:
+    """The printable letter that stands for each byte: itself where it is visible, else the next free one from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    free = iter(range(256, 512))
+    return [chr(b if b in visible else next(free)) for b in range(256)]
+
+
+class ByteVocabulary:
+    """The ids that the tokenizers library gives for a byte-level vocabulary whose
+    ids follow the order of its merges.
+
+    Plain text takes the faster encoder; text that holds one of the special
+    strings goes to the library itself.
+    """
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            stated = json.load(file)
+        self.special = [t["content"] for t in stated["added_tokens"]]
+        self.library = Tokenizer.from_file(path)
+        self.library.no_truncation()
+        self.library.no_padding()
+        byte = {c: b for b, c in enumerate(byte_letters())}
+        ranks = {bytes([byte[c] for c in t]): i for t, i in stated["model"]["vocab"].items() if t not in self.special}
+        self.plain = tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def ids(self, text: str) -> np.ndarray:
+        if any(s in text for s in self.special):
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self.plain.encode_to_numpy(text, disallowed_special=())

@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 import json
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,21 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passbook.llm import spans
-from passbook.llm.vocabulary import LIMIT, vocabulary_path
+from passbook.llm.vocabulary import byte_letters, vocabulary_path
 from passbook.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 _NEVER = 1 << 60
-
-
-@lru_cache(maxsize=1)
-def _byte_letters() -> list[str]:
-    """The printable letter that stands for each byte: itself where it is visible, else the next free one from 256 on."""
-    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    free = iter(range(256, 512))
-    return [chr(b if b in visible else next(free)) for b in range(256)]
+#: Units that a task remembers before it starts afresh; this costs time only.
+LIMIT = 600_000
 
 
 class WordBpe:
@@ -69,7 +62,7 @@ class WordBpe:
 
     def _unit(self, unit: str) -> tuple[bytes, str]:
         """Ids as little-endian 32-bit integers, and their tokens, of text without spaces."""
-        letters = _byte_letters()
+        letters = byte_letters()
         ids = [
             self.ids[part]
             for word in _WORD.findall(unit)
