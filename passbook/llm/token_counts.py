@@ -44,8 +44,9 @@ def count_tokens(docs: DataFrame, path: str, limit: int = 512) -> DataFrame:
             return len(vocabulary[0].ids(text))
         first, *rest = text.split(" ")
         table = Counter(rest)
-        for new in table.keys() - pieces.keys():
-            pieces[new] = len(vocabulary[0].ids(" " + new))
+        for token in table:
+            if token not in pieces:
+                pieces[token] = len(vocabulary[0].ids(" " + token))
         return len(vocabulary[0].ids(first)) + sum([pieces[t] * n for t, n in table.items()])
 
     def run(batch: pa.RecordBatch):
