@@ -8,8 +8,9 @@ join uses that several times:
    set hold too many of those, it has no partner; most documents end here.
 2. Each remaining set is compared with the most typical set that shares a
    prefix shingle, which ties even very large groups together with few pairs.
-3. Pairs across the groups found so far must share a prefix shingle under each
-   of several shingle orders, and fit in size; those left are compared in full.
+3. A set may still belong to another group than its own.  It is held against
+   that group's sets, in blocks, where it shares a prefix shingle with a set of
+   fitting size under each of several orders, all with rare shingles first.
 
 Shingles move as packed arrays, dealt by their hash, and equal sets count once.
 """
@@ -17,24 +18,26 @@ Shingles move as packed arrays, dealt by their hash, and equal sets count once.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passbook.llm import spans
+from passbook.llm import packed, spans
 from passbook.llm.storage import stored
 from passbook.sources.tables import read_table
 
 WORDS = 5
 #: Least similarity, as a fraction.
 PART, WHOLE = 3, 4
-#: The shingle orders that a pair must pass: each mixes the shingles' hashes with another seed.
+#: Seeds of the shingle orders under which a set and a group must meet.
 ORDERS = (0x0, 0xA5A5A5A5A5A5A5A5, 0x3C6EF372FE94F82B)
 #: Below this many rows a table of two numbers is sent to every task; larger ones are joined by key.
 SMALL = 1_000_000
+#: Sets of a group that are compared with another set at once.
+BLOCK = 200
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,60 +60,34 @@ def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return owner[new], token[new]
 
 
-def _first(owner: np.ndarray, token: np.ndarray, take: np.ndarray, seed: int = 0) -> np.ndarray:
-    """Places of the first ``take[i]`` shingles of each text ``i`` in the order of ``seed``."""
-    place = np.arange(len(token))
-    if seed:
-        place = np.lexsort((spans.mix(token ^ np.uint64(seed)), owner))
-    start = np.searchsorted(owner, np.arange(len(take)))
-    return place[np.arange(len(token)) - start[owner] < take[owner]]
+#: A shingle of a set (``mark``) and its place in it.
+_SAMPLE = {"token": np.uint32, "mark": np.int64}
+_PLACED = {**_SAMPLE, "at": np.uint32}
+#: In how many sets the shingle at a place occurs.
+_SPREAD = {"mark": np.int64, "at": np.uint32, "spread": np.uint32}
+_ABOUT = {**_SAMPLE, "n": np.uint32, "shared": np.uint32}
+_GROUPED = {**_ABOUT, "group": np.int64}
 
 
-def _deal(owner: np.ndarray, token: np.ndarray, about: dict[str, np.ndarray], parts: int) -> pa.RecordBatch:
-    """Shingles packed into a row per part: 32 bits of each, and whose they are."""
+def _deal(token: np.ndarray, about: dict[str, np.ndarray], kinds: dict[str, type], parts: int) -> pa.RecordBatch:
+    """Shingles dealt by hash; 32 further bits tell those of one part apart."""
     part = (token % np.uint64(parts)).astype(np.int64)
-    order = np.lexsort((owner, part))
-    part, owner, token = part[order], owner[order], (token[order] >> np.uint64(32)).astype(np.uint32)
-    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)] if len(part) else [0]
-    rows: dict[str, list] = {"part": [], "tokens": [], "counts": [], **{k: [] for k in about}}
-    for a, b in zip(cuts, cuts[1:], strict=False):
-        own, counts = np.unique(owner[a:b], return_counts=True)
-        rows["part"].append(int(part[a]))
-        rows["tokens"].append(token[a:b].tobytes())
-        rows["counts"].append(counts.astype(np.uint32).tobytes())
-        for k, values in about.items():
-            rows[k].append(values[own].astype(np.int64).tobytes())
-    return spans.batch(**{k: pa.array(v, pa.int64() if k == "part" else pa.binary()) for k, v in rows.items()})
+    return packed.deal(part, {"token": token >> np.uint64(32), **about}, kinds)
 
 
-def _packed(names: list[str]) -> str:
-    return "part long, tokens binary, counts binary, " + ", ".join(f"{n} binary" for n in names)
+def _spread(items: dict[str, np.ndarray]) -> np.ndarray:
+    """In how many different sets each shingle occurs."""
+    pairs = np.stack([items["token"].astype(np.int64), items["mark"]])
+    token = np.unique(pairs, axis=1)[0]
+    names, count = np.unique(token, return_counts=True)
+    return count[np.searchsorted(names, items["token"])]
 
 
-def _each_part(dealt: DataFrame, names: list[str], fn: Callable[..., dict[str, np.ndarray]], schema: str) -> DataFrame:
-    """Apply ``fn(token, **about)`` to all shingles of a part, as equally long arrays."""
-
-    def run(rows: pa.Table) -> pa.Table:
-        def joined(name: str, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
-
-        counts = joined("counts", np.uint32)
-        out = fn(joined("tokens", np.uint32), **{n: np.repeat(joined(n, np.int64), counts) for n in names})
-        return pa.table(out)
-
-    return dealt.groupBy("part").applyInArrow(run, schema)
-
-
-def _count_shared(token: np.ndarray, mark: np.ndarray) -> dict[str, np.ndarray]:
+def _count_shared(part: int, items: dict[str, np.ndarray]) -> pa.RecordBatch:
     """Per set the number of its shingles that another set has too."""
-    order = np.lexsort((mark, token))
-    token, mark = token[order], mark[order]
-    new = np.ones(len(token), bool)
-    new[1:] = (token[1:] != token[:-1]) | (mark[1:] != mark[:-1])
-    token, mark = token[new], mark[new]
-    _, code, size = np.unique(token, return_inverse=True, return_counts=True)
-    own, shared = np.unique(mark[size[code] > 1], return_counts=True)
-    return {"mark": own, "shared": shared.astype(np.int64)}
+    pairs = np.unique(np.stack([items["mark"], items["token"].astype(np.int64)])[:, _spread(items) > 1], axis=1)
+    mark, shared = np.unique(pairs[0], return_counts=True)
+    return spans.batch(mark=mark, shared=shared.astype(np.int64))
 
 
 def _fit(n_a: np.ndarray, n_b: np.ndarray, most_a: np.ndarray, most_b: np.ndarray) -> np.ndarray:
@@ -119,26 +96,27 @@ def _fit(n_a: np.ndarray, n_b: np.ndarray, most_a: np.ndarray, most_b: np.ndarra
     return WHOLE * most >= PART * (n_a + n_b - most)
 
 
-def _stars(token: np.ndarray, mark: np.ndarray, n: np.ndarray, shared: np.ndarray) -> dict[str, np.ndarray]:
+def _stars(part: int, items: dict[str, np.ndarray]) -> pa.RecordBatch:
     """Pair each set with the most typical one of each shingle: the one with the smallest share of lone shingles."""
-    order = np.lexsort((mark, (n - shared) / n, token))
-    token, mark, n, shared = token[order], mark[order], n[order], shared[order]
+    n, shared = items["n"].astype(np.int64), items["shared"].astype(np.int64)
+    order = np.lexsort((items["mark"], (n - shared) / n, items["token"]))
+    token, mark, n, shared = items["token"][order], items["mark"][order], n[order], shared[order]
     first = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
     centre = np.repeat(first, np.diff([*first, len(token)]))
     good = (mark != mark[centre]) & _fit(n, n[centre], shared, shared[centre])
-    a, b = mark[good], mark[centre][good]
-    pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
-    return {"a": pairs[0], "b": pairs[1]}
+    pairs = np.unique(np.stack([mark[good], mark[centre][good]]), axis=1)
+    return spans.batch(a=pairs[0], b=pairs[1])
 
 
-def _across(token: np.ndarray, mark: np.ndarray, n: np.ndarray, shared: np.ndarray, group: np.ndarray) -> dict[str, np.ndarray]:
-    """All fitting pairs of sets that share a shingle but aren't in one group yet.
+def _across(part: int, items: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """Sets and the other groups in which a set of fitting size shares a shingle with them.
 
-    One of each such pair is outside the shingle's largest group, so only those
-    sets look for partners.
+    Of two groups' sets one is outside the shingle's largest group, so only
+    those sets look for partners.
     """
-    order = np.lexsort((group, token))
-    token, mark, n, shared, group = token[order], mark[order], n[order], shared[order], group[order]
+    order = np.lexsort((items["group"], items["token"]))
+    token, mark, group = (items[k][order] for k in ("token", "mark", "group"))
+    n, shared = (items[k][order].astype(np.int64) for k in ("n", "shared"))
     cuts = [*np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]])), len(token)]
     found = [np.zeros((2, 0), np.int64)]
     for start, stop in zip(cuts, cuts[1:], strict=False):
@@ -149,11 +127,15 @@ def _across(token: np.ndarray, mark: np.ndarray, n: np.ndarray, shared: np.ndarr
         names, size = np.unique(g, return_counts=True)
         largest = names[size.argmax()]
         for i in np.flatnonzero(g != largest):
-            good = (g != g[i]) & ((g == largest) | (m > m[i])) & _fit(k[i], k, s[i], s)
-            if good.any():
-                found.append(np.stack([np.minimum(m[i], m[good]), np.maximum(m[i], m[good])]))
+            others = np.unique(g[(g != g[i]) & ((g == largest) | (g > g[i])) & _fit(k[i], k, s[i], s)])
+            found.append(np.stack([np.full(len(others), m[i]), others]))
     pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-    return {"a": pairs[0], "b": pairs[1]}
+    return spans.batch(a=pairs[0], group=pairs[1])
+
+
+def _overlap(x: np.ndarray, y: np.ndarray) -> bool:
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return WHOLE * common >= PART * (len(x) + len(y) - common)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -161,11 +143,8 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(WHOLE * common >= PART * (len(x) + len(y) - common))
+            both = zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)
+            keep = [_overlap(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in both]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     left = sets.select(F.col("mark").alias("a"), F.col("set").alias("x"))
@@ -173,6 +152,33 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long"))
 
 
+def _similar_in_group(pairs: DataFrame, grouped: DataFrame) -> DataFrame:
+    """For each set ``a`` and each block of ``group`` one similar set ``b``, where there is any."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for a, x, block in zip(*(batch.column(c).to_pylist() for c in ("a", "x", "block")), strict=True):
+                x = np.sort(np.frombuffer(x, np.uint64))
+                size = np.array([len(b["set"]) // 8 for b in block])
+                every = np.frombuffer(b"".join([b["set"] for b in block]), np.uint64)
+                hit = x[np.minimum(np.searchsorted(x, every), len(x) - 1)] == every
+                common = np.add.reduceat(hit, np.cumsum(size) - size, dtype=np.int64)
+                good = np.flatnonzero(WHOLE * common >= PART * (len(x) + size - common))
+                found += [(a, block[good[0]]["mark"])] if len(good) else []
+            yield spans.batch(a=pa.array([f[0] for f in found], pa.int64()), b=pa.array([f[1] for f in found], pa.int64()))
+
+    wanted = pairs.select("group").distinct()
+    size = grouped.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    blocks = (
+        grouped.join(wanted, "group").join(size, "group")
+        .groupBy("group", F.pmod(F.xxhash64("mark"), F.col("blocks")).alias("number"))
+        .agg(F.collect_list(F.struct("mark", "set")).alias("block"))
+    )
+    own = grouped.select(F.col("mark").alias("a"), F.col("set").alias("x"))
+    return stored(pairs.join(own, "a").join(blocks, "group").select("a", "x", "block").mapInArrow(run, "a long, b long"))
+
+
 def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``mark`` and ``group`` (the smallest mark that links reach) of every node.
 
@@ -191,6 +197,65 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         groups = stored(step.join(top, "group").select("mark", F.col("top").alias("group")))
 
 
+def _rare_first(sets: DataFrame, parts: int) -> DataFrame:
+    """``sets`` with ``shared`` and ``spreads``: how many of a set's shingles others
+    have too, and the number of sets each occurs in."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            owner, token, size = _unpacked(batch)
+            at = np.arange(len(token)) - np.repeat(np.cumsum(size) - size, size)
+            yield _deal(token, {"mark": batch.column("mark").to_numpy()[owner], "at": at}, _PLACED, parts)
+
+    def spread(part: int, items: dict[str, np.ndarray]) -> pa.RecordBatch:
+        return packed.deal(items["mark"] % parts, items | {"spread": _spread(items)}, _SPREAD)
+
+    def write(own: pa.Table, found: pa.Table) -> pa.Table:
+        items = packed.unpack(found, _SPREAD)
+        order = np.lexsort((items["at"], items["mark"]))
+        mark, spread = items["mark"][order], items["spread"][order]
+        names = own.column("mark").to_numpy()
+        bounds = zip(np.searchsorted(mark, names), np.searchsorted(mark, names, "right"), strict=True)
+        spreads = [spread[a:b] for a, b in bounds]
+        shared = pa.array([int((s > 1).sum()) for s in spreads], pa.int64())
+        packed_spreads = pa.array([s.tobytes() for s in spreads], pa.binary())
+        return own.select(["mark", "n", "set"]).append_column("shared", shared).append_column("spreads", packed_spreads)
+
+    found = packed.each_part(sets.select("mark", "set").mapInArrow(deal, packed.schema(_PLACED)), _PLACED, spread, packed.schema(_SPREAD))
+    homes = sets.withColumn("home", F.pmod("mark", F.lit(parts).cast("long"))).groupBy("home")
+    return homes.cogroup(found.groupBy("part")).applyInArrow(write, "mark long, n long, set binary, shared long, spreads binary")
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from spans.pieces(batch, "set")
+
+
+def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Set number and hash of every shingle, and the size of every set."""
+    sets = batch.column("set").to_pylist()
+    size = np.array([len(s) // 8 for s in sets])
+    return np.repeat(np.arange(len(sets)), size), np.frombuffer(b"".join(sets), np.uint64), size
+
+
+def _prefixes(sets: DataFrame, kinds: dict[str, type], seed: int, parts: int) -> DataFrame:
+    """The first quarter of each set, dealt by shingle: rare shingles first, and in
+    the order of ``seed`` among equally rare ones.  Lone shingles take their place
+    in the prefix but needn't be dealt."""
+    about = [k for k in kinds if k != "token"]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            owner, token, size = _unpacked(batch)
+            spread = np.frombuffer(b"".join(batch.column("spreads").to_pylist()), np.uint32)
+            order = np.lexsort((spans.mix(token ^ np.uint64(seed)), spread, owner))
+            place = np.arange(len(token)) - np.repeat(np.cumsum(size) - size, size)
+            at = order[(place < (size - -(-PART * size // WHOLE) + 1)[owner]) & (spread[order] > 1)]
+            yield _deal(token[at], {k: batch.column(k).to_numpy()[owner[at]] for k in about}, kinds, parts)
+
+    return sets.select("set", "spreads", *about).mapInArrow(deal, packed.schema(kinds))
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id that links reach) of every row.
 
@@ -198,16 +263,15 @@ def near_copies(docs: DataFrame) -> DataFrame:
     null texts, have none and are linked with nothing.  Rows with a null id are
     linked only to rows with the same shingles.
     """
-    spark = docs.sparkSession
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = packed.parts_of(docs)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
-    def identify(batch: pa.RecordBatch):
+    def identify(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Shingles with their text, and each text's number of shingles and name of its set."""
         owner, token = shingles(batch.column("text"))
         cuts = np.searchsorted(owner, np.arange(len(batch) + 1))
         digests = [hashlib.blake2b(token[a:b].tobytes(), digest_size=8).digest() for a, b in zip(cuts, cuts[1:], strict=False)]
-        mark = np.frombuffer(b"".join(digests), np.int64)
-        return owner, token, np.diff(cuts), mark
+        return owner, token, np.diff(cuts), np.frombuffer(b"".join(digests), np.int64)
 
     def describe(batch: pa.RecordBatch):
         _, _, n, mark = identify(batch)
@@ -215,62 +279,42 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     def sample(batch: pa.RecordBatch):
         owner, token, n, mark = identify(batch)
-        once = np.zeros(len(n), bool)
-        once[np.unique(mark, return_index=True)[1]] = True
-        yield _deal(*(x[_first(owner, token, np.where(once, _sampled(n), 0))] for x in (owner, token)), {"mark": mark}, parts)
+        take = np.zeros(len(n), np.int64)
+        once = np.unique(mark, return_index=True)[1]
+        take[once] = _sampled(n[once])
+        first = np.arange(len(token)) - np.searchsorted(owner, owner) < take[owner]
+        yield _deal(token[first], {"mark": mark[owner[first]]}, _SAMPLE, parts)
 
     every = stored(spans.map_texts(rows, describe, "doc_id long, n_shingles long, mark long"))
     kinds = every.where("mark IS NOT NULL").groupBy("mark").agg(F.min("doc_id").alias("least_id"), F.max("n_shingles").alias("n"))
 
-    shared = _each_part(spans.map_texts(rows, sample, _packed(["mark"])), ["mark"], _count_shared, "mark long, shared long")
-    enough = _least_shared(F.col("n"))
+    sampled = packed.each_part(spans.map_texts(rows, sample, packed.schema(_SAMPLE)), _SAMPLE, _count_shared, "mark long, shared long")
     chosen = stored(
-        kinds.join(shared.groupBy("mark").agg(F.sum("shared").alias("shared")), "mark")
-        .where((F.col("shared") >= enough) & F.col("least_id").isNotNull())
+        kinds.join(sampled.groupBy("mark").agg(F.sum("shared").alias("shared")), "mark")
+        .where((F.col("shared") >= _least_shared(F.col("n"))) & F.col("least_id").isNotNull())
         .select(F.col("least_id").alias("doc_id"), F.col("mark").alias("wanted"))
     )
 
     def gather(batch: pa.RecordBatch):
         _, token, n, mark = identify(batch)
         cuts = np.concatenate([[0], np.cumsum(n)])
-        wanted = batch.column("wanted").to_numpy()
-        at = np.flatnonzero(mark == wanted)
-        packed = pa.array([token[cuts[i] : cuts[i + 1]].tobytes() for i in at], pa.binary())
-        yield spans.batch(mark=mark[at], n=n[at].astype(np.int64), set=packed)
+        at = np.flatnonzero(mark == batch.column("wanted").to_numpy())
+        sets = pa.array([token[cuts[i] : cuts[i + 1]].tobytes() for i in at], pa.binary())
+        yield spans.batch(mark=mark[at], n=n[at].astype(np.int64), set=sets)
 
     few = F.broadcast(chosen) if chosen.count() <= SMALL else chosen
     sets = stored(spans.map_texts(rows.join(few, "doc_id"), gather, "mark long, n long, set binary").dropDuplicates(["mark"]))
+    sets = stored(_rare_first(sets, parts).where(WHOLE * F.col("shared") >= PART * F.col("n")))
 
-    def deal(frame: DataFrame, about: list[str], seed: int | None) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for whole in batches:
-                for i in range(0, len(whole), 500):
-                    batch = whole.slice(i, 500)
-                    size = np.array([len(s) // 8 for s in batch.column("set").to_pylist()])
-                    owner = np.repeat(np.arange(len(batch)), size)
-                    token = np.frombuffer(b"".join(batch.column("set").to_pylist()), np.uint64)
-                    at = slice(None) if seed is None else _first(owner, token, size - -(-PART * size // WHOLE) + 1, seed)
-                    if seed is not None:
-                        owner, token = owner[np.sort(at)], token[np.sort(at)]
-                    yield _deal(owner, token, {a: batch.column(a).to_numpy() for a in about}, parts)
-
-        return frame.select("set", *about).mapInArrow(run, _packed(about))
-
-    counted = _each_part(deal(sets, ["mark"], None), ["mark"], _count_shared, "mark long, shared long")
-    sets = stored(
-        sets.join(counted.groupBy("mark").agg(F.sum("shared").alias("shared")), "mark").where(WHOLE * F.col("shared") >= PART * F.col("n"))
-    )
-    about = ["mark", "n", "shared"]
-    stars = _each_part(deal(sets, about, ORDERS[0]), about, _stars, "a long, b long").distinct()
+    stars = packed.each_part(_prefixes(sets, _ABOUT, ORDERS[0], parts), _ABOUT, _stars, "a long, b long").distinct()
     links = _similar(stars, sets)
     groups = components(sets, links)
 
-    grouped, about = stored(sets.join(groups, "mark")), [*about, "group"]
-    passed = None
+    grouped, passed = stored(sets.join(groups, "mark")), None
     for seed in ORDERS:
-        pairs = _each_part(deal(grouped, about, seed), about, _across, "a long, b long").distinct()
-        passed = pairs if passed is None else passed.join(pairs, ["a", "b"])
-    more = _similar(passed, sets)
+        pairs = packed.each_part(_prefixes(grouped, _GROUPED, seed, parts), _GROUPED, _across, "a long, group long").distinct()
+        passed = pairs if passed is None else passed.join(pairs, ["a", "group"])
+    more = _similar_in_group(stored(passed), grouped)
     if more.take(1):
         groups = components(sets, links.union(more))
 
