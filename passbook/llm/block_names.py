@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from passbook.llm.storage import stored
+from passbook.llm.storage import sent_if_few, stored
 from passbook.sources.tables import read_table
 
 BLOCK_BYTES = 4096
@@ -99,7 +99,8 @@ def one_of_each(docs: DataFrame, **options: object) -> DataFrame:
     key = ["_id", "_digest"]
     found = stored(exact_duplicates(docs, **options).select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"), F.col("text_sha256").alias("_digest"), "kept"))
     rows = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "_digest": F.sha2(F.coalesce("text", F.lit("")), 256)})
-    left = rows.join(stored(found.groupBy(*key).agg(F.max("kept").alias("kept")).where(~F.col("kept")).select(*key)), key, "left_anti")
+    gone = stored(found.groupBy(*key).agg(F.max("kept").alias("kept")).where(~F.col("kept")).select(*key))
+    left = rows.join(sent_if_few(gone), key, "left_anti")
     if found.groupBy(*key).count().where("count > 1").take(1):  # rows that repeat an id and its text
         left = left.dropDuplicates(key)
     return left.select(docs.columns)

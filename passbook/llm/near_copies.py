@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passbook.llm import packed, spans
-from passbook.llm.storage import stored
+from passbook.llm.storage import sent_if_few, stored
 from passbook.sources.tables import read_table
 
 WORDS = 5
@@ -34,8 +34,6 @@ WORDS = 5
 PART, WHOLE = 3, 4
 #: Seeds of the shingle orders under which a set and a group must meet.
 ORDERS = (0x0, 0xA5A5A5A5A5A5A5A5, 0x3C6EF372FE94F82B)
-#: Below this many rows a table of two numbers is sent to every task; larger ones are joined by key.
-SMALL = 1_000_000
 #: Sets of a group that are compared with another set at once.
 BLOCK = 200
 
@@ -302,8 +300,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
         sets = pa.array([token[cuts[i] : cuts[i + 1]].tobytes() for i in at], pa.binary())
         yield spans.batch(mark=mark[at], n=n[at].astype(np.int64), set=sets)
 
-    few = F.broadcast(chosen) if chosen.count() <= SMALL else chosen
-    sets = stored(spans.map_texts(rows.join(few, "doc_id"), gather, "mark long, n long, set binary").dropDuplicates(["mark"]))
+    sets = stored(spans.map_texts(rows.join(sent_if_few(chosen), "doc_id"), gather, "mark long, n long, set binary").dropDuplicates(["mark"]))
     sets = stored(_rare_first(sets, parts).where(WHOLE * F.col("shared") >= PART * F.col("n")))
 
     stars = packed.each_part(_prefixes(sets, _ABOUT, ORDERS[0], parts), _ABOUT, _stars, "a long, b long").distinct()
@@ -326,7 +323,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
 def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of near copies, that with the smallest id."""
     found = near_copies(docs).where("component_id IS NOT NULL AND doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(stored(found), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(sent_if_few(stored(found)), "doc_id", "left_anti").select(docs.columns)
 
 
 def _sampled(n: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from passbook.session import checkpoint_root
 
@@ -18,3 +19,13 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_root(df.sparkSession)}/table-{uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Tables of at most so many short rows are sent to every task.
+FEW = 250_000
+
+
+def sent_if_few(df: DataFrame) -> DataFrame:
+    """A stored table for the smaller side of a join: broadcast when it has at most
+    ``FEW`` rows, otherwise joined by key."""
+    return F.broadcast(df) if df.count() <= FEW else df
