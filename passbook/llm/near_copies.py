@@ -64,7 +64,7 @@ _PLACED = {**_SAMPLE, "at": np.uint32}
 #: In how many sets the shingle at a place occurs.
 _SPREAD = {"mark": np.int64, "at": np.uint32, "spread": np.uint32}
 _ABOUT = {**_SAMPLE, "n": np.uint32, "shared": np.uint32}
-_GROUPED = {**_ABOUT, "group": np.int64}
+_GROUPED = {**_ABOUT, "group": np.int64, "early": np.uint8}
 
 
 def _deal(token: np.ndarray, about: dict[str, np.ndarray], kinds: dict[str, type], parts: int) -> pa.RecordBatch:
@@ -113,7 +113,7 @@ def _across(part: int, items: dict[str, np.ndarray]) -> pa.RecordBatch:
     those sets look for partners.
     """
     order = np.lexsort((items["group"], items["token"]))
-    token, mark, group = (items[k][order] for k in ("token", "mark", "group"))
+    token, mark, group, early = (items[k][order] for k in ("token", "mark", "group", "early"))
     n, shared = (items[k][order].astype(np.int64) for k in ("n", "shared"))
     cuts = [*np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]])), len(token)]
     found = [np.zeros((2, 0), np.int64)]
@@ -121,11 +121,14 @@ def _across(part: int, items: dict[str, np.ndarray]) -> pa.RecordBatch:
         if group[start] == group[stop - 1]:
             continue
         at = slice(start, stop)
-        m, k, s, g = mark[at], n[at], shared[at], group[at]
+        m, k, s, g, e = mark[at], n[at], shared[at], group[at], early[at] > 0
         names, size = np.unique(g, return_counts=True)
         largest = names[size.argmax()]
         for i in np.flatnonzero(g != largest):
-            others = np.unique(g[(g != g[i]) & ((g == largest) | (g > g[i])) & _fit(k[i], k, s[i], s)])
+            # The first shingle that two similar sets share is among the first seventh of the smaller one.
+            smaller = (k < k[i]) | (k == k[i]) & (m < m[i])
+            fits = np.where(smaller, e, e[i]) & _fit(k[i], k, s[i], s)
+            others = np.unique(g[(g != g[i]) & ((g == largest) | (g > g[i])) & fits])
             found.append(np.stack([np.full(len(others), m[i]), others]))
     pairs = np.unique(np.concatenate(found, axis=1), axis=1)
     return spans.batch(a=pairs[0], group=pairs[1])
@@ -240,7 +243,7 @@ def _prefixes(sets: DataFrame, kinds: dict[str, type], seed: int, parts: int) ->
     """The first quarter of each set, dealt by shingle: rare shingles first, and in
     the order of ``seed`` among equally rare ones.  Lone shingles take their place
     in the prefix but needn't be dealt."""
-    about = [k for k in kinds if k != "token"]
+    about = [k for k in kinds if k not in ("token", "early")]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
@@ -248,8 +251,10 @@ def _prefixes(sets: DataFrame, kinds: dict[str, type], seed: int, parts: int) ->
             spread = np.frombuffer(b"".join(batch.column("spreads").to_pylist()), np.uint32)
             order = np.lexsort((spans.mix(token ^ np.uint64(seed)), spread, owner))
             place = np.arange(len(token)) - np.repeat(np.cumsum(size) - size, size)
-            at = order[(place < (size - -(-PART * size // WHOLE) + 1)[owner]) & (spread[order] > 1)]
-            yield _deal(token[at], {k: batch.column(k).to_numpy()[owner[at]] for k in about}, kinds, parts)
+            dealt = (place < (size - -(-PART * size // WHOLE) + 1)[owner]) & (spread[order] > 1)
+            at, early = order[dealt], (place < (size - -(-2 * PART * size // (PART + WHOLE)) + 1)[owner])[dealt]
+            own = {k: batch.column(k).to_numpy()[owner[at]] for k in about}
+            yield _deal(token[at], own | {"early": early}, kinds, parts)
 
     return sets.select("set", "spreads", *about).mapInArrow(deal, packed.schema(kinds))
 
