@@ -13,7 +13,7 @@ from passbook.llm import spans
 
 def parts_of(df: DataFrame) -> int:
     """Parts to deal items to: they follow the shuffle partitions, which are sized to the data."""
-    return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def schema(kinds: dict[str, type]) -> str:
