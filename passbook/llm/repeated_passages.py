@@ -71,13 +71,20 @@ def _expand(start: np.ndarray, count: np.ndarray) -> np.ndarray:
 
 
 def _first(columns: list[np.ndarray], items: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Items sorted by ``columns`` and place, and which of them are the first with their values."""
+    """Items sorted by ``columns`` and place, and which of them are the first with
+    their values.  A row that repeats an id and its text is no other place."""
     order = np.lexsort((items["start"], items["tie"], items["doc"], *columns))
-    new = np.zeros(len(order), bool)
-    new[:1] = True
-    for c in columns:
-        new[1:] |= c[order][1:] != c[order][:-1]
-    return order, new
+
+    def changes(values: list[np.ndarray]) -> np.ndarray:
+        new = np.zeros(len(order), bool)
+        new[:1] = True
+        for v in values:
+            new[1:] |= v[order][1:] != v[order][:-1]
+        return new
+
+    new = changes(columns)
+    other = new | changes([items[k] for k in _PLACE])
+    return order[other], new[other]
 
 
 def _ranges(items: dict[str, np.ndarray], at: np.ndarray, is_open: np.ndarray) -> pa.RecordBatch:
@@ -109,8 +116,8 @@ def _phrases(rows: DataFrame, parts: int) -> DataFrame:
             "count": count,
         }
         order, new = _first([items["name"]], items)
-        part = np.zeros(len(order), np.int64)
-        part[order] = np.where(new, items["trigger"][order] % parts, parts + items["home"][order])
+        items = {k: v[order] for k, v in items.items()}
+        part = np.where(new, items["trigger"] % parts, parts + items["home"]).astype(np.int64)
         yield packed.deal(part, items, _PHRASE)
 
     return spans.map_texts(rows, run, packed.schema(_PHRASE))
@@ -176,14 +183,10 @@ def _strings(parts: int) -> object:
 
 
 def _again(part: int, items: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """The strings that start earlier elsewhere.  A row that repeats an id and a text is no other place."""
+    """The strings that start earlier elsewhere."""
     order, new = _first([items["name"]], items)
-    same = np.zeros(len(order), bool)
-    same[1:] = ~new[1:]
-    for k in _PLACE:
-        same[1:] &= items[k][order][1:] == items[k][order][:-1]
-    again = order[~new & ~same]
-    return _ranges(items | {"count": np.ones(len(order), np.uint32)}, again, np.zeros(len(again)))
+    again = order[~new]
+    return _ranges(items | {"count": np.ones(len(items["doc"]), np.uint32)}, again, np.zeros(len(again)))
 
 
 def _cut(texts: pa.Table, ranges: _Ranges):
