@@ -16,7 +16,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,11 +27,13 @@ from passbook.sources.tables import read_table
 LENGTH = 100
 #: Bytes of a rolling hash.  Shorter ones repeat by chance, longer ones set more triggers.
 GRAM = 24
+#: A string holds its trigger and at least this much on one side of it.
+BESIDE = (LENGTH - GRAM) // 2
 
-#: A place is a text (the part that holds it, its id, and a hash that tells texts
-#: with one id apart) and a start in it.
-_PLACE = {"home": np.uint32, "doc": np.int64, "tie": np.int64, "start": np.uint32}
-_PHRASE = {"trigger": np.uint32, "name": np.uint64, **_PLACE, "count": np.uint32}
+#: A place is a text (its id, and a hash that tells texts with one id apart) and a start in it.
+_PLACE = {"doc": np.int64, "tie": np.uint32, "start": np.uint32}
+#: ``left`` and ``right`` tell what stands beside the trigger, over ``BESIDE`` bytes.
+_PHRASE = {"trigger": np.uint32, "left": np.uint16, "right": np.uint16, "name": np.uint64, **_PLACE, "count": np.uint32}
 _STRING = {"name": np.uint64, **_PLACE}
 #: ``count`` strings from ``start`` on; ``open`` where they are still to be compared one by one.
 _RANGE = {**_PLACE, "count": np.uint32, "open": np.uint8}
@@ -64,6 +66,14 @@ def _ids(column: pa.Array) -> np.ndarray:
     return column.fill_null(np.iinfo(np.int64).max).to_numpy(zero_copy_only=False)
 
 
+_PRIME = 2147483647
+
+
+def _home(low: np.ndarray | Column, parts: int) -> np.ndarray | Column:
+    """The part that holds a document's text, from its id modulo ``_PRIME``; for arrays and columns alike."""
+    return (low * low + 1103515245 * low) % _PRIME % parts
+
+
 def _expand(start: np.ndarray, count: np.ndarray) -> np.ndarray:
     """``count[i]`` numbers from ``start[i]`` on, for every i."""
     count = count.astype(np.int64)
@@ -87,9 +97,9 @@ def _first(columns: list[np.ndarray], items: dict[str, np.ndarray]) -> tuple[np.
     return order[other], new[other]
 
 
-def _ranges(items: dict[str, np.ndarray], at: np.ndarray, is_open: np.ndarray) -> pa.RecordBatch:
+def _ranges(items: dict[str, np.ndarray], at: np.ndarray, is_open: np.ndarray, parts: int) -> pa.RecordBatch:
     out = {k: items[k][at] for k in _PLACE} | {"count": items["count"][at], "open": is_open}
-    return packed.deal(out["home"].astype(np.int64), out, _RANGE)
+    return packed.deal(_home(out["doc"] % _PRIME, parts), out, _RANGE)
 
 
 def _phrases(rows: DataFrame, parts: int) -> DataFrame:
@@ -107,17 +117,18 @@ def _phrases(rows: DataFrame, parts: int) -> DataFrame:
         start, trigger = starts[first], trigger[first]
         text = np.searchsorted(offsets, start, "right") - 1
         items = {
-            "trigger": (hasher.spans(trigger, trigger + GRAM) & np.uint64(0xFFFFFFFF)).astype(np.uint32),
+            "trigger": hasher.spans(trigger, trigger + GRAM) & np.uint64(0xFFFFFFFF),
+            "left": hasher.spans(np.maximum(trigger - BESIDE, offsets[text]), trigger) & np.uint64(0xFFFF),
+            "right": hasher.spans(trigger + GRAM, np.minimum(trigger + GRAM + BESIDE, offsets[text + 1])) & np.uint64(0xFFFF),
             "name": hasher.spans(start, start + count + LENGTH - 1),
             "doc": _ids(batch.column("doc_id"))[text],
             "tie": batch.column("tie").to_numpy()[text],
-            "home": batch.column("home").to_numpy()[text],
             "start": start - offsets[text],
             "count": count,
         }
         order, new = _first([items["name"]], items)
         items = {k: v[order] for k, v in items.items()}
-        part = np.where(new, items["trigger"] % parts, parts + items["home"]).astype(np.int64)
+        part = np.where(new, items["trigger"] % parts, parts + _home(items["doc"] % _PRIME, parts)).astype(np.int64)
         yield packed.deal(part, items, _PHRASE)
 
     return spans.map_texts(rows, run, packed.schema(_PHRASE))
@@ -146,13 +157,15 @@ def _compare(parts: int) -> object:
     def run(part: int, items: dict[str, np.ndarray]) -> pa.RecordBatch:
         """Which phrases repeat, and which share a trigger with a different phrase."""
         if part >= parts:
-            return _ranges(items, np.arange(len(items["doc"])), np.zeros(len(items["doc"])))
+            return _ranges(items, np.arange(len(items["doc"])), np.zeros(len(items["doc"])), parts)
         order, new = _first([items["name"], items["trigger"]], items)
-        _, code, names = np.unique(items["trigger"][order][new], return_inverse=True, return_counts=True)
-        several = np.zeros(len(order), bool)
-        several[new] = names[code] > 1
+        # Different phrases can share a string only where they agree on one side of the trigger.
+        trigger, several = items["trigger"][order][new].astype(np.int64), np.zeros(len(order), bool)
+        for side in ("left", "right"):
+            _, code, names = np.unique(trigger << 16 | items[side][order][new], return_inverse=True, return_counts=True)
+            several[new] |= names[code] > 1
         wanted = ~new | several
-        return _ranges(items, order[wanted], several[wanted])
+        return _ranges(items, order[wanted], several[wanted], parts)
 
     return run
 
@@ -173,7 +186,7 @@ def _strings(parts: int) -> object:
                 own = {k: v[at] for k, v in ranges.items.items()}
                 data, offsets = spans.utf8(batch.column("text"))
                 begin = _expand(own["start"] + offsets[text], own["count"])
-                items = {k: np.repeat(own[k], own["count"]) for k in ("home", "doc", "tie")}
+                items = {k: np.repeat(own[k], own["count"]) for k in ("doc", "tie")}
                 items["start"] = _expand(own["start"].astype(np.int64), own["count"])
                 items["name"] = spans.Hasher(data).spans(begin, begin + LENGTH)
                 found.append(packed.deal((items["name"] % np.uint64(parts)).astype(np.int64), items, _STRING))
@@ -182,11 +195,14 @@ def _strings(parts: int) -> object:
     return run
 
 
-def _again(part: int, items: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """The strings that start earlier elsewhere."""
-    order, new = _first([items["name"]], items)
-    again = order[~new]
-    return _ranges(items | {"count": np.ones(len(items["doc"]), np.uint32)}, again, np.zeros(len(again)))
+def _again(parts: int) -> object:
+    def run(part: int, items: dict[str, np.ndarray]) -> pa.RecordBatch:
+        """The strings that start earlier elsewhere."""
+        order, new = _first([items["name"]], items)
+        again = order[~new]
+        return _ranges(items | {"count": np.ones(len(items["doc"]), np.uint32)}, again, np.zeros(len(again)), parts)
+
+    return run
 
 
 def _cut(texts: pa.Table, ranges: _Ranges):
@@ -212,14 +228,14 @@ def _cut(texts: pa.Table, ranges: _Ranges):
 def _without_repeats(docs: DataFrame, finish: object, schema: str | StructType) -> DataFrame:
     """``finish`` applied to every run of texts and what is left of them."""
     parts = packed.parts_of(docs)
-    rows = docs.withColumns(
-        {"_id": F.col("doc_id").cast("long"), "_tie": F.xxhash64("text"), "_home": F.pmod(F.xxhash64("doc_id"), F.lit(parts))}
-    )
-    phrases = _phrases(rows.select(F.col("_id").alias("doc_id"), "text", F.col("_tie").alias("tie"), F.col("_home").alias("home")), parts)
+    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(np.iinfo(np.int64).max))
+    tie = F.coalesce(F.xxhash64("text"), F.lit(0)).bitwiseAND(F.lit(0xFFFFFFFF))
+    rows = docs.withColumns({"_id": F.col("doc_id").cast("long"), "_tie": tie, "_home": _home(F.pmod(number, F.lit(_PRIME)), parts)})
+    phrases = _phrases(rows.select(F.col("_id").alias("doc_id"), "text", F.col("_tie").alias("tie")), parts)
     known = stored(packed.each_part(phrases, _PHRASE, _compare(parts), packed.schema(_RANGE)))
     texts = rows.groupBy("_home")
     strings = texts.cogroup(known.groupBy("part")).applyInArrow(_strings(parts), packed.schema(_STRING))
-    every = known.union(packed.each_part(strings, _STRING, _again, packed.schema(_RANGE)))
+    every = known.union(packed.each_part(strings, _STRING, _again(parts), packed.schema(_RANGE)))
 
     def run(texts: pa.Table, ranges: pa.Table) -> pa.Table:
         own = _Ranges(ranges)
