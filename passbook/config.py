@@ -1,7 +1,7 @@
 """The job configuration as a small immutable object.
 
 Keyword lists and bank layouts are configuration, not data: they do not
-grow with the ledger.  They are collected once (behind a size check) and
+grow with the ledger.  They are collected once and
 turned into literal expressions, so keyword tests compile into generated
 code instead of joins.
 """
@@ -11,34 +11,15 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from passbook.sources.settings import SCALAR_SETTINGS, keyword_rules, load_bank_layouts
+from passbook.sources.settings import keyword_rules, load_bank_layouts
 from passbook.sources.tables import read_table
 
-#: Upper bound on configuration rows collected to the driver.  Keyword
-#: lists written by hand stay far below it; a table above it is not
-#: configuration and is refused rather than pulled through the driver.
-MAX_CONFIG_ROWS = 50_000
-
-
-class ConfigTooLarge(ValueError):
-    pass
-
-
-def collect_bounded(df: DataFrame, what: str, limit: int = MAX_CONFIG_ROWS) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ConfigTooLarge(f"{what} has more than {limit} rows; it is not a configuration table")
-    return rows
-
-
 @dataclass(frozen=True)
 class Settings:
-    """Keyword lists by setting name, plus the scalar settings."""
+    """Keyword lists by setting name, and the banks' header aliases."""
 
     lists: dict[str, tuple[str, ...]] = field(default_factory=dict)
-    scalars: dict[str, str | None] = field(default_factory=dict)
     layouts: tuple[tuple[str, str, str, str], ...] = ()
 
     def keywords(self, name: str) -> tuple[str, ...]:
@@ -58,25 +39,17 @@ class Settings:
 
     @classmethod
     def from_tables(cls, app_settings: DataFrame, bank_layouts: DataFrame | None = None) -> "Settings":
-        rules = collect_bounded(keyword_rules(app_settings).orderBy("setting", "position"), "app_settings")
+        rules = keyword_rules(app_settings).orderBy("setting", "position").collect()
         lists: dict[str, list[str]] = {}
         for r in rules:
             lists.setdefault(r["setting"], []).append(r["keyword"])
-        scalars = {
-            r["setting"]: r["value"]
-            for r in collect_bounded(
-                app_settings.where(F.col("setting").isin(*SCALAR_SETTINGS)), "app_settings"
-            )
-        }
         layouts: tuple = ()
         if bank_layouts is not None:
             layouts = tuple(
                 (r["bank_key"], r["field"], r["alias"], r["alias_lower"])
-                for r in collect_bounded(
-                    load_bank_layouts(bank_layouts).orderBy("bank_key", "field", "alias"), "bank_layouts"
-                )
+                for r in load_bank_layouts(bank_layouts).orderBy("bank_key", "field", "alias").collect()
             )
-        return cls({k: tuple(v) for k, v in lists.items()}, scalars, layouts)
+        return cls({k: tuple(v) for k, v in lists.items()}, layouts)
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str, with_layouts: bool = False) -> "Settings":

@@ -99,9 +99,9 @@ def exact_median(
         return F.max(F.when(hit, F.col("_bv")))
 
     picked = ranked.groupBy(*gk).agg(at("_k1").alias("_m1"), at("_k2").alias("_m2"))
-    result = picked.select(
-        *gk, ((F.col("_m1").cast("double") + F.col("_m2").cast("double")) / 2).alias(out)
-    )
+    lost = F.raise_error(F.lit("the middle rank lies outside its quantile bracket; raise margin"))
+    middle = [F.coalesce(F.col(m).cast("double"), lost) for m in ("_m1", "_m2")]
+    result = picked.select(*gk, ((middle[0] + middle[1]) / 2).alias(out))
     return result if keys else result.drop(_ALL)
 
 

@@ -276,8 +276,9 @@ def approx_merchant_medians(mtx: DataFrame, accuracy: int = 10_000) -> DataFrame
 
 def approx_distinct_merchants(mtx: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct merchants per account from an HLL sketch, which
-    keeps a small exact list for low cardinalities."""
+    keeps a small exact list for low cardinalities.  The sketch skips empty
+    strings, so every name gets a letter in front."""
     return mtx.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("merchant_records"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(NAME, lg_config_k)).alias("approx_merchants"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("n"), NAME), lg_config_k)).alias("approx_merchants"),
     )

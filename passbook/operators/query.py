@@ -58,7 +58,7 @@ def within_dates(txns: DataFrame, start: str | dt.date | None, end: str | dt.dat
 def equals_ignore_case(c: Column, value: str) -> Column:
     """Text equality without regard to letter case; accents and every other
     character must match as written (no Unicode normalisation)."""
-    return F.lower(c) == F.lower(F.lit(value))
+    return F.lower(F.upper(c)) == F.lower(F.upper(F.lit(value)))
 
 
 def aggregate_transactions(txns: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from passbook.config import Settings
 from passbook.session import checkpoint_root
 from passbook.operators.enrich import enrich_transactions
 from passbook.operators.query import within_dates
-from passbook.sources.tables import read_table, spread
+from passbook.sources.tables import read_table
 
 
 def posted(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def enriched(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFr
     raw = posted(spark, base_dir)
     if start is not None or end is not None:
         raw = within_dates(raw, start, end)
-    return enrich_transactions(spread(raw), settings(spark, base_dir))
+    return enrich_transactions(raw, settings(spark, base_dir))
 
 
 def materialize(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -29,20 +29,3 @@ def stream_source(spark: SparkSession, base_dir: str, name: str) -> tuple[str, s
     if is_directory(spark, path):
         return path, None
     return base_dir.rstrip("/"), f"{name}.parquet"
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work at least one task per core.
-
-    A source with fewer splits than the cluster's parallelism (a small
-    table in one file with one row group) would otherwise run every
-    narrow step in a handful of tasks.  Large inputs already have many
-    splits and pass through unchanged, without a shuffle."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the input as it is
-        return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df

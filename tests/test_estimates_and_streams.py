@@ -5,6 +5,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from passbook.operators.merchants import approx_distinct_merchants
 from passbook.plans import acquisition, merchants, streams
 
 
@@ -25,6 +26,12 @@ def test_approx_merchant_medians_rank_error(spark, sf001):
         assert min(abs(r - target) for r in ranks) <= 0.001 * n + 1e-9, name
 
 
+def test_an_empty_merchant_name_counts(spark):
+    rows = [("a1", name) for name in ("", "x", "y", "x")]
+    found = approx_distinct_merchants(spark.createDataFrame(rows, "account_id string, merchant_name string")).first()
+    assert (found.merchant_records, found.approx_merchants) == (4, 3)
+
+
 def test_approx_distinct_merchants_within_bounds(spark, sf001):
     approx = {r.account_id: (r.merchant_records, r.approx_merchants) for r in merchants.approx_distinct_merchants(spark, sf001).collect()}
     exact = {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from passbook.operators import ingest as I
 from passbook.sources.statements import unnest_statement_tables
 
-HEADER = ["Txn(cid:9)Date", "Transaction\nDetails", "Withdrawals", "Deposits", "Balance*"]
+HEADER = ["Posted(cid:9)On", "Narrative\nText", "Paid Out", "Paid In", "Running Total*"]
 # Statement rows made up for the tests: title, blank, header, two good rows, then bad rows.
 ROWS = [
     (0, ["Account summary", None]),
@@ -44,11 +44,11 @@ def _run(spark, settings, raw):
 
 
 def test_raw_rows_golden(spark, test_settings):
-    txns, rejected = _run(spark, test_settings, _rows(spark, "axisbank_statement_april_2025"))
+    txns, rejected = _run(spark, test_settings, _rows(spark, "tamarindbank_statement_april_2025"))
     t = {r.row_no: r for r in txns.collect()}
     assert sorted(t) == [3, 4]
     r3, r4 = t[3], t[4]
-    assert r3.bank_name == "AXIS BANK"
+    assert r3.bank_name == "TAMARIND BANK"
     assert (r3.date, r3.day_of_week, r3.is_weekend, r3.quarter) == (dt.date(2025, 4, 5), "Saturday", True, "Q2")
     assert r3.description == "POS MEGASTORE"
     assert (r3.debit, r3.credit, r3.balance) == (Decimal("123456.50"), Decimal("0.00"), Decimal("900.00"))
@@ -59,7 +59,7 @@ def test_raw_rows_golden(spark, test_settings):
 
 
 def test_every_aligned_row_is_accepted_or_rejected(spark, test_settings):
-    raw = _rows(spark, "axisbank_statement_april_2025")
+    raw = _rows(spark, "tamarindbank_statement_april_2025")
     blank_free = I.drop_blank_rows(raw)
     aligned = I.align_statement_rows(blank_free, test_settings)
     txns, rejected = _run(spark, test_settings, raw)
@@ -74,9 +74,9 @@ def test_unknown_bank_gives_no_transactions(spark, test_settings):
 
 
 def test_unmapped_amount_header_rejects_every_row(spark, test_settings):
-    header = ["Txn(cid:9)Date", "Transaction\nDetails", "Withdrawal (Dr)", "Deposits", "Balance*"]
+    header = ["Posted(cid:9)On", "Narrative\nText", "Sent (Dr)", "Paid In", "Running Total*"]
     rows = [(n, header if n in (2, 5) else cells) for n, cells in ROWS]
-    txns, rejected = _run(spark, test_settings, _rows(spark, "axisbank_statement_april_2025", rows))
+    txns, rejected = _run(spark, test_settings, _rows(spark, "tamarindbank_statement_april_2025", rows))
     assert txns.count() == 0
     reasons = {r.row_no: r.reason for r in rejected.collect()}
     assert reasons[3] == "missing_amount_column" and reasons[4] == "missing_amount_column"
@@ -84,24 +84,24 @@ def test_unmapped_amount_header_rejects_every_row(spark, test_settings):
 
 def test_no_header(spark, test_settings):
     rows = [(n, c) for n, c in ROWS if n not in (2, 5)]
-    txns, rejected = _run(spark, test_settings, _rows(spark, "axisbank_statement_april_2025", rows, False))
+    txns, rejected = _run(spark, test_settings, _rows(spark, "tamarindbank_statement_april_2025", rows, False))
     assert txns.count() == 0
     assert {r.reason for r in rejected.collect()} == {"no_header"}
 
 
 def test_two_banks_in_name_last_wins(spark, test_settings):
-    df = spark.createDataFrame([("axiskotak_x",), ("Canara_2024",), ("zzz",)], "document_id string")
+    df = spark.createDataFrame([("tamarindpeacock_x",), ("Monsoon_2024",), ("zzz",)], "document_id string")
     got = {r.document_id: (r.bank_name, r.bank_key, r.has_layout) for r in I.identify_banks(df, test_settings).collect()}
     assert got == {
-        "axiskotak_x": ("KOTAK BANK", "KOTAK", True),
-        "Canara_2024": ("CANARA BANK", "CANARA", True),
+        "tamarindpeacock_x": ("PEACOCK BANK", "PEACOCK", True),
+        "Monsoon_2024": ("MONSOON BANK", "MONSOON", True),
         "zzz": ("UnknownBank", "UNKNOWNBANK", False),
     }
 
 
 def test_rightmost_alias_wins(spark, test_settings):
-    rows = [(0, ["Date", "Transaction", "Balance", "debit", "credit", "Balance"]), (1, ["01/02/2025", "X", "1", "2", "", "3"])]
-    maps = I.detect_column_maps(_rows(spark, "axis_s", rows, False), test_settings).collect()
+    rows = [(0, ["Day", "Remarks", "Running Total", "Out", "In", "Running Total"]), (1, ["01/02/2025", "X", "1", "2", "", "3"])]
+    maps = I.detect_column_maps(_rows(spark, "tamarind_s", rows, False), test_settings).collect()
     header = [m for m in maps if m.row_no == 0][0]
     assert header.column_map == {"date": 0, "description": 1, "balance": 5, "debit": 3, "credit": 4}
     assert header.is_header
@@ -140,13 +140,13 @@ def test_unnest_walks_in_reading_order(spark):
 
 def test_header_without_rows_counts_as_processed(spark, test_settings):
     # Made-up documents: one with rows, one ending at its header, one of an unknown bank.
-    rows = [("axis_a", 0, 0, 0, HEADER), ("axis_a", 0, 0, 1, ["07/04/2025", "SALARY", "", "5", "5"]),
-            ("axis_b", 0, 0, 0, ["title"]), ("axis_b", 0, 0, 1, HEADER),
+    rows = [("tamarind_a", 0, 0, 0, HEADER), ("tamarind_a", 0, 0, 1, ["07/04/2025", "SALARY", "", "5", "5"]),
+            ("tamarind_b", 0, 0, 0, ["title"]), ("tamarind_b", 0, 0, 1, HEADER),
             ("other_c", 0, 0, 0, HEADER)]
     raw = spark.createDataFrame(rows, "document_id string, page_no int, table_no int, row_no bigint, cells array<string>")
     blank_free = I.drop_blank_rows(raw)
     found = {r.document_id for r in I.headers(I.detect_column_maps(blank_free, test_settings)).collect()}
-    assert found == {"axis_a", "axis_b"}
+    assert found == {"tamarind_a", "tamarind_b"}
     txns, rejected = _run(spark, test_settings, raw)
-    assert [r.document_id for r in txns.collect()] == ["axis_a"]
+    assert [r.document_id for r in txns.collect()] == ["tamarind_a"]
     assert {(r.document_id, r.reason) for r in rejected.collect()} == {("other_c", "no_layout")}

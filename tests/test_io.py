@@ -29,19 +29,19 @@ def test_list_statement_files_matches_scan(spark):
 def test_read_layouts_json(spark):
     # A layout document made up for the test.
     doc = {
-        "AXIS": {"header": {"date": ["Date", "Txn Date"], "debit": ["Withdrawals"]}, "date_formats": ["%d/%m/%Y"]},
-        "kotak": {"header": {"description": ["Narration"]}},
+        "TAMARIND": {"header": {"date": ["Day", "Posted On"], "debit": ["Paid Out"]}, "date_formats": ["%d/%m/%Y"]},
+        "monsoon": {"header": {"description": ["Remarks"]}},
     }
     path = os.path.join(tempfile.mkdtemp(prefix="passbook-layout-"), "layouts.json")
     with open(path, "w") as f:
         json.dump(doc, f)
     rows = sorted(tuple(r) for r in read_layouts_json(spark, path).collect())
     assert rows == [
-        ("AXIS", "date_formats", "date_formats", "%d/%m/%Y"),
-        ("AXIS", "header", "date", "Date"),
-        ("AXIS", "header", "date", "Txn Date"),
-        ("AXIS", "header", "debit", "Withdrawals"),
-        ("KOTAK", "header", "description", "Narration"),
+        ("MONSOON", "header", "description", "Remarks"),
+        ("TAMARIND", "date_formats", "date_formats", "%d/%m/%Y"),
+        ("TAMARIND", "header", "date", "Day"),
+        ("TAMARIND", "header", "date", "Posted On"),
+        ("TAMARIND", "header", "debit", "Paid Out"),
     ]
 
 

@@ -51,7 +51,6 @@ def test_normalize_header(spark):
     ]
 
 
-def test_normalize_header_is_idempotent(spark):
-    values = ["A (cid:12) b", "ÀB  c!", "x\ty"]
-    once = _apply(spark, normalize_header, values)
-    assert _apply(spark, normalize_header, once) == once
+def test_normalize_header_keeps_the_spaces_around_removed_marks(spark):
+    values = ["Tamarind Bank - Statement of Account", "A (cid:12) b", "x\ty"]
+    assert _apply(spark, normalize_header, values) == ["tamarind bank  statement of account", "a b", "x y"]
