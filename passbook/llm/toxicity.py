@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passbook.llm import spans
+from passbook.llm.storage import stored
 from passbook.sources.tables import read_table
 
 #: Labelled documents that the model is fitted on.
@@ -62,8 +63,8 @@ def _strength(count: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     return count / np.sqrt(np.maximum(n_words, 1))
 
 
-def _labelled(docs: DataFrame, labels: DataFrame, most: int) -> list[tuple[int, int, bytes]]:
-    """Grade, number of words and feature counts of at most ``most`` labelled documents, chosen by the hash of their id."""
+def _labelled(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """``grade``, ``n_words``, and the features with their counts of at most ``most`` labelled documents, chosen by the hash of their id."""
     chosen = (
         labels.where(F.col("grade").isNotNull() & F.col("doc_id").isNotNull())
         .groupBy("doc_id")
@@ -74,65 +75,81 @@ def _labelled(docs: DataFrame, labels: DataFrame, most: int) -> list[tuple[int,
 
     def run(batch: pa.RecordBatch):
         text, feature, n_words = _features(batch.column("text"))
-        order = np.argsort(text, kind="stable")
-        cuts = np.searchsorted(text[order], np.arange(1, len(n_words)))
-        counted = (np.unique(f, return_counts=True) for f in np.split(feature[order], cuts))
-        sets = [f.tobytes() + n.astype(np.uint64).tobytes() for f, n in counted]
-        yield spans.batch(grade=batch.column("grade"), n_words=n_words, features=pa.array(sets, pa.binary()))
+        order = np.lexsort((feature, text))
+        text, feature = text[order], feature[order]
+        new = np.ones(len(text), bool)
+        new[1:] = (text[1:] != text[:-1]) | (feature[1:] != feature[:-1])
+        first = np.flatnonzero(new)
+        cuts = pa.array(np.searchsorted(text[first], np.arange(len(n_words) + 1)), pa.int32())
+        yield spans.batch(
+            grade=batch.column("grade"),
+            n_words=n_words,
+            features=pa.ListArray.from_arrays(cuts, pa.array(feature[first].view(np.int64))),
+            counts=pa.ListArray.from_arrays(cuts, pa.array(np.diff(np.append(first, len(text))))),
+        )
 
     # At most ``most`` rows of two numbers: small enough to send to every task.
     rows = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id").select("grade", "text")
-    found = spans.map_texts(rows, run, "grade int, n_words long, features binary").collect()
+    found = spans.map_texts(rows, run, "grade int, n_words long, features array<long>, counts array<long>")
     # Copies of one text say no more than one of them.
-    return sorted({(r.grade, r.n_words, bytes(r.features)) for r in found})
+    return stored(found.dropDuplicates())
+
+
+def _telling(sample: DataFrame, graded: int, clean: int) -> list[int]:
+    """The features that set graded documents apart, by their shares in both kinds."""
+    shares = (
+        sample.select((F.col("grade") > 0).cast("long").alias("bad"), F.explode("features").alias("feature"))
+        .groupBy("feature")
+        .agg((F.sum("bad") / graded).alias("graded"), (F.sum(1 - F.col("bad")) / max(1, clean)).alias("clean"))
+    )
+    fits = shares.where((F.col("graded") >= LEAST_SHARE) & (F.col("graded") >= LEAST_LIFT * F.col("clean")))
+    return [r.feature for r in fits.orderBy(F.col("clean") - F.col("graded"), "feature").limit(MAX_FEATURES).collect()]
 
 
 def fit(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED, steps: int = 500) -> SeverityModel:
     """Fit on ``labels`` (``doc_id``, ``grade`` 0, 1, 2, ...; null grades are ignored).
 
-    With fewer than two different grades no text is rated above the lowest.
+    Spark picks the features; only their counts, at most ``MAX_FEATURES`` for
+    each of ``most`` documents, reach the driver.  With fewer than two
+    different grades no text is rated above the lowest.
     """
     sample = _labelled(docs, labels, most)
-    grade = np.array([g for g, _, _ in sample], np.int64)
-    n_grades = int(grade.max(initial=0)) + 1
-    if n_grades < 2 or grade.min() == grade.max():
+    sizes = {r.grade: r["count"] for r in sample.groupBy("grade").count().collect()}
+    if len(sizes) < 2:
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([40.0]))
-
-    sets = [np.frombuffer(f, np.uint64).reshape(2, -1) for _, _, f in sample]
-    owner = np.repeat(np.arange(len(sets)), [s.shape[1] for s in sets])
-    features, code = np.unique(np.concatenate([s[0] for s in sets]), return_inverse=True)
-    graded = np.bincount(code, weights=(grade > 0)[owner], minlength=len(features)) / (grade > 0).sum()
-    clean = np.bincount(code, weights=(grade == 0)[owner], minlength=len(features)) / max(1, (grade == 0).sum())
-    fits = np.flatnonzero((graded >= LEAST_SHARE) & (graded >= LEAST_LIFT * clean))
-    fits = np.sort(fits[np.argsort(-(graded - clean)[fits], kind="stable")][:MAX_FEATURES])
-    place = np.full(len(features), -1)
-    place[fits] = np.arange(len(fits))
-    used = place[code] >= 0
-    row, col = owner[used], place[code][used]
-    n_words = np.array([n for _, n, _ in sample])
-    value = _strength(np.concatenate([s[1] for s in sets])[used].astype(float), n_words[row])
+    n_grades = max(sizes) + 1
+
+    fits = _telling(sample, sum(n for g, n in sizes.items() if g > 0), sizes.get(0, 0))
+    counted = F.filter(F.arrays_zip("features", "counts"), lambda x: x["features"].isin(fits))
+    rows = sample.select("grade", "n_words", counted["features"].alias("features"), counted["counts"].alias("counts")).collect()
+    grade = np.array([r.grade for r in rows], np.int64)
+    n_words = np.array([r.n_words for r in rows])
+    features = np.sort(np.array(fits, np.int64).view(np.uint64))
+    row = np.repeat(np.arange(len(rows)), [len(r.features) for r in rows])
+    col = np.searchsorted(features, np.array([f for r in rows for f in r.features], np.int64).view(np.uint64))
+    value = _strength(np.array([n for r in rows for n in r.counts], float), n_words[row])
 
     weights, gaps = np.zeros(len(fits)), np.zeros(n_grades - 1)
     first, moments = 2.0, None
     low, high = grade - 1, grade  # thresholds on either side of a grade
     for step in range(1, steps + 1):
         cuts = first + np.concatenate([[0.0], np.cumsum(np.exp(gaps[1:]))])
-        score = np.bincount(row, weights=weights[col] * value, minlength=len(sets))
+        score = np.bincount(row, weights=weights[col] * value, minlength=len(rows))
         below = np.where(high < n_grades - 1, 1 / (1 + np.exp(score - cuts[np.minimum(high, n_grades - 2)])), 1.0)
         above = np.where(low >= 0, 1 / (1 + np.exp(score - cuts[np.maximum(low, 0)])), 0.0)
         chance = np.maximum(below - above, 1e-9)
         d_below, d_above = below * (1 - below) / chance, above * (1 - above) / chance
-        d_score = (d_below - d_above) / len(sets)
+        d_score = (d_below - d_above) / len(rows)
         d_cuts = np.zeros(n_grades - 1)
-        np.add.at(d_cuts, np.minimum(high, n_grades - 2), -np.where(high < n_grades - 1, d_below, 0) / len(sets))
-        np.add.at(d_cuts, np.maximum(low, 0), np.where(low >= 0, d_above, 0) / len(sets))
+        np.add.at(d_cuts, np.minimum(high, n_grades - 2), -np.where(high < n_grades - 1, d_below, 0) / len(rows))
+        np.add.at(d_cuts, np.maximum(low, 0), np.where(low >= 0, d_above, 0) / len(rows))
         d_gaps = np.array([0.0, *(d_cuts[k:].sum() * np.exp(gaps[k]) for k in range(1, n_grades - 1))])
         slope = np.concatenate([np.bincount(col, weights=d_score[row] * value, minlength=len(fits)) + 1e-5 * weights, [d_cuts.sum()], d_gaps])
         mean, square = moments or (np.zeros_like(slope), np.zeros_like(slope))
         moments = mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         move = 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
         weights, first, gaps = weights - move[: len(fits)], first - move[len(fits)], gaps - move[len(fits) + 1 :]
-    return SeverityModel(features[fits], weights, first + np.concatenate([[0.0], np.cumsum(np.exp(gaps[1:]))]))
+    return SeverityModel(features, weights, first + np.concatenate([[0.0], np.cumsum(np.exp(gaps[1:]))]))
 
 
 def grades_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
