@@ -56,6 +56,11 @@ def merchant_stats(mtx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def merchant_totals(mtx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per merchant the rounded debit sum, which is all that ranking needs."""
+    return mtx.groupBy(*by, NAME).agg(round_half_even(F.sum("debit"), 2).alias("total_spent"))
+
+
 def merchant_order() -> list:
     """Largest rounded total first, ties by merchant name."""
     return [F.desc("total_spent"), F.asc(NAME)]

@@ -54,8 +54,8 @@ def merchant_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_merchants(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten merchants with the largest total debit."""
-    stats = M.merchant_stats(_mtx_once(spark, base_dir))
-    return M.top_merchants(stats, 10).select("rank", "merchant_name", "total_spent")
+    totals = M.merchant_totals(_mtx(spark, base_dir))
+    return M.top_merchants(totals, 10).select("rank", "merchant_name", "total_spent")
 
 
 def merchant_monthly_spending(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,7 +78,8 @@ def merchant_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merchant_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     """How concentrated merchant spending is."""
-    return M.merchant_concentration(M.merchant_stats(_mtx_once(spark, base_dir)))
+    totals = M.merchant_totals(_mtx(spark, base_dir))
+    return M.merchant_concentration(materialize(totals, totals.columns))
 
 
 def account_merchant_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
