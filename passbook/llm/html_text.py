@@ -1,8 +1,8 @@
 """Main text of web pages, by the container paths that a host's pages agree on.
 
 Pages of one host share a template.  Each page scores its containers by the
-text they hold and votes for the best one's path of tags and classes (numbers
-left out).  Spark counts the votes per host, and every page is then read again
+text they hold, moves up from the best one to the container of the whole text
+and votes for its path of tags and classes (numbers left out).  Spark counts the votes per host, and every page is then read again
 below its host's winning path.
 """
 
@@ -12,6 +12,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -115,21 +116,35 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
 
 
 def best_path(page: str) -> str | None:
-    """The path of the container that holds most text: a block counts in full for
-    its own container and half as much for each one further out."""
+    """The path of the innermost container around the page's text.
+
+    The container that holds most text is found first: a block counts in full
+    for its own container and half as much for each one further out.  An
+    article may go on beside it, so the path then moves up to what holds all
+    the text, though not out of a ``main`` element.
+    """
     score: dict[tuple[str, ...], float] = defaultdict(float)
-    for path, line in blocks(page):
+    found = list(blocks(page))
+    for path, line in found:
         for up in range(len(path)):
             own = path[: len(path) - up]
             score[own] += len(line) * 0.5**up * (4 if own[-1].startswith(("article", "main")) else 1)
-    return "/".join(max(score, key=lambda p: (score[p], -len(p), p))) if score else None
+    if not score:
+        return None
+    best = max(score, key=lambda p: (score[p], -len(p), p))
+    frame = next((best[: i + 1] for i, name in enumerate(best) if name.split(".")[0] == "main"), ())
+    return _joined(commonprefix([path for path, _ in found if path[: len(frame)] == frame]))
+
+
+def _joined(path: tuple[str, ...]) -> str:
+    return "/" + "".join(f"{name}/" for name in path)
 
 
 def text_below(page: str, path: str | None) -> str:
     """The blocks below ``path``, or below the page's own best path where it has none there."""
-    found = [("/".join(p) + "/", line) for p, line in blocks(page)]
-    for top in (path, best_path(page) if path is None or not any(p.startswith(path + "/") for p, _ in found) else None):
-        if top is not None and (own := [line for p, line in found if p.startswith(top + "/")]):
+    found = [(_joined(p), line) for p, line in blocks(page)]
+    for top in (path, best_path(page) if path is None or not any(p.startswith(path) for p, _ in found) else None):
+        if top is not None and (own := [line for p, line in found if p.startswith(top)]):
             return "\n\n".join(own)
     return "\n\n".join(line for _, line in found)
 

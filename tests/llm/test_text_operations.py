@@ -192,6 +192,16 @@ def test_page_text_follows_the_host_s_container(spark):
     assert (found[7], found[8], found[9], found[10]) == ("", "", "no markup < at all", "")
 
 
+def test_page_text_keeps_all_parts_of_an_article(spark):
+    long, short = "The first part of it. " * 7, "The second part. " * 4
+    parts = f"<div class=lead><p>{long}</div><div class=more><p>{short}</div>"
+    deep = f"<div><div><div class=lead><p>{long}</div></div><div class=more><p>{short}</div></div>"
+    bodies = [f"<div>{parts}</div>", f"<nav>Menu</nav><article>{deep}</article>", f"<div>Phone</div><main>{parts}</main>", f"{long}<div>{short}</div>"]
+    rows = [(i, f"https://{i % 4}.example/", bodies[i % 4]) for i in range(8)]
+    found = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in found} == {f"{long.strip()}\n\n{short.strip()}"}
+
+
 def test_licences_are_found_and_inherited(spark):
     rows = [
         (1, "a/LICENSE", "Released under the MIT License."),
