@@ -12,6 +12,8 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import takewhile
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -46,27 +48,82 @@ _AROUND_WORDS = set(
     related reply replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets
     complementary contentinfo alert""".split()
 )
+#: Class words behind one of these tell of a page's layout: "has-sidebar".
+_TELLS = {"has", "no", "with", "without"}
+#: Of the words above, those whose elements may well hold more text than the article.
+_TALK = set("comment comments disqus reply replies respond".split())
 #: An element that these open closes by itself.
 _CLOSES = {t: {t} for t in ("li", "option", "tr")} | {"td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """Container path and text of each block of a page, without what stands around the article."""
-    # Per open element: its tag, the path of containers, and whether its text is left out.
-    stack: list[tuple[str, tuple[str, ...], bool]] = [("", (), False)]
+@dataclass
+class _Aside:
+    """An element that seems to stand beside the article, by its class words or as a form."""
+
+    outer: int
+    talk: bool
+    #: Whether a ``main`` or ``article`` element opens in it.
+    main: bool = False
+    article: bool = False
+    size: int = 0
+    kept: bool = False
+
+
+def _marks(words: list[str]) -> set[str]:
+    """The parts of class words, without those that tell of other elements."""
+    parts = (re.split(r"[-_\d]+", w) for w in words)
+    return {p for own in parts for p in takewhile(lambda p: p not in _TELLS, own)}
+
+
+def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
+    """Container path and text of each block of a page, without what stands around the article.
+
+    Where no article is left, elements that were only taken for its surroundings
+    are looked at again: one that holds it, or most of the page's text, is kept.
+    """
+    asides = [_Aside(0, False, kept=True)]
+    found, skipped = [], 0
+    for path, line, aside in _parsed(page, asides):
+        if aside < 0:
+            skipped += len(line)
+        else:
+            found.append((path, line, aside))
+            asides[aside].size += len(line)
+    framed = any(name.startswith(("article", "main")) for path, _, aside in found if not aside for name in path)
+    if len(asides) > 1 and not framed:
+        own, total = asides[0].size, skipped + sum(a.size for a in asides)
+        for a in reversed(asides[1:]):
+            a.kept = a.main or a.article and a.size > own or 2 * a.size > total and not (a.talk and own)
+            if a.kept and a.outer:
+                outer = asides[a.outer]
+                outer.size, outer.main, outer.article = outer.size + a.size, outer.main or a.main, outer.article or a.article
+        for a in asides[1:]:
+            a.kept &= asides[a.outer].kept
+    return [(path, line) for path, line, aside in found if asides[aside].kept]
+
+
+def _parsed(page: str, asides: list[_Aside]) -> Iterator[tuple[tuple[str, ...], str, int]]:
+    """Path and text of each block, and the number of the innermost of ``asides`` around it:
+    0 for none, -1 for text that is never the article's."""
+    # Per open element: its tag, the path of containers, and the number as above.
+    stack: list[tuple[str, tuple[str, ...], int]] = [("", (), 0)]
     text: list[str] = []
     at = 0
 
-    def flush() -> Iterator[tuple[tuple[str, ...], str]]:
+    def flush() -> Iterator[tuple[tuple[str, ...], str, int]]:
         line = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if line:
-            yield stack[-1][1], line
+            # An inline element that is left out may still be open.
+            yield stack[-1][1], line, next(out for _, _, out in reversed(stack) if out >= 0)
 
     while True:
         tag = _TAG.search(page, at)
-        if not stack[-1][2]:
-            text.append(page[at : tag.start() if tag else len(page)])
+        piece = page[at : tag.start() if tag else len(page)]
+        if stack[-1][2] >= 0:
+            text.append(piece)
+        elif piece and not piece.isspace():
+            yield (), piece, -1
         if not tag:
             yield from flush()
             return
@@ -100,16 +157,19 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             if stack[i][0] not in _INLINE:
                 break
         _, path, out = stack[-1]
-        if not out:
+        if out >= 0:
             words = [w for _, v in _NAMES.findall(names) for w in v.strip("\"'").lower().split()] if "=" in names else []
-            marks = {part for w in words for part in re.split(r"[-_\d]+", w)}
             inner = any(p.startswith(("article", "main")) for p in path)
-            out = (
-                name in _AROUND
-                or name == "header" and not inner
-                or name not in ("html", "body", "article", "main") and bool(marks & _AROUND_WORDS or "header" in marks and not inner)
-                or bool(names and _HIDDEN.search(names))
-            )
+            marks = _marks(words) & (_AROUND_WORDS if inner else _AROUND_WORDS | {"header"}) if name not in ("html", "body", "article", "main") else set()
+            if name in _AROUND - {"form"} or name == "header" and not inner or names and _HIDDEN.search(names) or marks and name in _INLINE:
+                out = -1
+            elif marks or name == "form":
+                asides.append(_Aside(out, bool(marks & _TALK)))
+                out = len(asides) - 1
+            elif name == "main":
+                asides[out].main = True
+            elif name == "article" and not _marks(words) & _AROUND_WORDS:
+                asides[out].article = True
             if name not in _INLINE and name not in _TEXT:
                 path = (*path, ".".join([name, *(re.sub(r"\d+", "#", w) for w in words)]))
         stack.append((name, path, out))
@@ -124,7 +184,7 @@ def best_path(page: str) -> str | None:
     the text, though not out of a ``main`` element.
     """
     score: dict[tuple[str, ...], float] = defaultdict(float)
-    found = list(blocks(page))
+    found = blocks(page)
     for path, line in found:
         for up in range(len(path)):
             own = path[: len(path) - up]

@@ -202,6 +202,24 @@ def test_page_text_keeps_all_parts_of_an_article(spark):
     assert {r.text for r in found} == {f"{long.strip()}\n\n{short.strip()}"}
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content has-sidebar'><p>{}</p><div class=sidebar>Aside</div></div>",
+        "<div class='page-with-sidebar'><p>{}</p></div><div class='widget'>Aside</div>",
+        "<div class='sidebar-layout'><nav>Menu</nav><article><p>{}</p></article><div class=ad>Buy</div></div><p></p>",
+        "<div class=widgets><div class='banner-page'><main><p>{}</p></main></div></div>",
+        "<form action=x><div class=menu>Menu</div><div><p>{}</p></div></form>",
+        "<div><p>{}</p></div><div class=comments><article class=comment-body>A made-up comment that is longer than the text above it</article></div>",
+        "<article><p>{}</p></article><div class=related><article>Another article, whose teaser is longer than the text</article></div>",
+        "<div><p>{}<span class=ad>Buy<div class=ad>now</div></span></div>",
+    ],
+)
+def test_page_text_tells_layout_from_surroundings(page):
+    text = "All that this page has to say."
+    assert [line for _, line in html_text.blocks(page.format(text))] == [text]
+
+
 def test_licences_are_found_and_inherited(spark):
     rows = [
         (1, "a/LICENSE", "Released under the MIT License."),
