@@ -109,8 +109,9 @@ def _stars(part: int, items: dict[str, np.ndarray]) -> pa.RecordBatch:
 def _across(part: int, items: dict[str, np.ndarray]) -> pa.RecordBatch:
     """Sets and the other groups in which a set of fitting size shares a shingle with them.
 
-    Of two groups' sets one is outside the shingle's largest group, so only
-    those sets look for partners.
+    Groups are numbered by size.  Of two groups' sets those of the lower number
+    look for partners, whatever shingle they meet at, so a pair has the same key
+    under every order.
     """
     order = np.lexsort((items["group"], items["token"]))
     token, mark, group, early = (items[k][order] for k in ("token", "mark", "group", "early"))
@@ -122,13 +123,12 @@ def _across(part: int, items: dict[str, np.ndarray]) -> pa.RecordBatch:
             continue
         at = slice(start, stop)
         m, k, s, g, e = mark[at], n[at], shared[at], group[at], early[at] > 0
-        names, size = np.unique(g, return_counts=True)
-        largest = names[size.argmax()]
-        for i in np.flatnonzero(g != largest):
+        above = np.searchsorted(g, g, "right")
+        for i in np.flatnonzero(above < len(g)):
+            up = slice(above[i], None)
             # The first shingle that two similar sets share is among the first seventh of the smaller one.
-            smaller = (k < k[i]) | (k == k[i]) & (m < m[i])
-            fits = np.where(smaller, e, e[i]) & _fit(k[i], k, s[i], s)
-            others = np.unique(g[(g != g[i]) & ((g == largest) | (g > g[i])) & fits])
+            smaller = (k[up] < k[i]) | (k[up] == k[i]) & (m[up] < m[i])
+            others = np.unique(g[up][np.where(smaller, e[up], e[i]) & _fit(k[i], k[up], s[i], s[up])])
             found.append(np.stack([np.full(len(others), m[i]), others]))
     pairs = np.unique(np.concatenate(found, axis=1), axis=1)
     return spans.batch(a=pairs[0], group=pairs[1])
@@ -198,6 +198,13 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         groups = stored(step.join(top, "group").select("mark", F.col("top").alias("group")))
 
 
+def _by_size(groups: DataFrame) -> DataFrame:
+    """``groups`` with numbers for names, which rise with the size of the group."""
+    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("size")).orderBy("size", "group")
+    numbers = stored(sizes.select("group", F.monotonically_increasing_id().alias("number")))
+    return groups.join(sent_if_few(numbers), "group").select("mark", F.col("number").alias("group"))
+
+
 def _rare_first(sets: DataFrame, parts: int) -> DataFrame:
     """``sets`` with ``shared`` and ``spreads``: how many of a set's shingles others
     have too, and the number of sets each occurs in."""
@@ -312,7 +319,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     links = _similar(stars, sets)
     groups = components(sets, links)
 
-    grouped, passed = stored(sets.join(groups, "mark")), None
+    grouped, passed = stored(sets.join(_by_size(groups), "mark")), None
     for seed in ORDERS:
         pairs = packed.each_part(_prefixes(grouped, _GROUPED, seed, parts), _GROUPED, _across, "a long, group long").distinct()
         passed = pairs if passed is None else passed.join(pairs, ["a", "group"])

@@ -88,6 +88,16 @@ def test_near_copies_equal_all_pairs(docs):
     assert len({g for g in group.values()}) < len(group) - 5
 
 
+def test_two_groups_meet_under_one_key_at_every_shingle():
+    # Sets 1 and 2 are of group 10, sets 3 and 4 of group 20; 1 and 3 meet at both shingles.
+    def meet(*marks):
+        rows = {"token": [7] * 3, "mark": marks, "n": [40] * 3, "shared": [40] * 3, "group": [10 if m < 3 else 20 for m in marks], "early": [1] * 3}
+        found = near_copies._across(0, {k: np.array(v) for k, v in rows.items()})
+        return set(zip(*(found.column(c).to_pylist() for c in ("a", "group")), strict=True))
+
+    assert (1, 20) in meet(1, 2, 3) & meet(1, 3, 4)
+
+
 def test_repeated_passages_to_the_byte(docs):
     seen, want = set(), {}
     for i, text in sorted({(i if i is not None else 1 << 40, t or "") for i, t, *_ in ROWS}):
