@@ -340,12 +340,12 @@ def one_of_each(docs: DataFrame) -> DataFrame:
 
 def _sampled(n: np.ndarray) -> np.ndarray:
     """How many first shingles step 1 looks at."""
-    return np.minimum(n, 2 * n // 5 + 2)
+    return np.minimum(n, 2 * n // 5 + 3)
 
 
 def _least_shared(n: Column) -> Column:
     """Of those, how many a set with a partner shares: all but a quarter of its size."""
-    return F.least(n, F.floor(2 * n / 5) + 2) - F.floor((WHOLE - PART) * n / WHOLE)
+    return F.least(n, F.floor(2 * n / 5) + 3) - F.floor((WHOLE - PART) * n / WHOLE)
 
 
 def document_components(spark: SparkSession, base_dir: str) -> DataFrame:

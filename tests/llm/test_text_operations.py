@@ -88,6 +88,13 @@ def test_near_copies_equal_all_pairs(docs):
     assert len({g for g in group.values()}) < len(group) - 5
 
 
+def test_short_texts_that_differ_by_a_word_are_near_copies(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(8)) for i in range(20)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(100 + i, t.split(" ", 1)[1] if i % 2 else t.rsplit(" ", 1)[0]) for i, t in enumerate(texts)]
+    found = _by_id(near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert all(found[100 + i].component_id == i for i in range(20))
+
+
 def test_two_groups_meet_under_one_key_at_every_shingle():
     # Sets 1 and 2 are of group 10, sets 3 and 4 of group 20; 1 and 3 meet at both shingles.
     def meet(*marks):
