@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -253,6 +254,21 @@ def test_licences_are_found_and_inherited(spark):
     assert len(found) == len(rows)
 
 
+def test_standard_headers_and_licence_texts_are_found(spark):
+    def commented(text):
+        return "# Copyright (c) 2020 A. Writer\n#\n" + "\n".join(f"# {line}" for line in textwrap.wrap(text, 60)) + "\n\nimport os\nprint(os.name)\n"
+
+    rows = [(i, f"{i}/code.py", commented(body)) for i, (_, body) in enumerate(licenses.BODIES)]
+    rows += [(100 + i, f"x{i}/LICENSE", "Copyright (c) 2020 A. Writer\n\n" + textwrap.fill(body, 70)) for i, (_, body) in enumerate(licenses.BODIES)]
+    rows += [(200 + i, f"x{i}/src/code.py", "print(1)") for i in range(len(licenses.BODIES))]
+    rows.append((300, "y/a.txt", "With permission to use the hall, the redistribution of seats began."))
+    found = _by_id(licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string")))
+    want = [name for name, _ in licenses.BODIES]
+    for first in (0, 100, 200):
+        assert [found[first + i].license for i in range(len(want))] == want
+    assert found[300].license is None
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     base = f"{data_root}/sf0.1"
     docs, labels = spark.read.parquet(f"{base}/documents.parquet"), spark.read.parquet(f"{base}/labels.parquet")
