@@ -273,6 +273,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
     null texts, have none and are linked with nothing.  Rows with a null id are
     linked only to rows with the same shingles.
     """
+    return _with_digests(docs).drop("digest")
+
+
+def _with_digests(docs: DataFrame) -> DataFrame:
+    """``near_copies``, and a ``digest`` that tells texts of one id apart."""
     parts = packed.parts_of(docs)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
@@ -285,7 +290,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     def describe(batch: pa.RecordBatch):
         _, _, n, mark = identify(batch)
-        yield spans.batch(doc_id=batch.column("doc_id"), n_shingles=n.astype(np.int64), mark=pa.array(mark, mask=n == 0))
+        yield spans.batch(doc_id=batch.column("doc_id"), digest=batch.column("digest"), n_shingles=n.astype(np.int64), mark=pa.array(mark, mask=n == 0))
 
     def sample(batch: pa.RecordBatch):
         owner, token, n, mark = identify(batch)
@@ -295,7 +300,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
         first = np.arange(len(token)) - np.searchsorted(owner, owner) < take[owner]
         yield _deal(token[first], {"mark": mark[owner[first]]}, _SAMPLE, parts)
 
-    every = stored(spans.map_texts(rows, describe, "doc_id long, n_shingles long, mark long"))
+    every = stored(spans.map_texts(rows.withColumn("digest", F.xxhash64("text")), describe, "doc_id long, digest long, n_shingles long, mark long"))
     kinds = every.where("mark IS NOT NULL").groupBy("mark").agg(F.min("doc_id").alias("least_id"), F.max("n_shingles").alias("n"))
 
     sampled = packed.each_part(spans.map_texts(rows, sample, packed.schema(_SAMPLE)), _SAMPLE, _count_shared, "mark long, shared long")
@@ -329,13 +334,16 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     least = groups.join(kinds, "mark").groupBy("group").agg(F.min("least_id").alias("component"))
     of_kind = kinds.join(groups.join(least, "group"), "mark", "left").select("mark", F.coalesce("component", "least_id").alias("component_id"))
-    return every.join(of_kind, "mark", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return every.join(of_kind, "mark", "left").select("doc_id", "digest", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of near copies, that with the smallest id."""
-    found = near_copies(docs).where("component_id IS NOT NULL AND doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(sent_if_few(stored(found)), "doc_id", "left_anti").select(docs.columns)
+    key = ["_id", "_digest"]
+    copies = _with_digests(docs).where("component_id IS NOT NULL AND doc_id <> component_id")
+    found = copies.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct()
+    rows = docs.withColumns({"_id": F.col("doc_id").cast("long"), "_digest": F.xxhash64(F.col("text").cast("string"))})
+    return rows.join(sent_if_few(stored(found)), key, "left_anti").select(docs.columns)
 
 
 def _sampled(n: np.ndarray) -> np.ndarray:

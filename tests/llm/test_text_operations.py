@@ -96,6 +96,13 @@ def test_short_texts_that_differ_by_a_word_are_near_copies(spark):
     assert all(found[100 + i].component_id == i for i in range(20))
 
 
+def test_another_text_under_the_id_of_a_near_copy_stays(spark):
+    text, other = " ".join(f"a{j}" for j in range(60)), " ".join(f"b{j}" for j in range(60))
+    rows = [(1, text), (2, text + " more"), (2, other), (3, None), (None, "without an id")]
+    left = near_copies.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in left} == {rows[0], *rows[2:]}
+
+
 def test_two_groups_meet_under_one_key_at_every_shingle():
     # Sets 1 and 2 are of group 10, sets 3 and 4 of group 20; 1 and 3 meet at both shingles.
     def meet(*marks):
