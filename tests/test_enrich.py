@@ -75,7 +75,7 @@ def test_recurring_and_empty_lists(spark, test_settings):
     df = spark.createDataFrame([("NETFLIX STREAMFLIX",), ("CURRENT A/C",), ("GROCERY",)], "description string")
     got = [r[0] for r in df.select(E.is_recurring(F.upper("description"), test_settings)).collect()]
     assert got == [True, True, False]
-    empty = Settings({}, {}, ())
+    empty = Settings({}, ())
     assert [r[0] for r in df.select(E.is_recurring(F.upper("description"), empty)).collect()] == [False] * 3
     assert [r[0] for r in df.select(E.category(F.upper("description"), empty)).collect()] == ["OTHER"] * 3
 
