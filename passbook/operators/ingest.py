@@ -6,10 +6,10 @@ then parse date, narration and amounts.  Rows that fail are quarantined
 with a reason instead of failing the document.
 
 Scale: copies are removed by (document_id, row_no), which spreads even a
-very large document over many tasks; header detection explodes cells and
-looks them up in a literal alias map in generated code; only header rows
-are grouped by document; the header join is a key join whose hot documents
-adaptive execution splits.
+very large document over many tasks.  Each row's column map comes from its
+own cells, so only header rows are grouped by document.  Finding the headers
+and parsing the rows below them start from the same shuffled rows, which
+Spark reads and shuffles once.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ KEY = ["document_id", "row_no"]
 def drop_blank_rows(rows: DataFrame) -> DataFrame:
     """Rows with at least one cell holding text, each (document_id, row_no)
     once (copies are identical, so which one survives does not matter)."""
-    kept = rows.where(F.exists("cells", lambda c: c.isNotNull() & ~is_blank(c)))
+    # The cells joined up: without a lambda function Spark can tell that two uses of these rows are the same.
+    kept = rows.where(~is_blank(F.array_join("cells", "")))
     # Hash by the line key first: copies meet in one task, a large document
     # spreads over all of them, and the de-duplication needs no other shuffle.
     return kept.repartition(*KEY).dropDuplicates(KEY)
@@ -78,56 +79,57 @@ _SEP = "\u0001"
 
 def _alias_lookup(settings: Settings) -> Column:
     """A literal map from (bank key, alias) to the fields the alias names."""
-    fields_by_key: dict[str, list[str]] = {}
+    fields_by_key: dict[str, set[str]] = {}
     for bank, field, _alias, alias_lower in settings.layouts:
-        fields_by_key.setdefault(f"{bank}{_SEP}{alias_lower}", [])
-        if field not in fields_by_key[f"{bank}{_SEP}{alias_lower}"]:
-            fields_by_key[f"{bank}{_SEP}{alias_lower}"].append(field)
+        fields_by_key.setdefault(f"{bank}{_SEP}{alias_lower}", set()).add(field)
     if not fields_by_key:
         return F.create_map().cast("map<string,array<string>>")
     entries = []
     for k, fs in sorted(fields_by_key.items()):
-        entries += [F.lit(k), F.array(*[F.lit(f) for f in fs])]
+        entries += [F.lit(k), F.array(*[F.lit(f) for f in sorted(fs)])]
     return F.create_map(*entries)
 
 
+def column_map(settings: Settings) -> Column:
+    """Field -> position of the rightmost cell that names it, from the row's own cells."""
+    lookup = _alias_lookup(settings)
+    named = F.transform(
+        "cells",
+        lambda c: F.when(c != "", F.element_at(lookup, F.concat("bank_key", F.lit(_SEP), normalize_header(c)))),
+    )
+    fields = sorted({field for _, field, _, _ in settings.layouts})
+
+    def positions(names: Column) -> Column:
+        found = [
+            F.struct(F.lit(f).alias("field"), F.array_max(F.transform(names, lambda n, i: F.when(F.array_contains(n, f), i))).alias("pos"))
+            for f in fields
+        ]
+        return F.map_from_entries(F.filter(F.array(*found), lambda e: e["pos"].isNotNull()))
+
+    # The names are an array of one element here, so that each cell is looked up once for all fields.
+    return F.get(F.transform(F.array(named), positions), F.lit(0)) if fields else F.create_map().cast("map<string,int>")
+
+
+def _is_header(found: Column) -> Column:
+    return F.map_contains_key(found, "date") & F.map_contains_key(found, "description")
+
+
+def _with_layout(rows: DataFrame, settings: Settings) -> DataFrame:
+    return with_bank(rows, settings).where("has_layout")
+
+
 def detect_column_maps(rows: DataFrame, settings: Settings) -> DataFrame:
     """Per non-blank row of a bank with a layout: its column map (rows with
     at least one mapped field) and whether it is a header (date and
-    description both mapped).
-
-    Cells are exploded, normalised and looked up in a literal alias map in
-    generated code; the aggregations group by (document_id, row_no), the
-    partitioning the de-duplication already produced.
-    """
-    lookup = _alias_lookup(settings)
-    cells = (
-        with_bank(rows, settings)
-        .where("has_layout")
-        .select(*KEY, "bank_key", F.posexplode("cells").alias("pos", "cell"))
-        .where(F.col("cell").isNotNull() & (F.col("cell") != ""))
-    )
-    hits = cells.select(
-        *KEY,
-        "pos",
-        F.explode(F.element_at(lookup, F.concat("bank_key", F.lit(_SEP), normalize_header(F.col("cell"))))).alias(
-            "field"
-        ),
-    )
-    rightmost = hits.groupBy(*KEY, "field").agg(F.max("pos").alias("pos"))
-    maps = rightmost.groupBy(*KEY).agg(
-        F.map_from_entries(F.collect_list(F.struct("field", "pos"))).alias("column_map")
-    )
-    return maps.withColumn(
-        "is_header",
-        F.map_contains_key("column_map", "date") & F.map_contains_key("column_map", "description"),
-    )
+    description both mapped)."""
+    maps = _with_layout(rows, settings).select(*KEY, column_map(settings).alias("column_map"))
+    return maps.where(F.size("column_map") > 0).withColumn("is_header", _is_header(F.col("column_map")))
 
 
 def headers(maps: DataFrame) -> DataFrame:
     """Each document's header: its first row that maps date and description."""
     return (
-        maps.where("is_header")
+        maps.where("is_header AND document_id IS NOT NULL AND row_no IS NOT NULL")
         .groupBy("document_id")
         .agg(F.min("row_no").alias("header_row_no"), F.min_by("column_map", "row_no").alias("column_map"))
     )
@@ -137,11 +139,8 @@ def align_statement_rows(blank_free: DataFrame, settings: Settings) -> DataFrame
     """Every non-blank row after its document's header, with the header's
     column map.  Later header-like rows are ordinary rows."""
     h = headers(detect_column_maps(blank_free, settings))
-    return (
-        with_bank(blank_free, settings)
-        .join(h, "document_id")
-        .where(F.col("row_no") > F.col("header_row_no"))
-    )
+    # Both sides of the join read the same columns of the same rows, so they share one scan and shuffle.
+    return _with_layout(blank_free, settings).join(h, "document_id").where(F.col("row_no") > F.col("header_row_no"))
 
 
 # --- parsing ------------------------------------------------------------------
@@ -202,15 +201,17 @@ def reject_reason(settings: Settings) -> Column:
 
 
 def parse_aligned(aligned: DataFrame, settings: Settings) -> DataFrame:
-    """Aligned rows with date, narration, amounts and the reject reason."""
-    parsed = aligned.withColumns(
-        {
-            "date_cell": date_cell(),
-            "date": parse_txn_date(date_cell(), settings.date_formats),
-            "description": description_cell(),
-            **{f: amount_value(f) for f in AMOUNT_FIELDS},
-        }
-    )
+    """Aligned rows with date, narration, amounts and the reject reason.
+
+    The parsed fields are inlined from a struct: later steps, filters on the
+    reason among them, then use the values instead of parsing the cells again."""
+    fields = {
+        "date_cell": date_cell(),
+        "date": parse_txn_date(date_cell(), settings.date_formats),
+        "description": description_cell(),
+        **{f: amount_value(f) for f in AMOUNT_FIELDS},
+    }
+    parsed = aligned.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in fields.items()]))))
     return parsed.withColumn("reason", reject_reason(settings))
 
 

@@ -3,9 +3,9 @@
 The grid spans every month that occurs anywhere in the input (a month with
 no rows at all is skipped, so "previous month" can jump a gap) crossed with
 every category that occurs.  Both axes are small, bounded sets: months of
-the ledger's span and the fixed category labels.  They are gathered per
-group of ``by`` keys with one aggregate and exploded, so no cross join is
-needed; windows run per (group, side, category) over grid months only.
+the ledger's span and the fixed category labels.  A group's cells are folded
+into one row and the grid expanded from it, so no join is needed and the
+ledger is read once; windows run per (group, side, category) over grid months only.
 """
 
 from __future__ import annotations
@@ -44,18 +44,22 @@ def wide_grid(txns: DataFrame, by: Sequence[str] = (), materialize: bool = False
     if materialize:
         checkpoint_root(txns.sparkSession)
         cells = cells.checkpoint(eager=True)
-    axes = cells.groupBy(*by).agg(F.collect_set(MONTH).alias("_months"), F.collect_set(CAT).alias("_cats"))
-    grid = axes.select(*by, F.explode("_months").alias(MONTH), "_cats").select(
-        *by, MONTH, F.explode("_cats").alias(CAT)
+    measures = ["_debit", "_credit", "_n_debit", "_n_credit"]
+    folded = cells.groupBy(*by).agg(
+        F.collect_list(F.struct(MONTH, CAT, *measures)).alias("_cells"),
+        F.collect_set(MONTH).alias("_months"),
+        F.collect_set(CAT).alias("_cats"),
     )
-    keys = [*by, MONTH, CAT]
-    zero = F.lit(0).cast("decimal(28,2)")
-    return grid.join(cells, keys, "left").select(
-        *keys,
-        F.coalesce("_debit", zero).alias("debit_amount"),
-        F.coalesce("_credit", zero).alias("credit_amount"),
-        F.coalesce("_n_debit", F.lit(0)).alias("_n_debit"),
-        F.coalesce("_n_credit", F.lit(0)).alias("_n_credit"),
+    nothing = [F.lit(None).cast(cells.schema[m].dataType).alias(m) for m in measures]
+    empty = F.transform("_months", lambda m: F.transform("_cats", lambda c: F.struct(m.alias(MONTH), c.alias(CAT), *nothing)))
+    every = folded.select(*by, F.inline(F.concat("_cells", F.flatten(empty))))
+    # At most one of a cell's values is not null, and the rows of a group are already in one task.
+    money, none = "decimal(28,2)", F.lit(0)
+    return every.groupBy(*by, MONTH, CAT).agg(
+        F.coalesce(F.max("_debit"), none).cast(money).alias("debit_amount"),
+        F.coalesce(F.max("_credit"), none).cast(money).alias("credit_amount"),
+        F.coalesce(F.max("_n_debit"), none).alias("_n_debit"),
+        F.coalesce(F.max("_n_credit"), none).alias("_n_credit"),
     )
 
 
