@@ -24,12 +24,6 @@ def latest_per_line(txns: DataFrame) -> DataFrame:
     return txns.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge incoming records into stored ones: a line is replaced only by a
-    newer load (greater loaded_at, then record_id)."""
-    return latest_per_line(stored.unionByName(incoming))
-
-
 def duplicate_loads(txns: DataFrame) -> DataFrame:
     """Statements loaded two or more times: loads, first and last load time,
     records and surplus records (records beyond one per line)."""

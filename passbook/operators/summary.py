@@ -64,6 +64,25 @@ def totals(txns: DataFrame, keys: Sequence[Column | str], means: bool = False) -
     return out
 
 
+#: What period summaries group by; all of it follows from the date.
+DAY = ("date", "month_year", "day_of_week", "is_weekend")
+
+
+def days(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Both sides of every date: all that summaries of longer periods need."""
+    return summarize(txns, [*by, *DAY], ("sum", "max", "count"))
+
+
+def summarize_days(per_day: DataFrame, keys: Sequence[Column | str], measures: Sequence[str]) -> DataFrame:
+    """``summarize`` of the rows behind ``per_day``, for sum, mean, max and count."""
+    out: list[Column] = []
+    for side in SIDES:
+        total, n = F.sum(f"{side}_sum").cast("decimal(28,2)"), F.sum(f"{side}_count")
+        of = {"sum": total, "mean": mean_of(total, n), "max": F.max(f"{side}_max"), "count": n}
+        out += [of[m].alias(f"{side}_{m}") for m in measures]
+    return per_day.groupBy(*keys).agg(*out, F.sum("transaction_count").alias("transaction_count"))
+
+
 def time_period(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return txns.groupBy(*by).agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"))
 

@@ -3,6 +3,8 @@ intermediate step available on its own."""
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from passbook.functions.text import normalize_header
 from passbook.operators import ingest as I
 from passbook.operators.combine import side_by_side
 from passbook.plans.enrichment import DETAILS_SQL, KEYWORD_RULES_SQL, enriched_sql
+from passbook.session import run_folder
+from passbook.sinks.transactions import stored_transactions, table_path, write_transactions
 from passbook.sources.statements import unnest_statement_tables as unnest
 from passbook.sources.tables import read_table
 
@@ -58,9 +62,9 @@ def align_statement_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return a.select("document_id", "row_no", "header_row_no", "column_map", "cells")
 
 
-def _parsed(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, Settings]:
+def _parsed(spark: SparkSession, base_dir: str, rows: DataFrame | None = None) -> tuple[DataFrame, DataFrame, Settings]:
     cfg = _settings(spark, base_dir)
-    blank_free = I.drop_blank_rows(_rows(spark, base_dir))
+    blank_free = I.drop_blank_rows(_rows(spark, base_dir) if rows is None else rows)
     return blank_free, I.parse_aligned(I.align_statement_rows(blank_free, cfg), cfg), cfg
 
 
@@ -92,6 +96,26 @@ def ingest_statements(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.transactions_from(parsed, cfg)
 
 
+def ingest_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed, enriched transactions straight from the nested extracted documents."""
+    _, parsed, cfg = _parsed(spark, base_dir, unnest_statement_tables(spark, base_dir))
+    return I.transactions_from(parsed, cfg)
+
+
+def load_statements(spark: SparkSession, base_dir: str, root: str | None = None, load_id: str | None = None) -> DataFrame:
+    """Parse all extracted statement rows and append them to the transactions table; returns all that it holds.
+
+    The settings COLLECTION_NAME and ENV name the table below ``root``, which is a
+    fresh folder below ``spark.checkpoint.dir`` if not given.  A job that may be
+    retried passes its own ``load_id``, under which lines are stored only once."""
+    scalars = read_table(spark, base_dir, "app_settings").where(F.col("setting").isin("COLLECTION_NAME", "ENV"))
+    named = {r["setting"]: (r["value"] or "").strip() for r in scalars.select("setting", "value").collect()}
+    table = table_path(root or run_folder(spark, "load_statements"), named.get("COLLECTION_NAME") or "transactions", named.get("ENV"))
+    txns = ingest_statements(spark, base_dir)
+    write_transactions(txns, table, load_id or uuid4().hex)
+    return stored_transactions(spark, table, txns.schema)
+
+
 def ingest_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files seen, processed (a layout and a header row) and failed,
     transactions and rejected rows."""

@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from passbook.config import Settings
-from passbook.session import checkpoint_root
 from passbook.operators.enrich import enrich_transactions
 from passbook.operators.query import within_dates
+from passbook.session import written
 from passbook.sources.tables import read_table
 
 
@@ -31,11 +31,5 @@ def enriched(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFr
 
 
 def materialize(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Write the projected rows once to the shared checkpoint folder.
-
-    Jobs that read the same derived rows in several passes (statistics,
-    then a top-k, then per-merchant sections) read this written copy
-    instead of scanning and enriching the ledger again in every pass; it
-    also cuts the lineage, so a lost executor does not restart the chain."""
-    checkpoint_root(df.sparkSession)
-    return df.select(*columns).checkpoint(eager=True)
+    """The projected rows, written once for jobs that read them in several passes."""
+    return written(df.select(*columns))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from passbook.operators import ledger as L
 from passbook.plans.inputs import posted
+from passbook.session import run_folder
+from passbook.sinks.ledger import Ledger
 
 LEDGER_COLUMNS = (
     "record_id",
@@ -27,9 +29,14 @@ def _ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return posted(spark, base_dir).withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
 
 
-def upsert_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored ledger merged so each statement line is kept once."""
-    return L.latest_per_line(_ledger(spark, base_dir)).select(*LEDGER_COLUMNS)
+def upsert_transactions(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """All loaded records merged into the ledger ``table``, which keeps each statement line once.
+
+    Without ``table`` a fresh one is made below ``spark.checkpoint.dir``."""
+    incoming = _ledger(spark, base_dir).select(*LEDGER_COLUMNS)
+    ledger = Ledger(spark, table or run_folder(spark, "upsert_transactions"), incoming.schema)
+    ledger.merge(incoming)
+    return ledger.records()
 
 
 UPSERT_TRANSACTIONS_SQL = """

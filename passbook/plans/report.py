@@ -20,8 +20,8 @@ from passbook.operators import merchants as M
 from passbook.operators.combine import side_by_side
 from passbook.operators import summary as S
 from passbook.operators import trends as T
-from passbook.plans.inputs import enriched
-from passbook.session import checkpoint_root
+from passbook.plans.inputs import enriched, materialize
+from passbook.session import written
 
 #: The report's default period: January to June 2025.
 DEFAULT_START = "2025-01-01"
@@ -56,23 +56,26 @@ def report_sections(txns: DataFrame, by: Sequence[str] = ()) -> list[DataFrame]:
     side3 = ["debit_sum", "debit_mean", "debit_max", "credit_sum", "credit_mean", "credit_max", "transaction_count"]
     cnt3 = ["debit_sum", "debit_mean", "debit_count", "credit_sum", "credit_mean", "credit_count", "transaction_count"]
     year = F.year("date").alias("year")
-    yearly = S.summarize(txns, [*by, year], ("sum", "mean", "max"))
-    monthly = S.summarize(txns, [*by, "month_year"], ("sum", "mean", "max"))
-    weekday = S.summarize(txns, [*by, "day_of_week"], ("sum", "mean", "count"))
-    weekend = S.summarize(txns, [*by, "is_weekend"], ("sum", "mean", "count"))
-    y_tot = S.totals(txns, [*by, year])
-    m_tot = S.totals(txns, [*by, F.date_format("date", "yyyy-MM").alias("month")])
+    # One row per group and date feeds all sections about periods.
+    days = written(S.days(txns, by))
+    yearly = S.summarize_days(days, [*by, year], ("sum", "mean", "max"))
+    monthly = S.summarize_days(days, [*by, "month_year"], ("sum", "mean", "max"))
+    weekday = S.summarize_days(days, [*by, "day_of_week"], ("sum", "mean", "count"))
+    weekend = S.summarize_days(days, [*by, "is_weekend"], ("sum", "mean", "count"))
+    sums = days.withColumnsRenamed({"debit_sum": "debit", "credit_sum": "credit"})
+    y_tot = S.totals(sums, [*by, year])
+    m_tot = S.totals(sums, [*by, F.col("month_year").alias("month")])
     quarter = F.concat(F.year("date").cast("string"), F.lit("Q"), F.quarter("date").cast("string")).alias("period")
-    q_tot = S.totals(txns, [*by, quarter])
+    q_tot = S.totals(sums, [*by, quarter])
     cats = S.category_breakdown(txns, by)
     top = S.top_expenses(txns, 10, by)
     wide = T.wide_grid(txns, by, materialize=True)
     recs = T.kept_records(wide, by)
-    mtx = M.merchant_transactions(txns)
+    mtx = written(M.merchant_transactions(txns).drop("recipient_bank_details"))
     stats = M.merchant_stats(mtx, by)
     conc = M.merchant_concentration(stats, by)
     profiles = M.merchant_profiles(mtx, stats, 10, by)
-    period = S.time_period(txns, by)
+    period = S.time_period(days, by)
     overview = S.overview_stats(txns, by)
     health = T.financial_overview_from(recs, by)
     expense_line = F.struct("position", "date", "description", "debit", "transaction_category")
@@ -146,15 +149,12 @@ def spending_report(
 ) -> DataFrame:
     """The spending report over stored transactions dated ``start`` to ``end``
     (one report per group of ``by``, one in all when empty)."""
-    checkpoint_root(spark)
     needed = [
         "record_id", "account_id", "document_id", "row_no", "date", "description", "debit", "credit",
         "month_year", "day_of_week", "is_weekend", "transaction_category", "payment_method", "is_debit",
         "is_credit", "recipient_bank_details",
     ]
-    # Every section reads the same filtered, enriched rows: write them once
-    # to the shared checkpoint folder instead of re-deriving them per section.
-    txns = enriched(spark, base_dir, start, end).select(*needed).checkpoint(eager=True)
+    txns = materialize(enriched(spark, base_dir, start, end), needed)
     aid = analysis_id or dt.datetime.now().strftime("%Y%m%d_%H%M%S")
     return spending_report_of(txns, aid, by)
 

@@ -5,23 +5,17 @@ under the shared checkpoint folder (``spark.checkpoint.dir``)."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from passbook.plans.acquisition import STORE_ROOT
-from passbook.session import checkpoint_root
+from passbook.session import run_folder
 from passbook.sources.tables import read_table, stream_source
 from passbook.streaming import attachments, monthly_totals
 
 
-def _run_folder(spark: SparkSession, job: str) -> str:
-    return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
-
-
 def stream_monthly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly totals kept by a stream over the stored ledger."""
-    run = _run_folder(spark, "stream_monthly_totals")
+    run = run_folder(spark, "stream_monthly_totals")
     source, only = stream_source(spark, base_dir, "posted_txns")
     q = monthly_totals.start(spark, source, f"{run}/state", f"{run}/results", file_filter=only)
     q.awaitTermination()
@@ -30,7 +24,7 @@ def stream_monthly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_new_attachments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Statement attachments saved by a stream over the mailbox export."""
-    run = _run_folder(spark, "stream_new_attachments")
+    run = run_folder(spark, "stream_new_attachments")
     schema = read_table(spark, base_dir, "mail_messages").schema
     source, only = stream_source(spark, base_dir, "mail_messages")
     q = attachments.start(

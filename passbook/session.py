@@ -4,8 +4,9 @@ used to cut lineage and keep streaming state."""
 from __future__ import annotations
 
 import tempfile
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -47,3 +48,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)
     return configured.rstrip("/")
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder below ``checkpoint_root`` for what one run of a job writes."""
+    return f"{checkpoint_root(spark)}/{job}/{uuid4().hex}"
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet and read back.
+
+    Jobs that read the same derived rows in several passes do not derive them
+    again in each: every pass reads only the columns it needs, and a lost
+    executor does not restart the chain."""
+    path = run_folder(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

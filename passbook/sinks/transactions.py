@@ -1,8 +1,13 @@
-"""Append parsed transactions to the transactions table."""
+"""Load parsed transactions into the transactions table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from passbook.sinks.published import publish
+
+LOAD = "load_id"
 
 
 def effective_table_name(name: str, env: str | None) -> str:
@@ -11,13 +16,20 @@ def effective_table_name(name: str, env: str | None) -> str:
     return f"{name}_dev" if (env or "").strip().lower() == "dev" else name
 
 
-def write_transactions(txns: DataFrame, root: str, name: str, env: str | None = None) -> str:
-    """Append ``txns`` under ``<root>/<effective name>``, partitioned by month.
+def table_path(root: str, name: str, env: str | None = None) -> str:
+    return f"{root.rstrip('/')}/{effective_table_name(name, env)}"
+
+
+def write_transactions(txns: DataFrame, table: str, load_id: str) -> bool:
+    """Append ``txns`` to ``table`` as the load ``load_id``, in folders by month.
+
+    A load that is repeated under its id, for example after a failure, stores
+    nothing twice and returns False.  Another load of the same statements does
+    store their lines again (``operators.ledger.latest_per_line`` keeps one per line).
+    """
+    return publish(txns, table, f"{LOAD}={load_id}", ["month_year"])
+
 
-    Appending does not de-duplicate: loading a statement twice stores its
-    lines twice (``operators.ledger.latest_per_line`` or
-    ``sinks.ledger.merge_into_ledger`` keep one per line).  Empty input
-    adds no rows.  Returns the table path."""
-    path = f"{root.rstrip('/')}/{effective_table_name(name, env)}"
-    txns.write.mode("append").partitionBy("month_year").parquet(path)
-    return path
+def stored_transactions(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """All loads of ``table``: the columns of ``schema``, and the load of each row."""
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField(LOAD, T.StringType())])).parquet(table).select(*schema.names, LOAD)

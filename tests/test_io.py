@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from passbook.operators.query import lookup
 from passbook.operators.renaming import scan_statement_files
-from passbook.sinks.transactions import effective_table_name, write_transactions
+from passbook.sinks.transactions import effective_table_name, stored_transactions, table_path, write_transactions
 from passbook.sources.files import list_statement_files, read_layouts_json
 
 
@@ -45,18 +45,36 @@ def test_read_layouts_json(spark):
     ]
 
 
-def test_write_transactions_appends_to_dev_table(spark):
+def test_a_load_is_stored_once_however_often_it_is_tried(spark):
     assert effective_table_name("transactions", " Dev ") == "transactions_dev"
     assert effective_table_name("transactions", "prod") == "transactions"
     assert effective_table_name("transactions", None) == "transactions"
     root = tempfile.mkdtemp(prefix="passbook-txns-")
     # Ledger lines made up for the test.
     df = spark.createDataFrame([("d", 1, "2025-04"), ("d", 2, "2025-05")], "document_id string, row_no int, month_year string")
-    path = write_transactions(df, root, "transactions", " DEV")
-    write_transactions(df, root, "transactions", "dev")
-    write_transactions(df.limit(0), root, "transactions", "dev")
-    assert path.endswith("/transactions_dev")
-    assert spark.read.parquet(path).count() == 4
+    table = table_path(root, "transactions", " DEV")
+    assert table == f"{root}/transactions_dev"
+    assert write_transactions(df, table, "monday")
+    assert not write_transactions(df, table, "monday")
+    assert write_transactions(df, table, "tuesday")
+    assert write_transactions(df.limit(0), table, "empty")
+    # What a failed job leaves half-written is not part of the table.
+    df.write.parquet(f"{table}/_staged-by-a-failed-job")
+    rows = stored_transactions(spark, table, df.schema).orderBy("load_id", "row_no").collect()
+    assert [tuple(r) for r in rows] == [("d", n, m, load) for load in ("monday", "tuesday") for n, m in ((1, "2025-04"), (2, "2025-05"))]
+
+
+def test_load_statements_appends_to_the_configured_table(spark, sf0001):
+    from passbook.plans import ingestion
+
+    root = tempfile.mkdtemp(prefix="passbook-load-")
+    parsed = ingestion.ingest_statements(spark, sf0001).select("document_id", "row_no", "debit")
+    first = ingestion.load_statements(spark, sf0001, root, "first")
+    assert os.listdir(root) == ["transactions_dev"]
+    assert first.count() == parsed.count() > 0
+    assert parsed.exceptAll(first.select(parsed.columns)).count() == 0
+    assert ingestion.load_statements(spark, sf0001, root, "first").count() == parsed.count()
+    assert ingestion.load_statements(spark, sf0001, root, "second").count() == 2 * parsed.count()
 
 
 def test_lookup_attaches_all_matches(spark):
@@ -82,6 +100,22 @@ def test_save_statement_mails_and_renames(spark, sf0001):
     plan = spark.read.parquet(f"{renamed}/_rename_audit")
     assert len(written) == plan.where("kept").count()
     assert all(r.written for r in written)
+    acquisition.save_renamed_statement_files(spark, sf0001, f"file://{renamed}").collect()
+    assert spark.read.parquet(f"{renamed}/_rename_audit").select("renamed_at").distinct().count() == 2
+
+
+def test_jobs_write_the_files_that_they_return(spark, sf0001):
+    from passbook.plans import acquisition
+
+    saved, renamed = (tempfile.mkdtemp(prefix="passbook-jobs-") for _ in range(2))
+    files = acquisition.acquire_statement_mails(spark, sf0001, f"file://{saved}").collect()
+    assert files
+    for r in files:
+        with open(f"{saved}/{r.mailbox}/{r.file_name}", "rb") as f:
+            assert f.read() == bytes(r.content)
+    plan = acquisition.rename_statement_files(spark, sf0001, f"file://{renamed}").collect()
+    kept = {(r.folder.split("/")[-2], r.new) for r in plan if r.kept}
+    assert kept == {(d, f) for d in os.listdir(renamed) if d != "_rename_audit" for f in os.listdir(f"{renamed}/{d}")}
 
 
 def test_date_bounds_prune_month_partitions(spark):
@@ -93,8 +127,9 @@ def test_date_bounds_prune_month_partitions(spark):
         [("d", 1, "2025-01-15", "2025-01"), ("d", 2, "2025-02-10", "2025-02"), ("d", 3, "2025-03-01", "2025-03")],
         "document_id string, row_no int, date string, month_year string",
     ).withColumn("date", F.col("date").cast("date"))
-    path = write_transactions(df, root, "transactions")
-    bounded = within_dates(spark.read.parquet(path), "2025-02-01", "2025-02-28")
+    table = table_path(root, "transactions")
+    write_transactions(df, table, "only")
+    bounded = within_dates(spark.read.parquet(table), "2025-02-01", "2025-02-28")
     assert [r.row_no for r in bounded.collect()] == [2]
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     plan = bounded._jdf.queryExecution().executedPlan().toString()

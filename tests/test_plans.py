@@ -37,19 +37,33 @@ def test_ingest_has_no_python_and_no_cross_join(spark, sf001):
     assert "EvalPython" not in plan and "CartesianProduct" not in plan
 
 
-def test_repartition_does_not_change_results(spark, sf001):
-    df = summary.monthly_totals(spark, sf001)
-    assert sorted(df.collect()) == sorted(df.repartition(3).collect())
+def test_partitioning_of_the_input_does_not_change_results(spark, sf001):
+    from passbook.operators.trends import expense_trends
+    from passbook.plans.inputs import enriched
+
+    txns = enriched(spark, sf001)
+    one, many = (sorted(expense_trends(df).drop("volatility", "growth_rate").collect(), key=str) for df in (txns.coalesce(1), txns.repartition(7)))
+    assert one == many
+
+
+def test_tables_are_scanned_once(spark, sf001):
+    for job in (ingestion.ingest_statements, trends.expense_trends, trends.financial_overview, trends.account_expense_trends):
+        df = job(spark, sf001)
+        df.collect()
+        final = _plan(df).split("== Initial Plan ==")[0]
+        assert final.count("FileScan parquet") == 1, job.__name__
 
 
 def test_row_level_windows_are_partitioned(spark, sf001):
-    from passbook.plans import ledger, merchants
+    from passbook.operators.ledger import latest_per_line
+    from passbook.plans import merchants
+    from passbook.plans.inputs import posted
 
-    for job in (ledger.upsert_transactions, queries.lookup_transactions, merchants.top_merchants_per_account,
+    for job in (queries.lookup_transactions, merchants.top_merchants_per_account,
                 summary.account_top_expenses):
         plan = _plan(job(spark, sf001))
         assert "Window" in plan and "Exchange SinglePartition" not in plan, job.__name__
-    assert "WindowGroupLimit" in _plan(ledger.upsert_transactions(spark, sf001))
+    assert "WindowGroupLimit" in _plan(latest_per_line(posted(spark, sf001)))
 
 
 def test_enrichment_needs_no_shuffle_beyond_spreading(spark, sf001):

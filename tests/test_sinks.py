@@ -5,9 +5,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from passbook.operators.ledger import latest_per_line
 from passbook.sinks.files import write_files
-from passbook.sinks.ledger import merge_into_ledger
+from passbook.sinks.ledger import Ledger
 
 
 def test_write_files_never_overwrites(spark):
@@ -28,17 +27,26 @@ def test_write_files_never_overwrites(spark):
     assert not any(r.written for r in again)
 
 
-def test_merge_into_ledger(spark, sf0001):
-    table = os.path.join(tempfile.mkdtemp(prefix="passbook-ledger-"), "txns")
-    ledger = spark.read.parquet(os.path.join(sf0001, "posted_txns.parquet")).withColumn(
-        "loaded_at", F.col("loaded_at").cast("timestamp")
-    )
-    older = ledger.where(F.pmod(F.col("record_id"), F.lit(2)) == 0)
-    newer = ledger.where(F.pmod(F.col("record_id"), F.lit(2)) == 1)
-    merge_into_ledger(spark, older, table, buckets=8)
-    merge_into_ledger(spark, newer, table, buckets=8)
-    merge_into_ledger(spark, newer, table, buckets=8)
-    stored = spark.read.parquet(table).drop("line_bucket")
-    want = latest_per_line(ledger)
-    assert stored.count() == want.count() == want.select("document_id", "row_no").distinct().count()
-    assert stored.exceptAll(want.select(*stored.columns)).count() == 0
+# Loads made up for the test: (record, document, row, load time, debit).
+FIRST = [(1, "a", 1, 10, "5"), (2, "a", 2, 10, "6"), (3, "b", 1, 10, "7")]
+SECOND = [(4, "a", 1, 20, "50"), (5, "a", 2, 5, "60"), (6, "c", 1, 20, "8"), (7, "b", 1, 10, "70")]
+
+
+def test_merged_ledger_keeps_each_line_once(spark):
+    def load(rows):
+        df = spark.createDataFrame(rows, "record_id long, document_id string, row_no long, t long, d string")
+        return df.select("record_id", "document_id", "row_no", F.timestamp_seconds("t").alias("loaded_at"), F.col("d").cast("decimal(18,2)").alias("debit"))
+
+    def held():
+        return [(r.document_id, r.row_no, r.record_id, int(r.debit)) for r in ledger.records().orderBy("document_id", "row_no").collect()]
+
+    ledger = Ledger(spark, os.path.join(tempfile.mkdtemp(prefix="passbook-ledger-"), "txns"), load(FIRST).schema)
+    ledger.merge(load(FIRST), buckets=8)
+    assert held() == [("a", 1, 1, 5), ("a", 2, 2, 6), ("b", 1, 3, 7)]
+    # A newer load replaces a line, an older one does not, and of equally old ones the later record counts.
+    after = [("a", 1, 4, 50), ("a", 2, 2, 6), ("b", 1, 7, 70), ("c", 1, 6, 8)]
+    ledger.merge(load(SECOND), buckets=3)
+    assert held() == after
+    ledger.merge(load(FIRST + SECOND), buckets=64)
+    ledger.merge(load([]))
+    assert held() == after
