@@ -1,16 +1,17 @@
 """Main text of web pages, by the container paths that a host's pages agree on.
 
-Pages of one host share a template.  Each page scores its containers by the
-text they hold, moves up from the best one to the container of the whole text
-and votes for its path of tags and classes (numbers left out).  Spark counts the votes per host, and every page is then read again
-below its host's winning path.
+Pages of one host share a template.  Each page scores its containers: prose and
+headings count for all containers around them, links and scraps such as a
+telephone number against them.  The page votes for the path of tags and classes
+(numbers left out) of its best one.  Spark counts the votes per host, and every
+page is then read again below its host's winning path.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import takewhile
@@ -28,7 +29,8 @@ _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S
 )
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]*))?""")
+_SENTENCE = re.compile(r"""[.!?:;…。！？]["'”’»)]*$""")
 
 #: Elements whose content is not markup, without page text.
 _RAW = {"script", "style", "title", "textarea", "noscript", "iframe", "template", "xmp", "noembed", "noframes"}
@@ -52,6 +54,15 @@ _AROUND_WORDS = set(
 _TELLS = {"has", "no", "with", "without"}
 #: Of the words above, those whose elements may well hold more text than the article.
 _TALK = set("comment comments disqus reply replies respond".split())
+#: Class words that drop an element within a line; others, such as those of highlighted code, are its author's.
+_ADVERTS = set("ad ads advert adverts advertisement advertising promo promoted promotion sponsor sponsored".split())
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Text in these is neither prose nor a scrap.
+_NEUTRAL = {"pre", "code", "table", "figure"}
+#: A line of so many characters is prose even if it doesn't end like a sentence.
+PROSE = 80
+#: Containers nested deeper than this count as part of the last one.
+DEPTH = 100
 #: An element that these open closes by itself.
 _CLOSES = {t: {t} for t in ("li", "option", "tr")} | {"td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 
@@ -75,21 +86,45 @@ def _marks(words: list[str]) -> set[str]:
     return {p for own in parts for p in takewhile(lambda p: p not in _TELLS, own)}
 
 
+def _hidden(attributes: str) -> bool:
+    """Whether an element hides itself by an attribute of its own."""
+    if not ("hidden" in attributes or "none" in attributes):
+        return False
+    own = {name.lower(): value.strip("\"'").lower() for name, value in _ATTRIBUTE.findall(attributes)}
+    return "hidden" in own or own.get("aria-hidden") == "true" or "display:none" in own.get("style", "").replace(" ", "")
+
+
+def _worth(line: str, linked: int, inside: Counter[str]) -> float:
+    """What a block says for the containers around it being the article's."""
+    if any(inside[t] for t in _HEADINGS):
+        return float(len(line))
+    if any(inside[t] for t in _NEUTRAL):
+        return 0.0
+    if 2 * linked > len(line):
+        return -2.0 * len(line)
+    return float(len(line)) if len(line) >= PROSE or _SENTENCE.search(line) else -10.0 - len(line)
+
+
 def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     """Container path and text of each block of a page, without what stands around the article.
 
     Where no article is left, elements that were only taken for its surroundings
     are looked at again: one that holds it, or most of the page's text, is kept.
     """
+    return [(path, line) for path, line, _ in _weighed(page)]
+
+
+def _weighed(page: str) -> list[tuple[tuple[str, ...], str, float]]:
+    """``blocks``, with what each is worth."""
     asides = [_Aside(0, False, kept=True)]
     found, skipped = [], 0
-    for path, line, aside in _parsed(page, asides):
+    for path, line, aside, worth in _parsed(page, asides):
         if aside < 0:
             skipped += len(line)
         else:
-            found.append((path, line, aside))
+            found.append((path, line, aside, worth))
             asides[aside].size += len(line)
-    framed = any(name.startswith(("article", "main")) for path, _, aside in found if not aside for name in path)
+    framed = any(name.startswith(("article", "main")) for path, _, aside, _ in found if not aside for name in path)
     if len(asides) > 1 and not framed:
         own, total = asides[0].size, skipped + sum(a.size for a in asides)
         for a in reversed(asides[1:]):
@@ -99,31 +134,40 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                 outer.size, outer.main, outer.article = outer.size + a.size, outer.main or a.main, outer.article or a.article
         for a in asides[1:]:
             a.kept &= asides[a.outer].kept
-    return [(path, line) for path, line, aside in found if asides[aside].kept]
+    return [(path, line, worth) for path, line, aside, worth in found if asides[aside].kept]
 
 
-def _parsed(page: str, asides: list[_Aside]) -> Iterator[tuple[tuple[str, ...], str, int]]:
-    """Path and text of each block, and the number of the innermost of ``asides`` around it:
-    0 for none, -1 for text that is never the article's."""
+def _parsed(page: str, asides: list[_Aside]) -> Iterator[tuple[tuple[str, ...], str, int, float]]:
+    """Path and text of each block, the number of the innermost of ``asides`` around it
+    (0 for none, -1 for text that is never the article's), and its worth."""
     # Per open element: its tag, the path of containers, and the number as above.
     stack: list[tuple[str, tuple[str, ...], int]] = [("", (), 0)]
+    inside: Counter[str] = Counter()  # the open elements by tag
     text: list[str] = []
-    at = 0
+    at, linked = 0, 0
+    last = page.rfind(">") + 1  # no tag ends behind it
+
+    def close(i: int) -> None:
+        inside.subtract([name for name, _, _ in stack[i:]])
+        del stack[i:]
 
-    def flush() -> Iterator[tuple[tuple[str, ...], str, int]]:
+    def flush() -> Iterator[tuple[tuple[str, ...], str, int, float]]:
+        nonlocal linked
         line = " ".join(html.unescape("".join(text)).split())
-        text.clear()
         if line:
             # An inline element that is left out may still be open.
-            yield stack[-1][1], line, next(out for _, _, out in reversed(stack) if out >= 0)
+            yield stack[-1][1], line, next(out for _, _, out in reversed(stack) if out >= 0), _worth(line, linked, inside)
+        text.clear()
+        linked = 0
 
     while True:
-        tag = _TAG.search(page, at)
+        tag = _TAG.search(page, at, last) or (_TAG.search(page, last) if at <= last and "<!--" in page[last:] else None)
         piece = page[at : tag.start() if tag else len(page)]
         if stack[-1][2] >= 0:
             text.append(piece)
+            linked += len(piece) if inside["a"] else 0
         elif piece and not piece.isspace():
-            yield (), piece, -1
+            yield (), piece, -1, 0.0
         if not tag:
             yield from flush()
             return
@@ -138,10 +182,8 @@ def _parsed(page: str, asides: list[_Aside]) -> Iterator[tuple[tuple[str, ...],
         if name not in _INLINE:
             yield from flush()
         if closing:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == name:
-                    del stack[i:]
-                    break
+            if inside[name]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name))
             continue
         if name in _RAW:
             end = re.compile(f"</{name}[^>]*>", re.I).search(page, at)
@@ -150,18 +192,24 @@ def _parsed(page: str, asides: list[_Aside]) -> Iterator[tuple[tuple[str, ...],
         if name in _VOID or names.endswith("/") and name not in _INLINE | _TEXT:
             continue
         ends = _CLOSES.get(name, set()) | (set() if name in _INLINE else {"p"})
-        for i in range(len(stack) - 1, 0, -1):
-            if stack[i][0] in ends:
-                del stack[i:]
-                break
-            if stack[i][0] not in _INLINE:
-                break
+        if any(inside[e] for e in ends):
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i][0] in ends:
+                    close(i)
+                    break
+                if stack[i][0] not in _INLINE:
+                    break
         _, path, out = stack[-1]
         if out >= 0:
             words = [w for _, v in _NAMES.findall(names) for w in v.strip("\"'").lower().split()] if "=" in names else []
             inner = any(p.startswith(("article", "main")) for p in path)
-            marks = _marks(words) & (_AROUND_WORDS if inner else _AROUND_WORDS | {"header"}) if name not in ("html", "body", "article", "main") else set()
-            if name in _AROUND - {"form"} or name == "header" and not inner or names and _HIDDEN.search(names) or marks and name in _INLINE:
+            if name in _INLINE:
+                marks = set() if inner else _ADVERTS.intersection(words)
+            elif name in ("html", "body", "article", "main"):
+                marks = set()
+            else:
+                marks = _marks(words) & (_AROUND_WORDS if inner else _AROUND_WORDS | {"header"})
+            if name in _AROUND - {"form"} or name == "header" and not inner or marks and name in _INLINE or names and _hidden(names):
                 out = -1
             elif marks or name == "form":
                 asides.append(_Aside(out, bool(marks & _TALK)))
@@ -170,30 +218,34 @@ def _parsed(page: str, asides: list[_Aside]) -> Iterator[tuple[tuple[str, ...],
                 asides[out].main = True
             elif name == "article" and not _marks(words) & _AROUND_WORDS:
                 asides[out].article = True
-            if name not in _INLINE and name not in _TEXT:
+            if name not in _INLINE and name not in _TEXT and len(path) < DEPTH:
                 path = (*path, ".".join([name, *(re.sub(r"\d+", "#", w) for w in words)]))
         stack.append((name, path, out))
+        inside[name] += 1
 
 
 def best_path(page: str) -> str | None:
-    """The path of the innermost container around the page's text.
+    """The path of the container that the page's text speaks for most.
 
-    The container that holds most text is found first: a block counts in full
-    for its own container and half as much for each one further out.  An
-    article may go on beside it, so the path then moves up to what holds all
-    the text, though not out of a ``main`` element.
+    A container's score is the worth of all blocks in it, so it grows with every
+    part of the article and shrinks with all that stands beside it.  Of equal
+    scores the outermost container counts, or the one in it that holds all its text.  An ``article`` or ``main`` element
+    around the best container is the article as its author marked it.
     """
     score: dict[tuple[str, ...], float] = defaultdict(float)
-    found = blocks(page)
-    for path, line in found:
-        for up in range(len(path)):
-            own = path[: len(path) - up]
-            score[own] += len(line) * 0.5**up * (4 if own[-1].startswith(("article", "main")) else 1)
+    found = _weighed(page)
+    for path, _, worth in found:
+        for size in range(len(path) + 1):
+            score[path[:size]] += worth
     if not score:
         return None
     best = max(score, key=lambda p: (score[p], -len(p), p))
-    frame = next((best[: i + 1] for i, name in enumerate(best) if name.split(".")[0] == "main"), ())
-    return _joined(commonprefix([path for path, _ in found if path[: len(frame)] == frame]))
+    best = tuple(commonprefix([path for path, _, _ in found if path[: len(best)] == best]))
+    for kind in ("article", "main"):
+        for i, name in enumerate(best):
+            if name.split(".")[0] == kind:
+                return _joined(best[: i + 1])
+    return _joined(best)
 
 
 def _joined(path: tuple[str, ...]) -> str:

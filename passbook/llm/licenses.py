@@ -1,8 +1,10 @@
 """Licences of files: notices matched to templates, and inherited down the folders.
 
 A file's own notice is the sentence, standard header or licence text closest to
-a licence template by TF-IDF cosine.  Files without one take the licence of the nearest folder above them
-that holds a licence file.
+a licence template by TF-IDF cosine.  Files without one take the licence of the
+nearest folder above them that holds a licence file: a file named as one, or one
+that says a licence text and next to nothing else.  Of very long licences only the
+beginning is known, so their files need the name.
 """
 
 from __future__ import annotations
@@ -90,7 +92,9 @@ def _anchor(text: str) -> str:
 ANCHORS = sorted({"licenc", *(_anchor(text) for _, text in TEMPLATES + BODIES)})
 #: Least cosine of a notice and its template.
 LEAST = 0.6
-#: Names of files that hold the licence of their folder.
+#: A file whose text is a licence text up to this share of its letters holds the licence of its folder.
+WHOLE = 0.8
+#: Names of files that do so whatever they say.
 LICENCE_FILE = r"(?i)^(un)?licen[cs]e|^copying|^notice"
 
 
@@ -133,7 +137,8 @@ def _weighted(terms: DataFrame, keys: list[str], idf: DataFrame, unseen: Column)
 
 
 def notices(files: DataFrame) -> DataFrame:
-    """``notice`` (the distinct text), ``license`` and ``score`` of every sentence or passage that gives a licence."""
+    """``notice`` (the distinct text), ``license`` and ``score`` of every sentence or passage that gives a
+    licence, and whether it is closest to a ``body`` instead of a sentence."""
     spark = files.sparkSession
     found = files.where(_anchored(F.col("text"))).select(F.inline(_candidates(F.col("text"))))
     # The same notice stands in very many files: it is compared once and weighs by its count.
@@ -160,7 +165,7 @@ def notices(files: DataFrame) -> DataFrame:
     )
     scored = dots.join(own, "notice").join(F.broadcast(length), "no")
     score = F.round(F.col("dot") / (F.col("length") * F.col("template_length")), 6)
-    best = scored.withColumn("score", score).groupBy("notice").agg(F.min_by(F.struct("license", "score"), F.struct(-F.col("score"), F.col("license"))).alias("best"))
+    best = scored.withColumn("score", score).groupBy("notice").agg(F.min_by(F.struct("license", "score", (F.col("no") >= len(TEMPLATES)).alias("body")), F.struct(-F.col("score"), F.col("license"))).alias("best"))
     return best.select("notice", "best.*").where(F.col("score") >= LEAST)
 
 
@@ -176,12 +181,14 @@ def scan_licenses(files: DataFrame) -> DataFrame:
     rows = files.select("doc_id", "path", "text", F.regexp_extract(slash, "^(.*)/[^/]*$", 1).alias("dir"), F.regexp_extract(slash, "([^/]*)$", 1).alias("name"))
     keys = ["doc_id", "path", "dir", "name"]
     named = stored(notices(rows))
-    candidate = F.explode(F.array_distinct(F.transform(_candidates(F.col("text")), lambda c: c["notice"]))).alias("notice")
-    hits = rows.where(_anchored(F.col("text"))).select(*keys, candidate).join(named, "notice")
+    candidate = F.inline(F.array_distinct(_candidates(F.col("text"))))
+    size = F.length(F.trim("text")).alias("size")
+    hits = rows.where(_anchored(F.col("text"))).select(*keys, size, candidate).join(named, "notice")
     best = F.min_by(F.struct("license", "score"), F.struct(-F.col("score"), F.col("license"))).alias("best")
-    own = stored(hits.groupBy(*keys).agg(best).select(*keys, "best.*"))
+    whole = F.max(F.col("passage") & F.col("body") & (F.length("notice") >= WHOLE * F.col("size"))).alias("whole")
+    own = stored(hits.groupBy(*keys).agg(best, whole).select(*keys, "whole", "best.*"))
 
-    of_folder = own.where(F.col("name").rlike(LICENCE_FILE)).groupBy("dir").agg(best).select(F.col("dir").alias("folder"), "best.*")
+    of_folder = own.where(F.col("whole") | F.col("name").rlike(LICENCE_FILE)).groupBy("dir").agg(best).select(F.col("dir").alias("folder"), "best.*")
     parts = F.split("dir", "/")
     above = F.explode(F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))).alias("folder")
     nearest = (

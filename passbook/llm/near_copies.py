@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passbook.llm import packed, spans
-from passbook.llm.storage import sent_if_few, stored
+from passbook.llm.storage import sent_if_few, stored, unused
 from passbook.sources.tables import read_table
 
 WORDS = 5
@@ -301,7 +301,7 @@ def _with_digests(docs: DataFrame) -> DataFrame:
         yield _deal(token[first], {"mark": mark[owner[first]]}, _SAMPLE, parts)
 
     every = stored(spans.map_texts(rows.withColumn("digest", F.xxhash64("text")), describe, "doc_id long, digest long, n_shingles long, mark long"))
-    kinds = every.where("mark IS NOT NULL").groupBy("mark").agg(F.min("doc_id").alias("least_id"), F.max("n_shingles").alias("n"))
+    kinds = every.where("mark IS NOT NULL").groupBy("mark").agg(F.min("doc_id").alias("least_id"), F.max("n_shingles").alias("n"), F.count(F.lit(1)).alias("rows"))
 
     sampled = packed.each_part(spans.map_texts(rows, sample, packed.schema(_SAMPLE)), _SAMPLE, _count_shared, "mark long, shared long")
     chosen = stored(
@@ -332,17 +332,25 @@ def _with_digests(docs: DataFrame) -> DataFrame:
     if more.take(1):
         groups = components(sets, links.union(more))
 
-    least = groups.join(kinds, "mark").groupBy("group").agg(F.min("least_id").alias("component"))
-    of_kind = kinds.join(groups.join(least, "group"), "mark", "left").select("mark", F.coalesce("component", "least_id").alias("component_id"))
-    return every.join(of_kind, "mark", "left").select("doc_id", "digest", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    # Only sets that several rows or links share have to be looked up, so these joins mostly
+    # go to every task, and a large group isn't gathered in one.
+    least = stored(groups.join(kinds, "mark").groupBy("group").agg(F.min("least_id").alias("component")))
+    linked = groups.join(sent_if_few(least), "group").select("mark", "component")
+    shared = kinds.join(linked, "mark", "left").select("mark", "rows", "least_id", F.coalesce("component", "least_id").alias("component_id"))
+    of_kind = stored(shared.where("rows > 1 OR component_id <> least_id").select("mark", "component_id"))
+    own = F.coalesce("component_id", "doc_id").alias("component_id")
+    return every.join(sent_if_few(of_kind), "mark", "left").select("doc_id", "digest", "n_shingles", own)
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of near copies, that with the smallest id."""
-    key = ["_id", "_digest"]
+    """``docs`` with one row of each group of near copies, that with the smallest id.
+
+    Texts without words and rows without an id all stay, and so do rows that
+    repeat the id and text of one that stays."""
+    key = unused(docs, "copy_id", "copy_digest")
     copies = _with_digests(docs).where("component_id IS NOT NULL AND doc_id <> component_id")
-    found = copies.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct()
-    rows = docs.withColumns({"_id": F.col("doc_id").cast("long"), "_digest": F.xxhash64(F.col("text").cast("string"))})
+    found = copies.select(F.col("doc_id").alias(key[0]), F.col("digest").alias(key[1])).distinct()
+    rows = docs.withColumns({key[0]: F.col("doc_id").cast("long"), key[1]: F.xxhash64(F.col("text").cast("string"))})
     return rows.join(sent_if_few(stored(found)), key, "left_anti").select(docs.columns)
 
 

@@ -11,9 +11,17 @@ from pyspark.sql import DataFrame
 from passbook.llm import spans
 
 
+#: Stored bytes of the input per part, at most: a task holds one part at a time.
+PART_BYTES = 64 << 20
+
+
 def parts_of(df: DataFrame) -> int:
-    """Parts to deal items to: they follow the shuffle partitions, which are sized to the data."""
-    return 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Parts to deal items to: twice the shuffle partitions, and more where the input is
+    too large for that, so memory does not depend on the setting."""
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    least = 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Spark takes the size of a source that it knows nothing about for the largest possible one.
+    return max(least, size // PART_BYTES) if size < 1 << 60 else least
 
 
 def schema(kinds: dict[str, type]) -> str:

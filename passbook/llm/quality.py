@@ -2,8 +2,8 @@
 
 A fixed cutoff that suits one source throws away another's good pages.  Here
 each text gets four measures, Spark merges quantile sketches of them per
-language and source, and a text is rejected only where it is far outside what
-its own group, and a floor that ordinary prose never reaches, allow.
+language and source, and a text is rejected only where it lies far outside the
+quartiles of its own group, and by more than chance moves a text of its length.
 """
 
 from __future__ import annotations
@@ -22,9 +22,8 @@ _SYMBOL[[ord(c) for c in "#*$%&|<>"]] = True
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-#: Per measure the floor (or, for short words, the ceiling) of its threshold:
-#: no text on the good side of it is rejected, whatever its group looks like.
-FLOORS = {"long_words": 15.0, "short_words": 2.0, "symbols": 0.2, "dup_lines": 0.3, "repeats": 0.3}
+#: How far chance alone moves each measure, in a text of one word; it falls with the root of the number of words.
+CHANCE = {"long_words": 4.0, "symbols": 1.5, "dup_lines": 1.5, "repeats": 5.0}
 #: How many quartile distances beyond the outer quartile a group's threshold lies.
 REACH = 3.0
 #: Rank error of the sketches is one part in this many.
@@ -103,7 +102,7 @@ def _rated(counted: DataFrame) -> DataFrame:
     rates = {
         "long_words": F.col("word_chars") / words,
         "symbols": F.col("n_symbols") / words,
-        "dup_lines": F.col("n_dup_lines") / words * 10,
+        "dup_lines": F.col("n_dup_lines") / words,
         "repeats": F.col("n_repeat_words") / words,
     }
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -116,34 +115,34 @@ RATES = ["long_words", "symbols", "dup_lines", "repeats"]
 def thresholds(counted: DataFrame, reach: float = REACH) -> DataFrame:
     """Per language and source the most (and for word length the least) that each rate may be.
 
-    The upper quartile plus ``reach`` quartile distances, but never below the
-    measure's floor.  The quartiles come from sketches that Spark merges, so a
-    source that holds most rows is no burden.
+    The outer quartile and ``reach`` quartile distances beyond it.  The
+    quartiles come from sketches that Spark merges, so a source that holds most
+    rows is no burden.  Texts that fail the base rule don't count.
     """
     quartiles = _rated(counted).where(~F.col("base_failed")).groupBy("lang", "source").agg(
         *[F.percentile_approx(c, [0.25, 0.75], ACCURACY).alias(f"q_{c}") for c in RATES]
     )
 
-    def most(name: str) -> Column:
+    def beyond(name: str, outer: int) -> Column:
         q = F.col(f"q_{name}")
-        return F.greatest(F.lit(FLOORS[name]), q[1] + reach * (q[1] - q[0]))
+        return q[outer] + reach * (q[outer] - q[1 - outer])
 
-    q = F.col("q_long_words")
     # Written first, so Spark knows how small the table is and joins accordingly.
     return stored(
         quartiles.select(
             F.col("lang").alias("of_lang"),
             F.col("source").alias("of_source"),
-            F.least(F.lit(FLOORS["short_words"]), q[0] - reach * (q[1] - q[0])).alias("least_long_words"),
-            *[most(c).alias(f"most_{c}") for c in RATES],
+            beyond("long_words", 0).alias("least_long_words"),
+            *[beyond(c, 1).alias(f"most_{c}") for c in RATES],
         )
     )
 
 
 def _judged(counted: DataFrame, limits: DataFrame) -> DataFrame:
-    within = F.col("long_words") >= F.col("least_long_words")
+    root = F.sqrt(F.greatest("n_words", F.lit(1)))
+    within = F.col("long_words") >= F.col("least_long_words") - CHANCE["long_words"] / root
     for c in RATES:
-        within &= F.col(c) <= F.col(f"most_{c}")
+        within &= F.col(c) <= F.col(f"most_{c}") + CHANCE[c] / root
     own = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     kept = ~F.col("base_failed") & F.coalesce(within, F.lit(True))
     return _rated(counted).join(limits, own, "left").withColumn("kept", kept)
@@ -162,7 +161,7 @@ def judge(docs: DataFrame, reach: float = REACH) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, reach: float = REACH) -> DataFrame:
-    """The rows of ``docs`` that ``judge`` keeps, unchanged."""
+    """The rows of ``docs`` that ``judge`` keeps, unchanged; repeated rows are judged alike."""
     return _judged(measure(docs, carry=True), thresholds(measure(docs), reach)).where("kept").select("row.*")
 
 

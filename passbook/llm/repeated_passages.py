@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from passbook.llm import packed, spans
-from passbook.llm.storage import stored
+from passbook.llm.storage import stored, unused
 from passbook.sources.tables import read_table
 
 LENGTH = 100
@@ -148,8 +148,8 @@ class _Ranges:
         self.keys, self.items = keys[order], {k: v[order] for k, v in items.items()}
 
     def of(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Bounds of each text's ranges."""
-        own = _keys(_ids(texts.column("_id")), texts.column("_tie").to_numpy())
+        """Bounds of each text's ranges.  The last three columns are its id, tie and home."""
+        own = _keys(_ids(texts.column(-3)), texts.column(-2).to_numpy())
         return np.searchsorted(self.keys, own), np.searchsorted(self.keys, own, "right")
 
 
@@ -230,10 +230,11 @@ def _without_repeats(docs: DataFrame, finish: object, schema: str | StructType)
     parts = packed.parts_of(docs)
     number = F.coalesce(F.col("doc_id").cast("long"), F.lit(np.iinfo(np.int64).max))
     tie = F.coalesce(F.xxhash64("text"), F.lit(0)).bitwiseAND(F.lit(0xFFFFFFFF))
-    rows = docs.withColumns({"_id": F.col("doc_id").cast("long"), "_tie": tie, "_home": _home(F.pmod(number, F.lit(_PRIME)), parts)})
-    phrases = _phrases(rows.select(F.col("_id").alias("doc_id"), "text", F.col("_tie").alias("tie")), parts)
+    own_id, own_tie, home = unused(docs, "own_id", "own_tie", "home")
+    rows = docs.select("*", F.col("doc_id").cast("long").alias(own_id), tie.alias(own_tie), _home(F.pmod(number, F.lit(_PRIME)), parts).alias(home))
+    phrases = _phrases(rows.select(F.col(own_id).alias("doc_id"), "text", F.col(own_tie).alias("tie")), parts)
     known = stored(packed.each_part(phrases, _PHRASE, _compare(parts), packed.schema(_RANGE)))
-    texts = rows.groupBy("_home")
+    texts = rows.groupBy(home)
     strings = texts.cogroup(known.groupBy("part")).applyInArrow(_strings(parts), packed.schema(_STRING))
     every = known.union(packed.each_part(strings, _STRING, _again(parts), packed.schema(_RANGE)))
 
@@ -255,7 +256,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     def finish(batch: pa.RecordBatch, kept: list[bytes], removed: list[int], stretches: list[int]) -> pa.RecordBatch:
         return spans.batch(
-            doc_id=batch.column("_id"),
+            doc_id=batch.column(-3),
             n_bytes=pa.array([len(k) + n for k, n in zip(kept, removed, strict=True)], pa.int64()),
             n_removed=pa.array(removed, pa.int64()),
             n_spans=pa.array(stretches, pa.int64()),
@@ -267,7 +268,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with what stays of each ``text``; characters that a cut splits go too."""
+    """``docs`` with what stays of each ``text``; characters that a cut splits go too.
+
+    Every row stays, null and empty texts as they are; of rows that repeat an id
+    and its text each keeps the same."""
     names = docs.columns
 
     def finish(batch: pa.RecordBatch, kept: list[bytes], removed: list[int], stretches: list[int]) -> pa.RecordBatch:

@@ -21,6 +21,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """``names``, lengthened until ``df`` has no such columns."""
+    taken, free = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name in taken:
+            name += "_"
+        free.append(name)
+    return free
+
+
 #: Tables of at most so many short rows are sent to every task.
 FEW = 250_000
 

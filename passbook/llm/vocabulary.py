@@ -33,7 +33,7 @@ class ByteVocabulary:
     ids follow the order of its merges.
 
     Plain text takes the faster encoder; text that holds one of the special
-    strings goes to the library itself.
+    strings, or white space too long for that encoder, goes to the library itself.
     """
 
     def __init__(self, path: str):
@@ -48,6 +48,9 @@ class ByteVocabulary:
         self.plain = tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, text: str) -> np.ndarray:
-        if any(s in text for s in self.special):
-            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
-        return self.plain.encode_to_numpy(text, disallowed_special=())
+        if not any(s in text for s in self.special):
+            try:
+                return self.plain.encode_to_numpy(text, disallowed_special=())
+            except ValueError:  # the pattern ran out of stack
+                pass
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)

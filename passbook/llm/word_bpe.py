@@ -3,12 +3,14 @@
 Words are short, so their parts are held in one contiguous array: the part
 boundaries, and beside each the rank of the merge with its neighbour.  The
 smallest rank is found by a scan, its boundary deleted, and only the two ranks
-next to it are worked out again.
+next to it are worked out again.  Scans would take too long where thousands of
+letters stand together, so such words keep their ranks in a heap.
 """
 
 from __future__ import annotations
 
 import hashlib
+import heapq
 import json
 import unicodedata
 
@@ -26,6 +28,8 @@ VOCABULARY = "word_bpe_49k.json"
 
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 _NEVER = 1 << 60
+#: Words of more bytes than this take the heap.
+SHORT = 400
 #: Units that a task remembers before it starts afresh; this costs time only.
 LIMIT = 600_000
 
@@ -47,6 +51,8 @@ class WordBpe:
 
     def merge(self, word: str) -> list[str]:
         """The parts of one word, given as byte letters."""
+        if len(word) > SHORT:
+            return self._merge_long(word)
         parts = [*word[:-1], word[-1] + self.end]
         text = word + self.end
         bounds = [*range(len(word)), len(text)]
@@ -60,6 +66,35 @@ class WordBpe:
                     rank[j] = self.ranks.get((text[a:b], text[b:c]), _NEVER)
         return [text[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
 
+    def _merge_long(self, word: str) -> list[str]:
+        text, n = word + self.end, len(word)
+        #: Where the part that starts here ends, and where the part before it starts; 0 for parts that are gone.
+        ends, before = [*range(1, n), len(text)], [*range(-1, n - 1)]
+        heap: list[tuple[int, int, int, int]] = []
+
+        def offer(start: int) -> None:
+            middle = ends[start]
+            if middle < n and (rank := self.ranks.get((text[start:middle], text[middle : ends[middle]]))) is not None:
+                heapq.heappush(heap, (rank, start, middle, ends[middle]))
+
+        for start in range(n - 1):
+            offer(start)
+        while heap:
+            _, start, middle, end = heapq.heappop(heap)
+            if ends[start] != middle or ends[middle] != end:
+                continue  # one of the two parts has changed since
+            ends[start], ends[middle] = end, 0
+            if end < n:
+                before[end] = start
+                offer(start)
+            if start:
+                offer(before[start])
+        parts, start = [], 0
+        while start < n:
+            parts.append(text[start : ends[start]])
+            start = ends[start]
+        return parts
+
     def _unit(self, unit: str) -> tuple[bytes, str]:
         """Ids as little-endian 32-bit integers, and their tokens, of text without spaces."""
         letters = byte_letters()

@@ -1,9 +1,11 @@
 """Text operations against plain versions of the same rules, on small rows that hold odd cases."""
 
 import hashlib
+import math
 import random
 import re
 import textwrap
+import time
 import zlib
 from collections import Counter
 
@@ -297,3 +299,90 @@ def test_empty_tables(spark, empty):
         toxicity.rate(empty, toxicity.fit(empty, toxicity.grades_of(empty, empty.selectExpr("doc_id", "1 toxic")))),
     ):
         assert df.count() == 0
+
+
+def test_very_long_words_and_white_space(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    rng = random.Random(2)
+    texts = ["a" + " " * 1_000_000 + "b", "x" + "\n" * 1_000_000 + "y", "ab" * 500_000, "".join(rng.choices("abcdeß中", k=100_000)), "a b " * 300]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    path = vocabulary_path(VOCABULARY)
+    library = tokenizers.Tokenizer.from_file(path)
+    found = _by_id(count_tokens(df, path))
+    assert [found[i].n_tokens for i in range(len(texts))] == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
+    pieces = packing.pieces(df, path).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()
+    assert {r.doc_id: r.n - 1 for r in pieces} == {i: r.n_tokens for i, r in found.items()}
+
+    path = vocabulary_path(word_bpe.VOCABULARY)
+    library = tokenizers.Tokenizer.from_file(path)
+    for i, r in _by_id(word_bpe.encode_texts(df, path)).items():
+        ids = library.encode(texts[i], add_special_tokens=False).ids
+        assert (r.n_tokens, r.ids_sha256) == (len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest())
+
+
+PROSE = "This is what the page has to say about its subject, at some length. " * 3
+
+
+@pytest.mark.parametrize("frame", ["<article>{}</article>", "<div class=post>{}</div>"])
+def test_page_text_loses_nothing_of_the_article(frame):
+    own = (
+        f"<h2>A heading</h2><p>{PROSE}</p><pre><span class='hljs-comment'>// made-up code</span> run()</pre>"
+        "<p>See <a title='The hidden cost of it' href=x>this page</a> for more.</p><div class='mt-2 hidden lg:block'><p>And this.</p></div><p hidden>Not this</p>"
+    )
+    page = f"<body><div class=links><a href=1>Home</a> <a href=2>All the news</a></div>{frame.format(own)}<div>© 2020 A Firm</div><div>Call 555</div></body>"
+    want = ["A heading", PROSE.strip(), "// made-up code run()", "See this page for more.", "And this."]
+    assert html_text.text_below(page, html_text.best_path(page)) == "\n\n".join(want)
+
+
+@pytest.mark.parametrize("page", ["<a " * 100_000, "<b>" * 100_000 + "</i>" * 100_000, "<div>x" * 20_000, "<b><p>" * 50_000, "<a \"'>" * 50_000, "<!-- " * 100_000])
+def test_broken_markup_takes_no_longer(page):
+    began = time.process_time()
+    html_text.text_below(page, html_text.best_path(page))
+    assert time.process_time() - began < 30
+
+
+def test_thresholds_follow_each_group(spark):
+    rng = np.random.default_rng(6)
+    rows = []
+    for g, size in (("short", 4), ("long", 12)):
+        rows += [(len(rows) + i, " ".join("w" * int(n) + str(j) for j, n in enumerate(rng.integers(size - 2, size + 3, 300)))[: 2000 + i], "en", g) for i in range(60)]
+    rows += [(900, rows[0][1], "en", "long"), (901, rows[60][1], "en", "short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    limits = {r.of_source: r for r in quality.thresholds(quality.measure(docs)).collect()}
+    for group in ("short", "long"):
+        means = sorted(np.mean([len(w) for w in t.split()]) for _, t, _, g in rows if g == group)
+        q1, q3 = (means[-(-len(means) * k // 4) - 1] for k in (1, 3))
+        assert limits[group].most_long_words == pytest.approx(q3 + 3 * (q3 - q1), abs=0.02)
+        assert limits[group].least_long_words == pytest.approx(q1 - 3 * (q3 - q1), abs=0.02)
+    # Either text is ordinary in its own source and far out in the other.
+    assert [i for i, r in _by_id(quality.judge(docs)).items() if not r.kept] == [900, 901]
+
+
+def test_one_line_notices_license_no_other_file(spark):
+    mit = dict(reversed(licenses.BODIES))["MIT"]
+    rows = [(1, "a/1.txt", "Released under the MIT License."), (2, "a/2.txt", "nothing here"), (3, "b/3.txt", f"Copyright 2020 A. Writer\n\n{mit}"), (4, "b/c/4.txt", "nothing"), (5, "d/5.txt", mit + " But this goes on. " * 90), (6, "d/6.txt", "x")]
+    found = _by_id(licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string")))
+    assert {i: (r.license, r.folder) for i, r in found.items()} == {1: ("MIT", None), 2: (None, None), 3: ("MIT", None), 4: ("MIT", "/b"), 5: ("MIT", None), 6: (None, None)}
+
+
+def test_notice_scores_are_cosines(spark):
+    texts = ["Released under the MIT License.", "Licensed under the ISC License, more or less.", "This licensed text is about something else entirely."]
+    found = {r.notice: r for r in licenses.notices(spark.createDataFrame([(t,) for t in [*texts, texts[0]]], "text string")).collect()}
+    terms = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+    said = [Counter(terms.findall(t.lower())) for t in texts]
+    times = [2, 1, 1]
+
+    def weights(counts):
+        df = {t: sum(n for c, n in zip(said, times, strict=True) if t in c) for t in counts}
+        return {t: n * (math.log((1 + sum(times)) / (1 + df[t])) + 1) for t, n in counts.items()}
+
+    for text, counts in zip(texts, said, strict=True):
+        a, scores = weights(counts), []
+        for name, template in licenses.TEMPLATES + licenses.BODIES:
+            b = weights(Counter(terms.findall(template.lower())))
+            dot = sum(w * b.get(t, 0) for t, w in a.items())
+            scores.append((-dot / math.sqrt(sum(w * w for w in a.values()) * sum(w * w for w in b.values())), name))
+        best = min(scores)
+        assert (text in found) == (-best[0] >= licenses.LEAST)
+        if text in found:
+            assert (found[text].license, found[text].score) == (best[1], pytest.approx(-best[0], abs=1e-5))
