@@ -169,15 +169,17 @@ def _similar_in_group(pairs: DataFrame, grouped: DataFrame) -> DataFrame:
                 found += [(a, block[good[0]]["mark"])] if len(good) else []
             yield spans.batch(a=pa.array([f[0] for f in found], pa.int64()), b=pa.array([f[1] for f in found], pa.int64()))
 
-    wanted = pairs.select("group").distinct()
+    # A large group has many blocks, so both sides go by block and not by group.
     size = grouped.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    wanted = sent_if_few(stored(size.join(pairs, "group", "left_semi")))
     blocks = (
-        grouped.join(wanted, "group").join(size, "group")
+        grouped.join(wanted, "group")
         .groupBy("group", F.pmod(F.xxhash64("mark"), F.col("blocks")).alias("number"))
         .agg(F.collect_list(F.struct("mark", "set")).alias("block"))
     )
     own = grouped.select(F.col("mark").alias("a"), F.col("set").alias("x"))
-    return stored(pairs.join(own, "a").join(blocks, "group").select("a", "x", "block").mapInArrow(run, "a long, b long"))
+    asked = pairs.join(own, "a").join(wanted, "group").select("a", "x", "group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("number"))
+    return stored(asked.join(blocks, ["group", "number"]).select("a", "x", "block").mapInArrow(run, "a long, b long"))
 
 
 def components(nodes: DataFrame, links: DataFrame) -> DataFrame:

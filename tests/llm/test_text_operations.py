@@ -115,6 +115,18 @@ def test_two_groups_meet_under_one_key_at_every_shingle():
     assert (1, 20) in meet(1, 2, 3) & meet(1, 3, 4)
 
 
+def test_a_set_meets_every_block_of_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 3)
+    # Group 5 holds twenty sets that are far apart, group 6 one; each searching set is a copy of one of them but for a shingle.
+    sets = {m: np.arange(100 * m, 100 * m + 20, dtype=np.uint64) for m in range(21)}
+    searching = {100 + m: np.append(s[1:], np.uint64(9000 + m)) for m, s in sets.items()}
+    rows = [(m, 5 if m < 20 else 6, s.tobytes()) for m, s in sets.items()] + [(m, m, s.tobytes()) for m, s in searching.items()]
+    grouped = spark.createDataFrame(rows, "mark long, group long, set binary")
+    pairs = spark.createDataFrame([(m, g) for m in searching for g in (5, 6)], "a long, group long")
+    found = near_copies._similar_in_group(pairs, grouped).collect()
+    assert sorted(map(tuple, found)) == [(m, m - 100) for m in searching]
+
+
 def test_repeated_passages_to_the_byte(docs):
     seen, want = set(), {}
     for i, text in sorted({(i if i is not None else 1 << 40, t or "") for i, t, *_ in ROWS}):
