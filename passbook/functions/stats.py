@@ -131,3 +131,23 @@ def round_half_even(c: Column, places: int) -> Column:
     """Round a double the way pandas does: ``rint(x * 10^p) / 10^p``."""
     scale = float(10**places)
     return F.rint(c.cast("double") * scale) / scale
+
+
+def array_stddev(values: str) -> Column:
+    """Sample standard deviation of an array of doubles; 0 for a single value.
+
+    The mean and the squared deviations are kept up value by value, so equal
+    values give exactly 0."""
+    start = F.struct(F.lit(0.0).alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("squares"))
+
+    def add(s: Column, v: Column) -> Column:
+        n, off = s["n"] + 1, v - s["mean"]
+        return F.struct(
+            n.alias("n"),
+            (s["mean"] + off / n).alias("mean"),
+            (s["squares"] + off * (off - off / n)).alias("squares"),
+        )
+
+    return F.aggregate(
+        values, start, add, lambda s: F.when(s["n"] > 1, F.sqrt(s["squares"] / (s["n"] - 1))).otherwise(F.lit(0.0))
+    )

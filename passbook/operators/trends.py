@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from passbook.functions.stats import round_half_even
+from passbook.functions.stats import array_stddev, round_half_even
 from passbook.session import checkpoint_root
 
 PERSONAL = "PERSONAL"
@@ -23,6 +23,82 @@ CAT = "transaction_category"
 MONTH = "month_year"
 
 
+MONEY = "decimal(28,2)"
+TOTAL = "decimal(38,2)"
+
+
+def category_series(txns: DataFrame, by: Sequence[str] = (), materialize: bool = False) -> DataFrame:
+    """One row per (group, category) with the category's whole grid row.
+
+    ``_grid`` holds every month of the group in order, each with both side
+    amounts (0 for an empty month).  Per side there are the exact total, the
+    number of positive rows and whether the category is in that side's
+    trends: the group has a positive row of the side outside PERSONAL and the
+    category's total is not 0.
+
+    The months of a category stay together in one array, so a task sorts and
+    keeps only the cells that occur; the empty ones exist one row at a time.
+    With ``materialize`` the cells (one row per group) are checkpointed to the
+    shared checkpoint folder, so jobs that derive several trend tables scan
+    and enrich the ledger once."""
+    none = F.lit(0)
+    cells = txns.groupBy(*by, MONTH, CAT).agg(
+        F.coalesce(F.sum("debit"), none).cast(MONEY).alias("debit"),
+        F.coalesce(F.sum("credit"), none).cast(MONEY).alias("credit"),
+        F.count_if(F.col("debit") > 0).alias("n_debit"),
+        F.count_if(F.col("credit") > 0).alias("n_credit"),
+    )
+    cell = F.struct(CAT, "n_debit", "n_credit", F.struct(MONTH, "debit", "credit").alias("cell"))
+    groups = cells.groupBy(*by).agg(F.collect_list(cell).alias("_cells"))
+    if materialize:
+        checkpoint_root(txns.sparkSession)
+        groups = groups.checkpoint(eager=True)
+
+    def active(side: str) -> Column:
+        return F.exists("_cells", lambda x: (x[CAT] != PERSONAL) & (x[f"n_{side}"] > 0))
+
+    own = F.transform(
+        F.array_distinct(f"_cells.{CAT}"),
+        lambda c: F.struct(c.alias(CAT), F.filter("_cells", lambda x: x[CAT].eqNullSafe(c)).alias("_own")),
+    )
+    series = groups.select(
+        *by,
+        "_cells",
+        F.array_compact(F.array_distinct(f"_cells.cell.{MONTH}")).alias("_months"),
+        active("debit").alias("_debit_active"),
+        active("credit").alias("_credit_active"),
+    ).select(*by, "_months", "_debit_active", "_credit_active", F.inline(own))
+
+    zero = F.lit(0).cast(MONEY)
+    empty = F.transform(
+        F.array_except("_months", f"_own.cell.{MONTH}"),
+        lambda m: F.struct(m.alias(MONTH), zero.alias("debit"), zero.alias("credit")),
+    )
+
+    def total(side: str) -> Column:
+        return F.aggregate("_own", F.lit(0).cast(TOTAL), lambda t, x: (t + x["cell"][side]).cast(TOTAL))
+
+    def rows(side: str) -> Column:
+        return F.aggregate(f"_own.n_{side}", F.lit(0).cast("long"), lambda t, n: t + n)
+
+    sides = ("debit", "credit")
+    return series.select(
+        *by,
+        CAT,
+        F.sort_array(F.concat("_own.cell", empty)).alias("_grid"),
+        *[f"_{side}_active" for side in sides],
+        *[total(side).alias(f"_{side}_total") for side in sides],
+        *[rows(side).alias(f"_n_{side}") for side in sides],
+    ).select(
+        *by,
+        CAT,
+        "_grid",
+        *[f"_{side}_total" for side in sides],
+        *[f"_n_{side}" for side in sides],
+        *[(F.col(f"_{side}_active") & (F.col(f"_{side}_total") != 0)).alias(f"_in_{side}") for side in sides],
+    )
+
+
 def _cells(txns: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per (group, month, category): both sums and positive-row counts."""
     return txns.groupBy(*by, MONTH, CAT).agg(
@@ -91,9 +167,11 @@ def with_growth(grid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     4 places half to even; 0 in the first month and after a 0."""
     w = Window.partitionBy(*_series(by)).orderBy(MONTH)
     amt = F.col("amount").cast("double")
-    prev = F.lag(amt).over(w)
-    growth = F.when(prev.isNull() | (prev == 0), F.lit(0.0)).otherwise(round_half_even(amt / prev - 1, 4))
-    return grid.withColumn("growth", growth)
+    return grid.withColumn("growth", _growth(amt, F.lag(amt).over(w)))
+
+
+def _growth(amt: Column, prev: Column) -> Column:
+    return F.when(prev.isNull() | (prev == 0), F.lit(0.0)).otherwise(round_half_even(amt / prev - 1, 4))
 
 
 def direction(last: Column, before: Column) -> Column:
@@ -154,26 +232,46 @@ def kept_records(wide: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return recs.withColumn("_keep", (gate > 0) & (F.col("_total") != 0))
 
 
-TREND_COLUMNS = (
-    "monthly_amounts",
-    "average_monthly",
-    "peak_month",
-    "peak_amount",
-    "lowest_month",
-    "lowest_amount",
-    "trend_direction",
-    "volatility",
-    "growth_rate",
-    "recent_3_month_avg",
-)
+def _last(amounts: str, back: int = 0) -> Column:
+    """The last entry of an array, or the one ``back`` places before it; null where there is none."""
+    return F.get(amounts, F.size(amounts) - 1 - back)
 
 
-def side_trends(recs: DataFrame, side: str, by: Sequence[str] = ()) -> DataFrame:
-    """The expense (debit) or income (credit) trend records from kept_records."""
+def side_trends(series: DataFrame, side: str, by: Sequence[str] = ()) -> DataFrame:
+    """The expense (debit) or income (credit) trend records from category_series."""
     total_name = "total_spent" if side == "debit" else "total_received"
     kind = "expense" if side == "debit" else "income"
-    return recs.where((F.col("side") == side) & F.col("_keep")).select(
-        *by, CAT, *TREND_COLUMNS, F.col("total").alias(total_name), F.lit(kind).alias("transaction_type")
+    of_side = series.where(f"_in_{side}").select(
+        *by,
+        CAT,
+        F.col(f"_grid.{MONTH}").alias("_months"),
+        F.col(f"_grid.{side}").alias("_amounts"),
+        F.col(f"_grid.{side}").cast("array<double>").alias("_doubles"),
+        F.array_min(F.transform("_grid", lambda x: F.struct((-x[side]).alias("a"), x[MONTH].alias("m")))).alias("_peak"),
+        F.array_min(F.transform("_grid", lambda x: F.struct(x[side].alias("a"), x[MONTH].alias("m")))).alias("_low"),
+        F.col(f"_{side}_total").cast("double").alias("_total"),
+    )
+    n = F.size("_months")
+    growth = F.transform("_doubles", lambda amt, i: _growth(amt, F.get("_doubles", i - 1)))
+    recent = F.slice("_amounts", F.greatest(n - 2, F.lit(1)), F.lit(3))
+    return of_side.select(
+        *by,
+        CAT,
+        F.map_from_arrays("_months", "_doubles").alias("monthly_amounts"),
+        (F.col("_total") / n).alias("average_monthly"),
+        F.col("_peak.m").alias("peak_month"),
+        (-F.col("_peak.a")).cast("double").alias("peak_amount"),
+        F.col("_low.m").alias("lowest_month"),
+        F.col("_low.a").cast("double").alias("lowest_amount"),
+        direction(_last("_amounts"), _last("_amounts", 1)).alias("trend_direction"),
+        array_stddev("_doubles").alias("volatility"),
+        (F.aggregate(growth, F.lit(0.0), lambda t, g: t + g) / n * 100).alias("growth_rate"),
+        (
+            F.aggregate(recent, F.lit(0).cast(TOTAL), lambda t, a: (t + a).cast(TOTAL)).cast("double")
+            / F.least(n, F.lit(3))
+        ).alias("recent_3_month_avg"),
+        F.col("_total").alias(total_name),
+        F.lit(kind).alias("transaction_type"),
     )
 
 
@@ -183,7 +281,7 @@ def trend_records(txns: DataFrame, side: str, by: Sequence[str] = ()) -> DataFra
     Empty for a group without a positive row of that side outside PERSONAL.
     Otherwise every category of the grid whose total is not 0, PERSONAL
     included."""
-    return side_trends(kept_records(wide_grid(txns, by), by), side, by)
+    return side_trends(category_series(txns, by), side, by)
 
 
 def expense_trends(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -71,6 +71,7 @@ def report_sections(txns: DataFrame, by: Sequence[str] = ()) -> list[DataFrame]:
     top = S.top_expenses(txns, 10, by)
     wide = T.wide_grid(txns, by, materialize=True)
     recs = T.kept_records(wide, by)
+    series = T.category_series(txns, by, materialize=True)
     mtx = written(M.merchant_transactions(txns).drop("recipient_bank_details"))
     stats = M.merchant_stats(mtx, by)
     conc = M.merchant_concentration(stats, by)
@@ -92,8 +93,8 @@ def report_sections(txns: DataFrame, by: Sequence[str] = ()) -> list[DataFrame]:
         _record_map(q_tot, "period", "quarterly_totals", by),
         _record_map(cats.drop("rank"), "transaction_category", "categories", by),
         _one(top, "top_expenses", F.array_sort(F.collect_list(expense_line)), by),
-        _record_map(T.side_trends(recs, "debit", by), "transaction_category", "expense_trends", by),
-        _record_map(T.side_trends(recs, "credit", by), "transaction_category", "income_trends", by),
+        _record_map(T.side_trends(series, "debit", by), "transaction_category", "expense_trends", by),
+        _record_map(T.side_trends(series, "credit", by), "transaction_category", "income_trends", by),
         _record_map(T.net_trends_from(wide, recs, by), "transaction_category", "net_trends", by),
         _record_map(T.category_summary_from(wide, recs, by), "transaction_category", "category_summary", by),
         _one(health, "financial_overview", _row(health, by), by),

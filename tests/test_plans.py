@@ -69,3 +69,9 @@ def test_row_level_windows_are_partitioned(spark, sf001):
 def test_enrichment_needs_no_shuffle_beyond_spreading(spark, sf001):
     plan = _plan(enrichment.enrich_transactions(spark, sf001))
     assert "Window" not in plan and "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_account_expense_trends_sort_no_grid_rows(spark, sf001):
+    """The zero-filled grid of many accounts is far larger than the ledger; no task may gather it."""
+    plan = _plan(trends.account_expense_trends(spark, sf001))
+    assert "Window" not in plan and "Sort [" not in plan

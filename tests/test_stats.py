@@ -66,3 +66,13 @@ def test_round_half_even_like_pandas(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r[0] for r in df.select(round_half_even(F.col("v"), 2)).collect()]
     assert got == [float(np.round(v, 2)) for v in values]
+
+
+def test_array_stddev(spark):
+    from passbook.functions.stats import array_stddev
+
+    rows = [(1, [0.1, 0.1, 0.1]), (2, [7.0]), (3, [100.0, 0.0, 300.0])]
+    df = spark.createDataFrame(rows, "k int, v array<double>")
+    got = {r.k: r.s for r in df.select("k", array_stddev("v").alias("s")).collect()}
+    assert got[1] == 0.0 and got[2] == 0.0
+    assert abs(got[3] - 152.7525) < 1e-4
