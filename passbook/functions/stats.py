@@ -133,7 +133,7 @@ def round_half_even(c: Column, places: int) -> Column:
     return F.rint(c.cast("double") * scale) / scale
 
 
-def array_stddev(values: str) -> Column:
+def array_stddev(values: str | Column) -> Column:
     """Sample standard deviation of an array of doubles; 0 for a single value.
 
     The mean and the squared deviations are kept up value by value, so equal

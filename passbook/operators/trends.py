@@ -11,6 +11,7 @@ ledger is read once; windows run per (group, side, category) over grid months on
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -315,77 +316,80 @@ def net_type(total: Column) -> Column:
     )
 
 
+def in_trends(series: DataFrame) -> DataFrame:
+    """The categories in either trend, with their totals; a side outside its trend counts 0."""
+
+    def total(side: str) -> Column:
+        return F.when(F.col(f"_in_{side}"), F.col(f"_{side}_total").cast("double")).otherwise(F.lit(0.0))
+
+    return series.where("_in_debit OR _in_credit").select(
+        "*", total("debit").alias("total_spent"), total("credit").alias("total_received")
+    )
+
+
+def _known(by: Sequence[str]) -> Column:
+    """Whether the group has all its keys."""
+    return reduce(Column.__and__, [F.col(k).isNotNull() for k in by], F.lit(True))
+
+
 def net_trends(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per category in either trend: monthly income minus expense (a side
     outside its trend counts 0), total, mean, volatility and type."""
-    wide = wide_grid(txns, by, materialize=True)
-    return net_trends_from(wide, kept_records(wide, by), by)
+    return net_trends_from(category_series(txns, by), by)
 
 
-def net_trends_from(wide: DataFrame, recs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    flags = trend_flags(recs, by)
-    zero = F.lit(0).cast("decimal(28,2)")
-    monthly = wide.join(flags, [*by, CAT]).select(
+def net_trends_from(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    def amount(x: Column, side: str) -> Column:
+        return F.when(F.col(f"_in_{side}"), x[side]).otherwise(F.lit(0).cast(MONEY))
+
+    nets = in_trends(series).where(_known(by)).select(
         *by,
         CAT,
-        MONTH,
-        (
-            F.when(F.col("_in_income"), F.col("credit_amount")).otherwise(zero)
-            - F.when(F.col("_in_expense"), F.col("debit_amount")).otherwise(zero)
-        ).alias("_net"),
-        "total_received",
-        "total_spent",
-    )
-    agg = monthly.groupBy(*by, CAT).agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col(MONTH), F.col("_net").cast("double"))))).alias(
-            "monthly_net"
-        ),
-        F.sum("_net").alias("_total"),
-        F.count(F.lit(1)).alias("_months"),
-        F.stddev_samp(F.col("_net").cast("double")).alias("_std"),
-        F.first("total_received").alias("_received"),
-        F.first("total_spent").alias("_spent"),
+        F.col(f"_grid.{MONTH}").alias("_months"),
+        F.transform("_grid", lambda x: amount(x, "credit") - amount(x, "debit")).alias("_nets"),
+        # The total is the trends' income total minus their expense total.
+        (F.col("total_received") - F.col("total_spent")).alias("total_net"),
     )
-    # The total is the trends' income total minus their expense total.
-    total = F.col("_received") - F.col("_spent")
-    return agg.select(
+    doubles = F.col("_nets").cast("array<double>")
+    total = F.aggregate("_nets", F.lit(0).cast(TOTAL), lambda t, x: (t + x).cast(TOTAL))
+    return nets.select(
         *by,
         CAT,
-        "monthly_net",
-        total.alias("total_net"),
-        (F.col("_total").cast("double") / F.col("_months")).alias("average_monthly_net"),
-        F.when(F.col("_months") > 1, F.col("_std")).otherwise(F.lit(0.0)).alias("net_volatility"),
-        net_type(total).alias("net_category_type"),
+        F.map_from_arrays("_months", doubles).alias("monthly_net"),
+        "total_net",
+        (total.cast("double") / F.size("_months")).alias("average_monthly_net"),
+        array_stddev(doubles).alias("net_volatility"),
+        net_type(F.col("total_net")).alias("net_category_type"),
     )
 
 
 def category_summary(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per category in either trend: both totals, net, counts of positive
     debit and credit rows outside PERSONAL, directions and main activity."""
-    wide = wide_grid(txns, by, materialize=True)
-    return category_summary_from(wide, kept_records(wide, by), by)
+    return category_summary_from(category_series(txns, by), by)
 
 
-def category_summary_from(wide: DataFrame, recs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    flags = trend_flags(recs, by)
-    counts = wide.groupBy(*by, CAT).agg(
-        F.sum("_n_debit").alias("_nd"), F.sum("_n_credit").alias("_nc")
-    )
-    personal = F.col(CAT) == PERSONAL
-    nd = F.when(personal, F.lit(0)).otherwise(F.col("_nd")).cast("long")
-    nc = F.when(personal, F.lit(0)).otherwise(F.col("_nc")).cast("long")
+def category_summary_from(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    def count(side: str) -> Column:
+        """0 for PERSONAL; unknown for a group without its keys."""
+        return F.when(F.col(CAT) == PERSONAL, F.lit(0)).when(_known(by), F.col(f"_n_{side}")).cast("long")
+
+    def trend(side: str) -> Column:
+        amounts = f"_grid.{side}"
+        return F.when(F.col(f"_in_{side}"), direction(_last(amounts), _last(amounts, 1))).otherwise(F.lit("N/A"))
+
     net = F.col("total_received") - F.col("total_spent")
-    j = flags.join(counts, [*by, CAT], "left").select(
+    j = in_trends(series).select(
         *by,
         CAT,
         F.col("total_spent").alias("total_expense_amount"),
         F.col("total_received").alias("total_income_amount"),
         net.alias("net_amount"),
         net_type(net).alias("category_type"),
-        nd.alias("expense_transaction_count"),
-        nc.alias("income_transaction_count"),
-        "expense_trend_direction",
-        "income_trend_direction",
+        count("debit").alias("expense_transaction_count"),
+        count("credit").alias("income_transaction_count"),
+        trend("debit").alias("expense_trend_direction"),
+        trend("credit").alias("income_trend_direction"),
     )
     e, i = F.col("expense_transaction_count"), F.col("income_transaction_count")
     return j.select(

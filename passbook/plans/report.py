@@ -95,8 +95,8 @@ def report_sections(txns: DataFrame, by: Sequence[str] = ()) -> list[DataFrame]:
         _one(top, "top_expenses", F.array_sort(F.collect_list(expense_line)), by),
         _record_map(T.side_trends(series, "debit", by), "transaction_category", "expense_trends", by),
         _record_map(T.side_trends(series, "credit", by), "transaction_category", "income_trends", by),
-        _record_map(T.net_trends_from(wide, recs, by), "transaction_category", "net_trends", by),
-        _record_map(T.category_summary_from(wide, recs, by), "transaction_category", "category_summary", by),
+        _record_map(T.net_trends_from(series, by), "transaction_category", "net_trends", by),
+        _record_map(T.category_summary_from(series, by), "transaction_category", "category_summary", by),
         _one(health, "financial_overview", _row(health, by), by),
         _one(T.top_categories_from(recs, 3, by), "top_categories", F.array_sort(F.collect_list(category_line)), by),
         _record_map(profiles, "merchant_name", "top_merchants", by),
