@@ -4,8 +4,8 @@ The grid spans every month that occurs anywhere in the input (a month with
 no rows at all is skipped, so "previous month" can jump a gap) crossed with
 every category that occurs.  Both axes are small, bounded sets: months of
 the ledger's span and the fixed category labels.  A group's cells are folded
-into one row and the grid expanded from it, so no join is needed and the
-ledger is read once; windows run per (group, side, category) over grid months only.
+into one row and each category's months taken from it as one array, so no join
+is needed and the ledger is read once.  The trend measures come from that array.
 """
 
 from __future__ import annotations
@@ -100,63 +100,11 @@ def category_series(txns: DataFrame, by: Sequence[str] = (), materialize: bool =
     )
 
 
-def _cells(txns: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per (group, month, category): both sums and positive-row counts."""
-    return txns.groupBy(*by, MONTH, CAT).agg(
-        F.sum("debit").alias("_debit"),
-        F.sum("credit").alias("_credit"),
-        F.count_if(F.col("debit") > 0).alias("_n_debit"),
-        F.count_if(F.col("credit") > 0).alias("_n_credit"),
-    )
-
-
-def wide_grid(txns: DataFrame, by: Sequence[str] = (), materialize: bool = False) -> DataFrame:
-    """One row per (group, month, category) of the full grid with both
-    side amounts (0 for empty cells) and positive-row counts.
-
-    With ``materialize`` the per-cell sums (a small table: groups x months
-    x categories) are checkpointed to the shared checkpoint folder, so jobs
-    that derive several trend tables scan and enrich the ledger once."""
-    cells = _cells(txns, by)
-    if materialize:
-        checkpoint_root(txns.sparkSession)
-        cells = cells.checkpoint(eager=True)
-    measures = ["_debit", "_credit", "_n_debit", "_n_credit"]
-    folded = cells.groupBy(*by).agg(
-        F.collect_list(F.struct(MONTH, CAT, *measures)).alias("_cells"),
-        F.collect_set(MONTH).alias("_months"),
-        F.collect_set(CAT).alias("_cats"),
-    )
-    nothing = [F.lit(None).cast(cells.schema[m].dataType).alias(m) for m in measures]
-    empty = F.transform("_months", lambda m: F.transform("_cats", lambda c: F.struct(m.alias(MONTH), c.alias(CAT), *nothing)))
-    every = folded.select(*by, F.inline(F.concat("_cells", F.flatten(empty))))
-    # At most one of a cell's values is not null, and the rows of a group are already in one task.
-    money, none = "decimal(28,2)", F.lit(0)
-    return every.groupBy(*by, MONTH, CAT).agg(
-        F.coalesce(F.max("_debit"), none).cast(money).alias("debit_amount"),
-        F.coalesce(F.max("_credit"), none).cast(money).alias("credit_amount"),
-        F.coalesce(F.max("_n_debit"), none).alias("_n_debit"),
-        F.coalesce(F.max("_n_credit"), none).alias("_n_credit"),
-    )
-
-
-def long_grid(wide: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The wide grid as rows of (group, side, category, month, amount)."""
-    sides = F.explode(
-        F.array(
-            F.struct(F.lit("debit").alias("side"), F.col("debit_amount").alias("amount"), F.col("_n_debit").alias("_n")),
-            F.struct(
-                F.lit("credit").alias("side"), F.col("credit_amount").alias("amount"), F.col("_n_credit").alias("_n")
-            ),
-        )
-    )
-    return wide.select(*by, MONTH, CAT, sides.alias("_s")).select(
-        *by, "_s.side", CAT, MONTH, "_s.amount", "_s._n"
-    )
-
-
 def category_month_grid(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return long_grid(wide_grid(txns, by), by).select(*by, "side", CAT, MONTH, "amount")
+    """The grid as rows of (group, side, category, month, amount)."""
+    rows = category_series(txns, by).select(*by, CAT, F.inline("_grid"))
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(side).alias("amount")) for side in ("debit", "credit")])
+    return rows.select(*by, CAT, MONTH, F.inline(sides)).select(*by, "side", CAT, MONTH, "amount")
 
 
 def _series(by: Sequence[str]) -> list[str]:
@@ -184,55 +132,6 @@ def direction(last: Column, before: Column) -> Column:
     )
 
 
-def series_records(grid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Trend measures per (group, side, category) over all grid months."""
-    g = with_growth(grid, by)
-    recent = Window.partitionBy(*_series(by)).orderBy(F.desc(MONTH))
-    g = g.withColumn("_r", F.row_number().over(recent))
-    amt = F.col("amount")
-    n = F.count(F.lit(1))
-    agg = g.groupBy(*_series(by)).agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col(MONTH), amt.cast("double"))))).alias(
-            "monthly_amounts"
-        ),
-        F.sum(amt).alias("_total"),
-        n.alias("_months"),
-        F.min(F.struct((-amt).alias("a"), F.col(MONTH).alias("m"))).alias("_peak"),
-        F.min(F.struct(amt.alias("a"), F.col(MONTH).alias("m"))).alias("_low"),
-        F.max(F.when(F.col("_r") == 1, amt)).alias("_last"),
-        F.max(F.when(F.col("_r") == 2, amt)).alias("_before"),
-        F.stddev_samp(amt.cast("double")).alias("_std"),
-        F.avg("growth").alias("_growth"),
-        F.sum(F.when(F.col("_r") <= 3, amt)).alias("_recent"),
-        F.sum("_n").alias("_positive_rows"),
-    )
-    return agg.select(
-        *_series(by),
-        "monthly_amounts",
-        (F.col("_total").cast("double") / F.col("_months")).alias("average_monthly"),
-        F.col("_peak.m").alias("peak_month"),
-        (-F.col("_peak.a")).cast("double").alias("peak_amount"),
-        F.col("_low.m").alias("lowest_month"),
-        F.col("_low.a").cast("double").alias("lowest_amount"),
-        direction(F.col("_last"), F.col("_before")).alias("trend_direction"),
-        F.when(F.col("_months") > 1, F.col("_std")).otherwise(F.lit(0.0)).alias("volatility"),
-        (F.col("_growth") * 100).alias("growth_rate"),
-        (F.col("_recent").cast("double") / F.least(F.col("_months"), F.lit(3))).alias("recent_3_month_avg"),
-        F.col("_total").cast("double").alias("total"),
-        "_total",
-        "_positive_rows",
-    )
-
-
-def kept_records(wide: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Trend measures of both sides with ``_keep``: the group has a positive
-    row of that side outside PERSONAL and the category's total is not 0."""
-    recs = series_records(long_grid(wide, by), by)
-    group = Window.partitionBy(*by, "side")
-    gate = F.max(F.when(F.col(CAT) != PERSONAL, F.col("_positive_rows")).otherwise(F.lit(0))).over(group)
-    return recs.withColumn("_keep", (gate > 0) & (F.col("_total") != 0))
-
-
 def _last(amounts: str, back: int = 0) -> Column:
     """The last entry of an array, or the one ``back`` places before it; null where there is none."""
     return F.get(amounts, F.size(amounts) - 1 - back)
@@ -293,21 +192,6 @@ def income_trends(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return trend_records(txns, "credit", by)
 
 
-def trend_flags(recs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per (group, category): membership, totals and directions of both
-    trends, from one aggregate over the kept records."""
-    kept = recs.where("_keep")
-    is_e, is_i = F.col("side") == "debit", F.col("side") == "credit"
-    return kept.groupBy(*by, CAT).agg(
-        F.max(is_e).alias("_in_expense"),
-        F.max(is_i).alias("_in_income"),
-        F.coalesce(F.max(F.when(is_e, F.col("total"))), F.lit(0.0)).alias("total_spent"),
-        F.coalesce(F.max(F.when(is_i, F.col("total"))), F.lit(0.0)).alias("total_received"),
-        F.coalesce(F.max(F.when(is_e, F.col("trend_direction"))), F.lit("N/A")).alias("expense_trend_direction"),
-        F.coalesce(F.max(F.when(is_i, F.col("trend_direction"))), F.lit("N/A")).alias("income_trend_direction"),
-    )
-
-
 def net_type(total: Column) -> Column:
     return (
         F.when(total > 0, F.lit("income_generating"))
@@ -414,18 +298,16 @@ def category_summary_from(series: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 def financial_overview(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Income, expense, net, savings rate, ratio and health from the trends."""
-    return financial_overview_from(kept_records(wide_grid(txns, by), by), by)
+    return financial_overview_from(category_series(txns, by), by)
 
 
-def financial_overview_from(recs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    flags = trend_flags(recs, by)
+def financial_overview_from(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     keys = list(by)
-    grouped = flags.groupBy(*keys) if keys else flags.groupBy()
-    agg = grouped.agg(
+    agg = in_trends(series).groupBy(*keys).agg(
         F.sum("total_received").alias("_inc"),
         F.sum("total_spent").alias("_exp"),
-        F.count_if("_in_income").alias("income_categories_count"),
-        F.count_if("_in_expense").alias("expense_categories_count"),
+        F.count_if("_in_credit").alias("income_categories_count"),
+        F.count_if("_in_debit").alias("expense_categories_count"),
     )
     inc = F.coalesce(F.col("_inc"), F.lit(0.0))
     exp = F.coalesce(F.col("_exp"), F.lit(0.0))
@@ -447,14 +329,15 @@ def financial_overview_from(recs: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 def top_categories(txns: DataFrame, k: int = 3, by: Sequence[str] = ()) -> DataFrame:
     """The k largest income and expense categories per group (ties by name)."""
-    return top_categories_from(kept_records(wide_grid(txns, by), by), k, by)
+    return top_categories_from(category_series(txns, by), k, by)
 
 
-def top_categories_from(recs: DataFrame, k: int = 3, by: Sequence[str] = ()) -> DataFrame:
-    recs = recs.where("_keep")
-    sides = recs.select(
-        *by, F.when(F.col("side") == "debit", "expense").otherwise("income").alias("side"), CAT, "total"
+def top_categories_from(series: DataFrame, k: int = 3, by: Sequence[str] = ()) -> DataFrame:
+    both = F.array(
+        F.struct(F.lit("expense").alias("side"), F.col("_in_debit").alias("_in"), F.col("total_spent").alias("total")),
+        F.struct(F.lit("income").alias("side"), F.col("_in_credit").alias("_in"), F.col("total_received").alias("total")),
     )
+    sides = in_trends(series).select(*by, CAT, F.inline(both)).where("_in")
     w = Window.partitionBy(*by, "side").orderBy(F.desc("total"), CAT)
     return (
         sides.withColumn("rank", F.row_number().over(w))

@@ -69,8 +69,6 @@ def report_sections(txns: DataFrame, by: Sequence[str] = ()) -> list[DataFrame]:
     q_tot = S.totals(sums, [*by, quarter])
     cats = S.category_breakdown(txns, by)
     top = S.top_expenses(txns, 10, by)
-    wide = T.wide_grid(txns, by, materialize=True)
-    recs = T.kept_records(wide, by)
     series = T.category_series(txns, by, materialize=True)
     mtx = written(M.merchant_transactions(txns).drop("recipient_bank_details"))
     stats = M.merchant_stats(mtx, by)
@@ -78,7 +76,7 @@ def report_sections(txns: DataFrame, by: Sequence[str] = ()) -> list[DataFrame]:
     profiles = M.merchant_profiles(mtx, stats, 10, by)
     period = S.time_period(days, by)
     overview = S.overview_stats(txns, by)
-    health = T.financial_overview_from(recs, by)
+    health = T.financial_overview_from(series, by)
     expense_line = F.struct("position", "date", "description", "debit", "transaction_category")
     category_line = F.struct("side", "rank", "transaction_category", "total")
     return [
@@ -98,7 +96,7 @@ def report_sections(txns: DataFrame, by: Sequence[str] = ()) -> list[DataFrame]:
         _record_map(T.net_trends_from(series, by), "transaction_category", "net_trends", by),
         _record_map(T.category_summary_from(series, by), "transaction_category", "category_summary", by),
         _one(health, "financial_overview", _row(health, by), by),
-        _one(T.top_categories_from(recs, 3, by), "top_categories", F.array_sort(F.collect_list(category_line)), by),
+        _one(T.top_categories_from(series, 3, by), "top_categories", F.array_sort(F.collect_list(category_line)), by),
         _record_map(profiles, "merchant_name", "top_merchants", by),
         _one(conc, "merchant_concentration", _row(conc, by), by),
     ]

@@ -71,6 +71,11 @@ def test_enrichment_needs_no_shuffle_beyond_spreading(spark, sf001):
     assert "Window" not in plan and "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
 
 
+def test_account_financial_overview_sorts_no_grid_rows(spark, sf001):
+    plan = _plan(trends.account_financial_overview(spark, sf001))
+    assert "Window" not in plan and "Sort [" not in plan
+
+
 def test_account_category_summary_joins_and_sorts_no_grid_rows(spark, sf001):
     plan = _plan(trends.account_category_summary(spark, sf001))
     assert "Window" not in plan and "Sort [" not in plan and "Join" not in plan
