@@ -59,7 +59,7 @@ def category_series(txns: DataFrame, by: Sequence[str] = (), materialize: bool =
         return F.exists("_cells", lambda x: (x[CAT] != PERSONAL) & (x[f"n_{side}"] > 0))
 
     own = F.transform(
-        F.array_distinct(f"_cells.{CAT}"),
+        F.array_sort(F.array_distinct(f"_cells.{CAT}")),
         lambda c: F.struct(c.alias(CAT), F.filter("_cells", lambda x: x[CAT].eqNullSafe(c)).alias("_own")),
     )
     series = groups.select(
@@ -165,7 +165,8 @@ def side_trends(series: DataFrame, side: str, by: Sequence[str] = ()) -> DataFra
         F.col("_low.a").cast("double").alias("lowest_amount"),
         direction(_last("_amounts"), _last("_amounts", 1)).alias("trend_direction"),
         array_stddev("_doubles").alias("volatility"),
-        (F.aggregate(growth, F.lit(0.0), lambda t, g: t + g) / n * 100).alias("growth_rate"),
+        # Added up from the latest month back: the order decides the last digit of a double.
+        (F.aggregate(F.reverse(growth), F.lit(0.0), lambda t, g: t + g) / n * 100).alias("growth_rate"),
         (
             F.aggregate(recent, F.lit(0).cast(TOTAL), lambda t, a: (t + a).cast(TOTAL)).cast("double")
             / F.least(n, F.lit(3))
